@@ -1,0 +1,19 @@
+"""DuckDB reference SQL for the jobs whose result plain SQL can state.
+
+Each ``<job>.sql`` file computes what the job of the same name returns, over the input tables
+registered as views under their names, with the job's default parameters.  The tests compare
+every job with its SQL.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def reference_sql() -> dict[str, str]:
+    """Job name -> DuckDB SQL text."""
+    out = {}
+    for f in resources.files(__package__).iterdir():
+        if f.name.endswith(".sql"):
+            out[f.name[: -len(".sql")]] = f.read_text(encoding="utf-8")
+    return dict(sorted(out.items()))
