@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fleetrecon.functions.text import loose_key, null_tokens, serial_key
 from fleetrecon.operators import dedup, dimension, merge, staging
-from fleetrecon.plans import nightly, reports, versions
+from fleetrecon.plans import history, nightly, quality, reports, versions
 from fleetrecon.plans.reconcile import Exports, default_run_time, unified_staging as _unified
 from fleetrecon.plans.reconcile import keyed, winners
 from fleetrecon.spec import CLOUD, CLOUD_FEED, FEED_SPECS, FEEDS, ONPREM, ONPREM_FEED
@@ -222,12 +222,53 @@ def nightly_refresh(spark, tables_dir, night=None, run_time=None, run_dir=None)
 
 
 def replay_snapshots(spark, tables_dir, run_dir=None) -> DataFrame:
-    """The dimension rebuilt by running every night in date order from the stored one."""
+    """The dimension rebuilt by applying every night in date order to the stored one.
+
+    All nights are computed in one set-based job (see :mod:`fleetrecon.plans.history`); the
+    dimension after each night is written as its own version folder (``snapshot_date=<night>``)
+    and the applied nights are logged.  Returns the version after the last night."""
+    ex = read_exports(spark, tables_dir)
+    dim = read_table(spark, tables_dir, "endpoint_dim")
+    run_dir = run_dir or versions.new_run_dir(spark, "replay_snapshots")
+    hist = _history(ex, dim, run_dir)
+    hist.write.partitionBy("snapshot_date").parquet(f"{run_dir}/dimension")
+    nights = [r[0] for r in spark.read.parquet(f"{run_dir}/dimension")
+              .select("snapshot_date").distinct().orderBy("snapshot_date").collect()]
+    versions.write_json_log(spark, f"{run_dir}/applied_nights", {"nights": nights})
+    last = nights[-1]
+    return spark.read.parquet(f"{run_dir}/dimension/snapshot_date={last.isoformat()}")
+
+
+def _history(ex: Exports, dim: DataFrame, run_dir: str) -> DataFrame:
+    """Dimension after every night, from all nights' unified rows written once to the run
+    folder (they feed several joins, so they are computed a single time)."""
+    unified = versions.write_table(history.unified_all(ex), f"{run_dir}/unified")
+    violations = versions.write_table(history.violations_all(unified), f"{run_dir}/quarantine")
+    return history.dimension_history(ex, dim, unified, violations)
+
+
+def replay_nightly_loop(spark, tables_dir, run_dir=None) -> DataFrame:
+    """The same replay run as the literal nightly job, one night after another."""
     ex = read_exports(spark, tables_dir)
     dim = read_table(spark, tables_dir, "endpoint_dim")
     return nightly.replay_nights(dim, ex, run_dir)
 
 
+def kpi_trend(spark, tables_dir) -> DataFrame:
+    """Dashboard measures of the replayed dimension after every night."""
+    ex = read_exports(spark, tables_dir)
+    dim = read_table(spark, tables_dir, "endpoint_dim")
+    hist = _history(ex, dim, versions.new_run_dir(spark, "kpi_trend"))
+    view = reports.reporting_view(hist, keep_stored=("snapshot_date",)).withColumnRenamed(
+        "stored_snapshot_date", "snapshot_date"
+    )
+    k = reports.kpis(view, by=["snapshot_date"])
+    return k.select(
+        "snapshot_date", "total_endpoints", "modern_management_rate", "os_compliance_rate",
+        "unassigned_devices_count",
+    )
+
+
 # --- reports --------------------------------------------------------------------------------
 
 
@@ -337,3 +378,169 @@ def offline_match_counts(spark, tables_dir, night=None) -> DataFrame:
     return merge.outer_match_counts(s[CLOUD], s[ONPREM]).orderBy(
         F.col("n_rows").desc(), F.col("match_status").asc()
     )
+
+
+# --- history over all nights ----------------------------------------------------------------
+
+
+def fleet_state_history(spark, tables_dir) -> DataFrame:
+    """Management-state distribution of every night's unified devices."""
+    return history.fleet_state_history(history.unified_all(read_exports(spark, tables_dir)))
+
+
+def migration_transitions(spark, tables_dir) -> DataFrame:
+    """Device moves between management states from one night to the next."""
+    ex = read_exports(spark, tables_dir)
+    return history.migration_transitions(ex, history.unified_all(ex))
+
+
+def device_churn(spark, tables_dir) -> DataFrame:
+    """Serial keys added, removed and kept per feed and night."""
+    return history.device_churn(read_exports(spark, tables_dir))
+
+
+def owner_changes(spark, tables_dir) -> DataFrame:
+    """Cloud devices whose primary user changed overnight."""
+    return history.owner_changes(read_exports(spark, tables_dir))
+
+
+def quarantine_history(spark, tables_dir) -> DataFrame:
+    """Every night's constraint violations, with how many nights each keeps failing."""
+    ex = read_exports(spark, tables_dir)
+    return history.quarantine_history(history.violations_all(history.unified_all(ex)))
+
+
+def dimension_changes(spark, tables_dir, night=None) -> DataFrame:
+    """Field-level change log of a night's upsert for existing devices."""
+    ex = read_exports(spark, tables_dir)
+    passing = dimension.split_quarantine(_unified(ex, _night(ex, night)))
+    return dimension.attribute_changes(_dim(spark, tables_dir), passing)
+
+
+# --- export audits --------------------------------------------------------------------------
+
+
+def missing_value_profile(spark, tables_dir) -> DataFrame:
+    """NULLs, tokens and space-only values per export column."""
+    return quality.missing_value_profile(read_exports(spark, tables_dir))
+
+
+def resource_id_audit(spark, tables_dir) -> DataFrame:
+    """Resource-id texts by category."""
+    return quality.resource_id_audit(read_exports(spark, tables_dir).onprem)
+
+
+def exact_duplicate_rows(spark, tables_dir) -> DataFrame:
+    """Export lines delivered more than once."""
+    return quality.exact_duplicate_rows(read_exports(spark, tables_dir))
+
+
+def recency_format_audit(spark, tables_dir) -> DataFrame:
+    """Recency text formats per feed and night."""
+    return quality.recency_format_audit(read_exports(spark, tables_dir))
+
+
+def serial_variants(spark, tables_dir) -> DataFrame:
+    """Match keys reached by several raw spellings."""
+    return quality.serial_variants(read_exports(spark, tables_dir))
+
+
+def placeholder_serials(spark, tables_dir, threshold=10) -> DataFrame:
+    """Serial keys shared by many cloud devices."""
+    return quality.placeholder_serials(read_exports(spark, tables_dir).cloud, threshold)
+
+
+def snapshot_feed_summary(spark, tables_dir) -> DataFrame:
+    """Per feed and night: files, rows, duplicates, blank keys, devices, landing times."""
+    return quality.snapshot_feed_summary(read_exports(spark, tables_dir))
+
+
+def late_files(spark, tables_dir) -> DataFrame:
+    """Export files overtaken by files of later nights."""
+    return quality.late_files(read_exports(spark, tables_dir))
+
+
+def approx_distinct_devices(spark, tables_dir) -> DataFrame:
+    """Estimated distinct devices per feed and night."""
+    return quality.approx_distinct_devices(read_exports(spark, tables_dir))
+
+
+def approx_top_models(spark, tables_dir, k=20) -> DataFrame:
+    """Most common cloud hardware models."""
+    return quality.approx_top_models(read_exports(spark, tables_dir).cloud, k)
+
+
+def approx_checkin_quantiles(spark, tables_dir) -> DataFrame:
+    """Median and 95th percentile of check-in age per feed and night."""
+    return quality.approx_checkin_quantiles(read_exports(spark, tables_dir))
+
+
+def cross_feed_conflicts(spark, tables_dir, night=None) -> DataFrame:
+    """Devices in both feeds whose host name or user disagree."""
+    ex = read_exports(spark, tables_dir)
+    night = _night(ex, night)
+    return quality.cross_feed_conflicts(winners(ex, CLOUD, night), winners(ex, ONPREM, night))
+
+
+def multi_user_devices(spark, tables_dir, night=None) -> DataFrame:
+    """On-prem winners listing several primary users."""
+    ex = read_exports(spark, tables_dir)
+    return quality.multi_user_devices(winners(ex, ONPREM, _night(ex, night)))
+
+
+def key_export_rows(spark, tables_dir) -> DataFrame:
+    """Every distinct export row with its dimension surrogate key."""
+    return quality.key_export_rows(read_exports(spark, tables_dir), _dim(spark, tables_dir))
+
+
+def text_order_flips(spark, tables_dir, feed=CLOUD, night=None) -> DataFrame:
+    """Keys whose winner changes when recency is compared as time instead of text."""
+    ex = read_exports(spark, tables_dir)
+    night = _night(ex, night)
+    t = winners(ex, feed, night).select(
+        "serial_key", F.col("source_file").alias("text_file"), F.col("row_in_file").alias("text_row")
+    )
+    p = winners(ex, feed, night, by="parsed").select(
+        "serial_key", F.col("source_file").alias("parsed_file"),
+        F.col("row_in_file").alias("parsed_row"),
+    )
+    j = t.join(p, "serial_key")
+    return j.filter(
+        (F.col("text_file") != F.col("parsed_file")) | (F.col("text_row") != F.col("parsed_row"))
+    )
+
+
+def checkin_staleness(spark, tables_dir, feed=CLOUD, night=None, days=14) -> DataFrame:
+    """Winners whose parsed check-in is older than ``days`` days on the night, or unknown."""
+    ex = read_exports(spark, tables_dir)
+    night = _night(ex, night)
+    w = winners(ex, feed, night, by="parsed")
+    age = F.datediff(F.lit(night), F.to_date("recency_time"))
+    return w.select("serial_key", "recency_time", age.alias("age_days")).filter(
+        F.col("age_days").isNull() | (F.col("age_days") > F.lit(days))
+    )
+
+
+def reconcile_by_mapping(spark, tables_dir, night=None) -> DataFrame:
+    """The night's merge driven by the field-map table instead of fixed rules."""
+    ex = read_exports(spark, tables_dir)
+    night = _night(ex, night)
+    mapping = read_table(spark, tables_dir, "field_mapping").collect()
+    rules = merge.rules_from_mapping(mapping)
+    w = {f: winners(ex, f, night) for f in FEEDS}
+    return merge.unify_winners(w, rules)
+
+
+def device_identity_clusters(spark, tables_dir, run_dir=None) -> DataFrame:
+    """Serial keys grouped into physical machines through shared ids and host names."""
+    from fleetrecon.operators.components import connected_components
+
+    ex = read_exports(spark, tables_dir)
+    nodes, edges = quality.identity_edges(ex)
+    run_dir = run_dir or versions.new_run_dir(spark, "device_identity_clusters")
+    edges = versions.write_table(edges, f"{run_dir}/edges")
+    cc = connected_components(nodes, edges, run_dir)
+    return cc.select(
+        "serial_key", F.col("component").alias("cluster_id"),
+        F.col("component_size").alias("cluster_size"),
+    )

@@ -20,16 +20,18 @@ KEY = "ssot_serial_number"
 
 
 def constraint_violations(
-    unified: DataFrame, widths: Sequence[tuple[str, int]] = DIMENSION_WIDTHS
+    unified: DataFrame,
+    widths: Sequence[tuple[str, int]] = DIMENSION_WIDTHS,
+    keys: Sequence[str] = (KEY,),
 ) -> DataFrame:
-    """One row per (ssot_serial_number, rule) broken: 'hostname_null', or 'width_<column>' when
-    a value has more characters than the column allows."""
+    """One row per (keys, rule) broken: 'hostname_null', or 'width_<column>' when a value has
+    more characters (code points) than the column allows."""
     checks = [F.when(F.col("ssot_hostname").isNull(), F.lit("hostname_null"))]
     checks += [
         F.when(F.length(F.col(c)) > F.lit(w), F.lit(f"width_{c}")) for c, w in widths
     ]
     return unified.select(
-        KEY, F.explode(F.filter(F.array(*checks), lambda x: x.isNotNull())).alias("rule")
+        *keys, F.explode(F.filter(F.array(*checks), lambda x: x.isNotNull())).alias("rule")
     )
 
 
@@ -107,3 +109,25 @@ def upsert(dim: DataFrame, source: DataFrame, run_time: dt.datetime) -> DataFram
         run_ts.alias("modified_date"),
     )
     return known.unionByName(inserted).select(*DIMENSION_COLUMNS)
+
+
+def attribute_changes(dim: DataFrame, source: DataFrame) -> DataFrame:
+    """Change log of an upsert: one row per (matched serial, attribute) whose value the merge
+    changes.  NULL against a value is a change, NULL against NULL is not; values as text."""
+    s = source.select(KEY, *[F.col(c).alias(f"n__{c}") for c in DIMENSION_ATTRIBUTES])
+    j = dim.select(KEY, "ssot_device_key", *DIMENSION_ATTRIBUTES).join(s, KEY)
+    entries = F.array(
+        *[
+            F.struct(
+                F.lit(c).alias("column_name"),
+                F.col(c).cast("string").alias("old_value"),
+                F.col(f"n__{c}").cast("string").alias("new_value"),
+            )
+            for c in DIMENSION_ATTRIBUTES
+        ]
+    )
+    return (
+        j.select(KEY, "ssot_device_key", F.explode(entries).alias("e"))
+        .select(KEY, "ssot_device_key", "e.*")
+        .filter(~F.col("old_value").eqNullSafe(F.col("new_value")))
+    )

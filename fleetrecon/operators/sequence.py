@@ -32,23 +32,23 @@ def number_rows(
     """
     groups = list(groups)
     ranked = df.orderBy(*[F.col(g) for g in groups], *order)
-    ranked = ranked.withColumn("_mid", F.monotonically_increasing_id())
-    ranked = ranked.withColumn("_pid", F.shiftright(F.col("_mid"), _POS_BITS)).withColumn(
-        "_pos", F.col("_mid").bitwiseAND(F.lit((1 << _POS_BITS) - 1))
+    ranked = ranked.withColumn("__seq_mid", F.monotonically_increasing_id())
+    ranked = ranked.withColumn("__seq_pid", F.shiftright(F.col("__seq_mid"), _POS_BITS)).withColumn(
+        "__seq_pos", F.col("__seq_mid").bitwiseAND(F.lit((1 << _POS_BITS) - 1))
     )
-    stats = ranked.groupBy("_pid", *groups).agg(
-        F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n")
+    stats = ranked.groupBy("__seq_pid", *groups).agg(
+        F.min("__seq_pos").alias("__seq_first"), F.count(F.lit(1)).alias("__seq_n")
     )
-    before = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(
+    before = Window.partitionBy(*groups).orderBy("__seq_pid").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    stats = stats.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    stats = stats.withColumn("__seq_offset", F.coalesce(F.sum("__seq_n").over(before), F.lit(0)))
     if group_size:
-        stats = stats.withColumn(group_size, F.sum("_n").over(Window.partitionBy(*groups)))
+        stats = stats.withColumn(group_size, F.sum("__seq_n").over(Window.partitionBy(*groups)))
     if not groups:
         # One row per partition: its size is bounded by the partition count.
         stats = F.broadcast(stats)
-    joined = ranked.join(stats, ["_pid", *groups])
+    joined = ranked.join(stats, ["__seq_pid", *groups])
     return joined.withColumn(
-        out, F.col("_pos") - F.col("_first") + F.lit(1) + F.col("_offset")
-    ).drop("_mid", "_pid", "_pos", "_first", "_n", "_offset")
+        out, F.col("__seq_pos") - F.col("__seq_first") + F.lit(1) + F.col("__seq_offset")
+    ).drop("__seq_mid", "__seq_pid", "__seq_pos", "__seq_first", "__seq_n", "__seq_offset")
