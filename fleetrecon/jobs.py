@@ -17,6 +17,7 @@ from fleetrecon.operators import dedup, dimension, merge, staging
 from fleetrecon.plans import history, nightly, quality, reports, versions
 from fleetrecon.plans.reconcile import Exports, default_run_time, unified_staging as _unified
 from fleetrecon.plans.reconcile import keyed, winners
+from fleetrecon.sources import landing as landing_files
 from fleetrecon.spec import CLOUD, CLOUD_FEED, FEED_SPECS, FEEDS, ONPREM, ONPREM_FEED
 
 
@@ -544,3 +545,60 @@ def device_identity_clusters(spark, tables_dir, run_dir=None) -> DataFrame:
         "serial_key", F.col("component").alias("cluster_id"),
         F.col("component_size").alias("cluster_size"),
     )
+
+
+# --- landing folder -------------------------------------------------------------------------
+
+
+def _landing(spark, tables_dir) -> DataFrame:
+    return read_table(spark, tables_dir, "landing_files")
+
+
+def discover_exports(spark, tables_dir) -> DataFrame:
+    """Comma-separated files and workbooks of the landing folder; fails when there is none."""
+    found = landing_files.discover_exports(_landing(spark, tables_dir))
+    if found.limit(1).count() == 0:
+        raise FileNotFoundError("no .csv or .xlsx export in the landing folder")
+    return found
+
+
+def detect_encoding(spark, tables_dir) -> DataFrame:
+    """UTF-8, Windows-1252 or unreadable, per landing CSV file."""
+    return landing_files.detect_encoding(_landing(spark, tables_dir))
+
+
+def parse_exports(spark, tables_dir) -> DataFrame:
+    """Long-form cells of every readable landing CSV, parsed by its own header."""
+    return landing_files.parse_exports(_landing(spark, tables_dir))
+
+
+def profile_exports(spark, tables_dir, run_dir=None) -> DataFrame:
+    """Column dictionary of the landing exports, also written as CSV to the run folder."""
+    discover_exports(spark, tables_dir)
+    prof = landing_files.profile_exports(_landing(spark, tables_dir))
+    run_dir = run_dir or versions.new_run_dir(spark, "profile_exports")
+    from fleetrecon.sources.csv_files import write_csv
+
+    write_csv(prof, f"{run_dir}/column_dictionary")
+    return prof
+
+
+def validate_export_headers(spark, tables_dir) -> DataFrame:
+    """Header check of each readable landing CSV against the staging schemas."""
+    return landing_files.validate_export_headers(_landing(spark, tables_dir))
+
+
+def stage_landing_exports(spark, tables_dir) -> DataFrame:
+    """Records of every accepted landing CSV in the staging shape, bound by header name."""
+    return landing_files.stage_landing_exports(_landing(spark, tables_dir))
+
+
+def export_offline_csv(spark, tables_dir, night=None, run_dir=None) -> DataFrame:
+    """Writes the offline match table as a CSV folder and returns it read back as text."""
+    from fleetrecon.sources.csv_files import read_csv_text, write_csv
+
+    rows = offline_match(spark, tables_dir, night)
+    run_dir = run_dir or versions.new_run_dir(spark, "export_offline_csv")
+    path = f"{run_dir}/unified_endpoints"
+    write_csv(rows, path)
+    return read_csv_text(spark, path, rows.columns)

@@ -36,7 +36,15 @@ def unify_winners(
         out.append((F.coalesce(*vals) if len(vals) > 1 else vals[0]).alias(target))
     out.append(F.coalesce(F.col(f"{ONPREM}__present"), F.lit(0)).alias("in_sccm"))
     out.append(F.coalesce(F.col(f"{CLOUD}__present"), F.lit(0)).alias("in_intune"))
-    return j.select(*out).select(*UNIFIED_COLUMNS)
+    covered = {t for t, _ in rules}
+    for target in UNIFIED_COLUMNS:
+        if target not in covered and target not in ("ssot_serial_number", "in_sccm", "in_intune"):
+            kind = "int" if target == "sccm_resource_id" else "string"
+            out.append(F.lit(None).cast(kind).alias(target))
+    return j.select(*out).select(
+        *[F.col(c).cast("int").alias(c) if c == "sccm_resource_id" else F.col(c)
+          for c in UNIFIED_COLUMNS]
+    )
 
 
 def rules_from_mapping(mapping_rows: Sequence, key_target: str = "ssot_serial_number"):
@@ -53,10 +61,13 @@ def rules_from_mapping(mapping_rows: Sequence, key_target: str = "ssot_serial_nu
             continue
         col = header_to_col[r["source_system"]][r["source_column"]]
         prio = r["priority"] if r["priority"] is not None else 1 << 30
-        by_target.setdefault(r["target_column"], []).append((prio, r["source_system"], col))
+        by_target.setdefault(r["target_column"], []).append(
+            (prio, r["source_system"], r["source_column"], col)
+        )
     return tuple(
-        (target, tuple((feed, col) for _, feed, col in sorted(srcs)))
+        (target, tuple((feed, col) for _, feed, _, col in sorted(srcs)))
         for target, srcs in by_target.items()
+        if target in UNIFIED_COLUMNS
     )
 
 
