@@ -57,10 +57,15 @@ def load_staging(
 
 
 def reconcile_from_staging(
-    dim: DataFrame, tables: dict[str, DataFrame], run_time: dt.datetime, run_dir: str
+    dim: DataFrame,
+    tables: dict[str, DataFrame],
+    run_time: dt.datetime,
+    run_dir: str,
+    keep_winners: bool = True,
 ) -> dict[str, DataFrame]:
-    """Deduplicates, merges, quarantines and upserts from written staging tables.  Writes the
-    unified rows, the quarantine (with the rule broken) and the new dimension version."""
+    """Deduplicates, merges, quarantines and upserts from staging tables.  Writes the unified
+    rows, the quarantine (with the rule broken) and the new dimension version; with
+    ``keep_winners`` also each feed's winning rows, for the run report."""
     winners = {}
     for feed in FEEDS:
         spec = FEED_SPECS[feed]
@@ -68,9 +73,10 @@ def reconcile_from_staging(
         winners[feed] = dedup.latest_per_key(
             keyed, dedup.text_order(spec), ["source_file", "row_in_file", *spec.text_columns]
         )
-    winners = {
-        f: versions.write_table(w, f"{run_dir}/winners/{f}") for f, w in winners.items()
-    }
+    if keep_winners:
+        winners = {
+            f: versions.write_table(w, f"{run_dir}/winners/{f}") for f, w in winners.items()
+        }
     unified = versions.write_table(merge.unify_winners(winners), f"{run_dir}/unified")
     quarantine = versions.write_table(
         dimension.constraint_violations(unified), f"{run_dir}/quarantine"
@@ -146,6 +152,8 @@ def replay_nights(
             src = exports.of(feed)
             eff = staging.staging_night(src, night)
             tables[feed] = staging.staged_values(staging.rows_of_night(src, eff), FEED_SPECS[feed])
-        current = reconcile_from_staging(current, tables, run_time, night_dir)["dimension"]
+        current = reconcile_from_staging(
+            current, tables, run_time, night_dir, keep_winners=False
+        )["dimension"]
         versions.write_json_log(spark, f"{night_dir}/applied", {"night": night, "run_time": run_time})
     return current

@@ -67,7 +67,8 @@ def write_json_log(spark: SparkSession, path: str, record: dict) -> None:
 
 def read_json_log(spark: SparkSession, path: str) -> list[dict]:
     """Reads back the records written by :func:`write_json_log` under ``path``."""
-    return [json.loads(r.value) for r in spark.read.text(path).collect()]
+    reader = spark.read.option("recursiveFileLookup", "true")
+    return [json.loads(r.value) for r in reader.text(path).collect()]
 
 
 def local_exists(path: str) -> bool:
