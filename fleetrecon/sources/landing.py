@@ -101,9 +101,12 @@ def file_records(landing: DataFrame) -> DataFrame:
     """(path, header, record_no, fields): one row per data record of every readable CSV file,
     with the file's header fields alongside.  Blank lines are skipped."""
     files = decoded_files(landing).filter(F.col("text").isNotNull())
-    records = F.transform(
-        F.regexp_extract_all(F.col("text"), F.lit(RECORD_RE), 0),
-        lambda r: F.regexp_replace(r, "\r$", ""),
+    records = F.filter(
+        F.transform(
+            F.regexp_extract_all(F.col("text"), F.lit(RECORD_RE), 0),
+            lambda r: F.regexp_replace(r, "\r$", ""),
+        ),
+        lambda r: r != F.lit(""),
     )
     with_arrays = files.select("path", records.alias("_records")).select(
         "path",
