@@ -206,7 +206,10 @@ def reconcile_endpoints(spark, tables_dir, night=None, run_time=None, run_dir=No
     dim = read_table(spark, tables_dir, "endpoint_dim")
     run_dir = run_dir or versions.new_run_dir(spark, "reconcile_endpoints")
     tables = {
-        f: staging.staged_for_night(ex.of(f), FEED_SPECS[f], night) for f in FEEDS
+        f: staging.staged_values(
+            staging.rows_of_night(ex.of(f), ex.staging_night(f, night)), FEED_SPECS[f]
+        )
+        for f in FEEDS
     }
     out = nightly.reconcile_from_staging(
         dim, tables, run_time or default_run_time(night), run_dir
@@ -349,9 +352,9 @@ def _offline_inputs(spark, tables_dir, night, nulls_match):
     night = _night(ex, night)
     sides = {}
     for f in FEEDS:
-        rows = staging.rows_of_night(ex.of(f), night)
-        if rows.limit(1).count() == 0:
+        if night not in ex.feed_nights()[f]:
             raise FileNotFoundError(f"the {f} export of {night} is missing")
+        rows = staging.rows_of_night(ex.of(f), night)
         key = loose_key("serial_number")
         if nulls_match:
             # The literal matcher reads every missing serial as the text 'NAN'.

@@ -19,26 +19,30 @@ from fleetrecon.spec import DIMENSION_ATTRIBUTES, DIMENSION_COLUMNS, DIMENSION_W
 KEY = "ssot_serial_number"
 
 
-def constraint_violations(
-    unified: DataFrame,
-    widths: Sequence[tuple[str, int]] = DIMENSION_WIDTHS,
-    keys: Sequence[str] = (KEY,),
+def broken_rules(
+    unified: DataFrame, widths: Sequence[tuple[str, int]] = DIMENSION_WIDTHS
 ) -> DataFrame:
-    """One row per (keys, rule) broken: 'hostname_null', or 'width_<column>' when a value has
-    more characters (code points) than the column allows."""
+    """Adds ``_rules``: the constraints a unified row breaks ('hostname_null', or
+    'width_<column>' when a value has more characters (code points) than the column allows)."""
     checks = [F.when(F.col("ssot_hostname").isNull(), F.lit("hostname_null"))]
     checks += [
         F.when(F.length(F.col(c)) > F.lit(w), F.lit(f"width_{c}")) for c, w in widths
     ]
-    return unified.select(
-        *keys, F.explode(F.filter(F.array(*checks), lambda x: x.isNotNull())).alias("rule")
-    )
+    return unified.withColumn("_rules", F.filter(F.array(*checks), lambda x: x.isNotNull()))
+
+
+def constraint_violations(
+    unified: DataFrame,
+    widths: Sequence[tuple[str, int]] = DIMENSION_WIDTHS,
+    keys: Sequence[str] = (KEY,),
+) -> DataFrame:
+    """One row per (keys, rule) broken."""
+    return broken_rules(unified, widths).select(*keys, F.explode("_rules").alias("rule"))
 
 
 def split_quarantine(unified: DataFrame) -> DataFrame:
-    """The unified rows that break no constraint."""
-    bad = constraint_violations(unified).select(KEY).distinct()
-    return unified.join(bad, KEY, "left_anti")
+    """The unified rows that break no constraint: a row-level filter, no join."""
+    return broken_rules(unified).filter(F.size("_rules") == 0).drop("_rules")
 
 
 def max_key(dim: DataFrame) -> DataFrame:

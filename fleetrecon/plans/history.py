@@ -109,9 +109,9 @@ def violations_all(unified: DataFrame) -> DataFrame:
     return dimension.constraint_violations(unified, keys=(NIGHT, "ssot_serial_number"))
 
 
-def passing_all(unified: DataFrame, violations: DataFrame) -> DataFrame:
-    bad = violations.select(NIGHT, "ssot_serial_number").distinct()
-    return unified.join(bad, [NIGHT, "ssot_serial_number"], "left_anti")
+def passing_all(unified: DataFrame, violations: DataFrame | None = None) -> DataFrame:
+    """Unified rows of every night that break no constraint (a row filter)."""
+    return dimension.split_quarantine(unified)
 
 
 def run_time_of(night: Column) -> Column:

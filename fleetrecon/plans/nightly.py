@@ -42,7 +42,7 @@ def load_staging(
     for feed in FEEDS:
         src = exports.of(feed)
         validate_export(src, feed)
-        eff = staging.staging_night(src, night)
+        eff = exports.staging_night(feed, night)
         status = "loaded" if eff == night else "skipped"
         staged = staging.staged_values(staging.rows_of_night(src, eff), FEED_SPECS[feed])
         staged = staged.withColumn("ingested_at", F.lit(load_time).cast("timestamp_ntz"))
@@ -81,8 +81,7 @@ def reconcile_from_staging(
     quarantine = versions.write_table(
         dimension.constraint_violations(unified), f"{run_dir}/quarantine"
     )
-    passing = unified.join(quarantine.select("ssot_serial_number").distinct(),
-                           "ssot_serial_number", "left_anti")
+    passing = dimension.split_quarantine(unified)
     actions = dimension.upsert_actions(dim, passing)
     new_dim = versions.write_table(
         dimension.upsert(dim, passing, run_time), f"{run_dir}/dimension"
@@ -150,7 +149,7 @@ def replay_nights(
         tables = {}
         for feed in FEEDS:
             src = exports.of(feed)
-            eff = staging.staging_night(src, night)
+            eff = exports.staging_night(feed, night)
             tables[feed] = staging.staged_values(staging.rows_of_night(src, eff), FEED_SPECS[feed])
         current = reconcile_from_staging(
             current, tables, run_time, night_dir, keep_winners=False

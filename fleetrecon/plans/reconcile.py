@@ -25,6 +25,9 @@ class Exports:
     cloud: DataFrame
     onprem: DataFrame
 
+    def __post_init__(self) -> None:
+        self._feed_nights: dict[str, list[dt.date]] | None = None
+
     def of(self, feed: str) -> DataFrame:
         return self.cloud if feed == CLOUD else self.onprem
 
@@ -36,23 +39,41 @@ class Exports:
             .distinct()
         )
 
+    def feed_nights(self) -> dict[str, list[dt.date]]:
+        """Nights present in each feed, ascending.  One small query reads only the
+        snapshot_date column (one row per feed and night reaches the driver), and the answer
+        is kept, so resolving staging nights costs no further scans."""
+        if self._feed_nights is None:
+            rows = (
+                self.cloud.select(F.lit(CLOUD).alias("feed"), "snapshot_date")
+                .unionByName(self.onprem.select(F.lit(ONPREM).alias("feed"), "snapshot_date"))
+                .distinct()
+                .collect()
+            )
+            out: dict[str, list[dt.date]] = {CLOUD: [], ONPREM: []}
+            for r in rows:
+                out[r.feed].append(r.snapshot_date)
+            self._feed_nights = {f: sorted(v) for f, v in out.items()}
+        return self._feed_nights
+
     def latest_night(self) -> dt.date:
         """The latest night present in either export."""
-        return (
-            self.cloud.select("snapshot_date")
-            .unionByName(self.onprem.select("snapshot_date"))
-            .agg(F.max("snapshot_date"))
-            .first()[0]
-        )
+        return max(n for v in self.feed_nights().values() for n in v)
 
     def night_list(self) -> list[dt.date]:
-        """All nights in ascending order; one row per night reaches the driver."""
-        return [r[0] for r in self.nights().orderBy("snapshot_date").collect()]
+        """All nights in ascending order."""
+        return sorted({n for v in self.feed_nights().values() for n in v})
+
+    def staging_night(self, feed: str, night: dt.date) -> dt.date | None:
+        """The night a feed's staging holds on ``night``: its own, else its latest earlier."""
+        earlier = [n for n in self.feed_nights()[feed] if n <= night]
+        return earlier[-1] if earlier else None
 
 
 def staged(exports: Exports, feed: str, night: dt.date) -> DataFrame:
     """Staged rows of a feed for a night (its latest earlier night when it has none)."""
-    return staging.staged_for_night(exports.of(feed), FEED_SPECS[feed], night)
+    rows = staging.rows_of_night(exports.of(feed), exports.staging_night(feed, night))
+    return staging.staged_values(rows, FEED_SPECS[feed])
 
 
 def keyed(exports: Exports, feed: str, night: dt.date) -> DataFrame:
