@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for the jobs in :mod:`fleetrecon.jobs`.
+"""DuckDB SQL stating the expected result of the jobs in :mod:`fleetrecon.jobs`.
 
 Each constant states, in plain SQL over the input tables registered as views under their
 names, what the job of the same name returns with its default parameters (the latest night
@@ -510,7 +510,109 @@ select 'onprem', {NIGHT}, case when count(*) > 0 then 'loaded' else 'skipped' en
   count(*)::bigint from onprem_export where snapshot_date = {NIGHT}"""
 
 
-def reference_sql() -> dict[str, str]:
+# --- every night ---------------------------------------------------------------------------
+
+
+def winners_all(feed: str, name: str) -> str:
+    """CTEs ``{name}_k`` and ``{name}`` like :func:`winners`, for every night at once: each
+    night's staging is the feed's rows of that night, or of its latest earlier night."""
+    rec = _RECENCY[feed]
+    return f"""{name}_map as (
+  select n.snapshot_date, (select max(x.snapshot_date) from {feed}_export x
+                           where x.snapshot_date <= n.snapshot_date) as eff
+  from {NIGHTS} n
+), {name}_rows as (
+  select distinct m.snapshot_date, e.source_file, e.row_in_file, e.landed_at, {staged_cols(feed)}
+  from {feed}_export e join {name}_map m on e.snapshot_date = m.eff
+), {name}_k as (
+  select *, row_number() over (partition by snapshot_date, serial_key order by
+           ({rec} is not null) desc, {rec} desc, landed_at desc, source_file desc,
+           row_in_file desc) as rn
+  from (select *, {skey('serial_number')} as serial_key from {name}_rows)
+  where serial_key is not null
+), {name} as (select * from {name}_k where rn = 1)"""
+
+
+UNIFIED_ALL = f"""with {winners_all('cloud', 'c')}, {winners_all('onprem', 'p')}
+select coalesce(c.snapshot_date, p.snapshot_date) as snapshot_date,
+  coalesce(c.serial_key, p.serial_key) as ssot_serial_number,
+  coalesce(c.device_name, p.name) as ssot_hostname,
+  c.azure_ad_device_id, p.resource_id as sccm_resource_id,
+  c.manufacturer as hardware_manufacturer, c.model as hardware_model,
+  coalesce(c.os, p.operating_system) as os_family,
+  coalesce(c.os_version, p.operating_system_build) as os_build_version,
+  coalesce(c.primary_user_email, p.primary_users) as primary_user_email,
+  case when p.serial_key is not null then 1 else 0 end as in_sccm,
+  case when c.serial_key is not null then 1 else 0 end as in_intune,
+  c.compliance as compliance_status
+from c full outer join p on c.snapshot_date = p.snapshot_date and c.serial_key = p.serial_key"""
+
+VIEW_STATE = """case when in_sccm = 1 and in_intune = 1 then 'Co-Managed (Both)'
+  when in_sccm = 1 and in_intune = 0 then 'SCCM-Only (Legacy)'
+  when in_sccm = 0 and in_intune = 1 then 'Intune-Only (Cloud)' else 'Orphaned/Stale' end"""
+
+FLEET_STATE_HISTORY = f"""select snapshot_date, {VIEW_STATE} as management_state,
+  count(*)::bigint as device_count
+from ({UNIFIED_ALL}) group by all"""
+
+QUARANTINE_HISTORY = f"""with v as (
+  select snapshot_date, ssot_serial_number, rule from (
+    select snapshot_date, ssot_serial_number, unnest([{', '.join(_VIOLATION_CHECKS)}]) as rule
+    from ({UNIFIED_ALL})) where rule is not null)
+select snapshot_date, ssot_serial_number, rule,
+  count(*) over (partition by ssot_serial_number, rule)::bigint as nights_failing
+from v"""
+
+_PAIRS = f"""(select snapshot_date, lag(snapshot_date) over (order by snapshot_date) as prev_night
+  from {NIGHTS})"""
+
+MIGRATION_TRANSITIONS = f"""with u as (select snapshot_date, ssot_serial_number, {VIEW_STATE} as st
+                 from ({UNIFIED_ALL})),
+pairs as (select * from {_PAIRS} where prev_night is not null),
+b as (select pairs.snapshot_date, u.ssot_serial_number, u.st
+      from pairs join u on u.snapshot_date = pairs.prev_night),
+a as (select u.snapshot_date, u.ssot_serial_number, u.st
+      from u join pairs on u.snapshot_date = pairs.snapshot_date)
+select coalesce(a.snapshot_date, b.snapshot_date) as snapshot_date,
+  coalesce(b.st, 'Absent') as state_before, coalesce(a.st, 'Absent') as state_after,
+  count(*)::bigint as n_devices
+from b full outer join a on a.snapshot_date = b.snapshot_date
+  and a.ssot_serial_number = b.ssot_serial_number
+group by all"""
+
+DEVICE_CHURN = " union all ".join(
+    f"""select * from (with {winners_all(feed, 'w')},
+keys as (select distinct snapshot_date, serial_key from w),
+pairs as (select * from {_PAIRS} where prev_night is not null),
+cur as (select keys.* from keys join pairs using (snapshot_date)),
+prev as (select pairs.snapshot_date, keys.serial_key from pairs
+         join keys on keys.snapshot_date = pairs.prev_night),
+j as (select coalesce(cur.snapshot_date, prev.snapshot_date) as snapshot_date,
+        cur.serial_key is not null as on_d, prev.serial_key is not null as on_p
+      from cur full outer join prev on cur.snapshot_date = prev.snapshot_date
+        and cur.serial_key = prev.serial_key)
+select '{feed}' as feed, pairs.snapshot_date,
+  coalesce(count(*) filter (where on_d and not on_p), 0)::bigint as added,
+  coalesce(count(*) filter (where on_p and not on_d), 0)::bigint as removed,
+  coalesce(count(*) filter (where on_p and on_d), 0)::bigint as kept
+from pairs left join j on j.snapshot_date = pairs.snapshot_date
+group by pairs.snapshot_date)"""
+    for feed in ("cloud", "onprem")
+)
+
+OWNER_CHANGES = f"""with {winners_all('cloud', 'w')},
+pairs as (select * from {_PAIRS} where prev_night is not null)
+select cur.serial_key, cur.snapshot_date, prev.primary_user_email as previous_user,
+  cur.primary_user_email as new_user
+from w cur join pairs on cur.snapshot_date = pairs.snapshot_date
+join w prev on prev.snapshot_date = pairs.prev_night and prev.serial_key = cur.serial_key
+where lower(trim(prev.primary_user_email, ' ')) is distinct from lower(trim(cur.primary_user_email, ' '))"""
+
+DISCOVER_EXPORTS = """select path, case when suffix(path, '.csv') then 'csv' else 'xlsx' end as format
+from landing_files where suffix(path, '.csv') or suffix(path, '.xlsx')"""
+
+
+def expected_sql() -> dict[str, str]:
     """Job name -> DuckDB SQL, for every job whose result plain SQL states."""
     names = [
         "stage_cloud_export", "stage_onprem_export", "load_staging", "normalize_serials",
@@ -525,5 +627,7 @@ def reference_sql() -> dict[str, str]:
         "placeholder_serials", "snapshot_feed_summary", "late_files",
         "cross_feed_conflicts", "multi_user_devices", "key_export_rows", "text_order_flips",
         "checkin_staleness", "reconcile_by_mapping", "dimension_changes",
+        "fleet_state_history", "quarantine_history", "migration_transitions", "device_churn",
+        "owner_changes", "discover_exports",
     ]
     return {n: globals()[n.upper()] for n in names}

@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns exactly what the SQL returns, on the small tables and
+"""Every job with expected-result SQL returns exactly what the SQL returns, on the small tables and
 on the odd tables (NULLs, repeated rows and repeated keys)."""
 
 from __future__ import annotations
@@ -8,10 +8,10 @@ import os
 import pytest
 
 from fleetrecon import jobs
-from fleetrecon.jobs_sql import reference_sql
+from fleetrecon.jobs_sql import expected_sql
 from tests.compare import diff, duckdb_rows, spark_rows
 
-SQL = reference_sql()
+SQL = expected_sql()
 WRITES = {"load_staging", "reconcile_endpoints", "export_offline_csv", "baseline_drift"}
 
 
