@@ -464,6 +464,11 @@ def late_files(spark, tables_dir) -> DataFrame:
     return quality.late_files(read_exports(spark, tables_dir))
 
 
+def feed_landing_lag(spark, tables_dir) -> DataFrame:
+    """How long after each night its export files landed, and whether they were overtaken."""
+    return quality.feed_landing_lag(read_exports(spark, tables_dir))
+
+
 def approx_distinct_devices(spark, tables_dir) -> DataFrame:
     """Estimated distinct devices per feed and night."""
     return quality.approx_distinct_devices(read_exports(spark, tables_dir))

@@ -611,6 +611,20 @@ where lower(trim(prev.primary_user_email, ' ')) is distinct from lower(trim(cur.
 DISCOVER_EXPORTS = """select path, case when suffix(path, '.csv') then 'csv' else 'xlsx' end as format
 from landing_files where suffix(path, '.csv') or suffix(path, '.xlsx')"""
 
+FEED_LANDING_LAG = f"""with lf as ({LATE_FILES}),
+f as (
+  select 'cloud' as feed, source_file, any_value(snapshot_date) as snapshot_date,
+    any_value(landed_at) as landed_at from cloud_export group by source_file
+  union all
+  select 'onprem', source_file, any_value(snapshot_date), any_value(landed_at)
+  from onprem_export group by source_file)
+select f.feed, f.snapshot_date, count(*)::bigint as n_files,
+  min(epoch(f.landed_at - (f.snapshot_date + interval 1 day)) / 3600.0) as first_lag_hours,
+  max(epoch(f.landed_at - (f.snapshot_date + interval 1 day)) / 3600.0) as last_lag_hours,
+  bool_or(lf.source_file is not null) as overtaken
+from f left join lf on lf.feed = f.feed and lf.source_file = f.source_file
+group by f.feed, f.snapshot_date"""
+
 
 def expected_sql() -> dict[str, str]:
     """Job name -> DuckDB SQL, for every job whose result plain SQL states."""
@@ -628,6 +642,6 @@ def expected_sql() -> dict[str, str]:
         "cross_feed_conflicts", "multi_user_devices", "key_export_rows", "text_order_flips",
         "checkin_staleness", "reconcile_by_mapping", "dimension_changes",
         "fleet_state_history", "quarantine_history", "migration_transitions", "device_churn",
-        "owner_changes", "discover_exports",
+        "owner_changes", "discover_exports", "feed_landing_lag",
     ]
     return {n: globals()[n.upper()] for n in names}

@@ -347,3 +347,26 @@ def identity_edges(exports: Exports) -> DataFrame:
         .distinct()
     )
     return nodes, edges
+
+
+def feed_landing_lag(exports: Exports) -> DataFrame:
+    """Per feed and night: files, hours from the end of the night (next midnight) to the first
+    and the last landing of its files, and whether a later night's file landed before one of
+    them.  Files are reduced to one row each first, so this reads the exports once."""
+    late = late_files(exports).select("feed", "source_file", F.lit(True).alias("_late"))
+    parts = []
+    for f in FEEDS:
+        files = exports.of(f).groupBy("source_file").agg(
+            F.first("snapshot_date").alias("snapshot_date"), F.first("landed_at").alias("landed_at")
+        )
+        parts.append(files.select(F.lit(f).alias("feed"), "*"))
+    files = _union_all(parts).join(late, ["feed", "source_file"], "left")
+    end = F.to_timestamp_ntz(F.date_add(F.col("snapshot_date"), 1))
+    lag = (F.unix_micros(F.col("landed_at").cast("timestamp"))
+           - F.unix_micros(end.cast("timestamp"))) / F.lit(3.6e9)
+    return files.groupBy("feed", "snapshot_date").agg(
+        F.count(F.lit(1)).alias("n_files"),
+        F.min(lag).alias("first_lag_hours"),
+        F.max(lag).alias("last_lag_hours"),
+        F.coalesce(F.max("_late"), F.lit(False)).alias("overtaken"),
+    )
