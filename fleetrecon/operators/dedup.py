@@ -20,13 +20,15 @@ from fleetrecon.spec import FeedSpec
 TIEBREAK = ("landed_at", "source_file", "row_in_file")
 
 
-def keyed_rows(staged: DataFrame, feed: FeedSpec) -> DataFrame:
-    """Distinct staged rows (exact repeats once) with a non-blank ``serial_key``."""
-    return (
-        staged.withColumn("serial_key", serial_key(feed.key_column))
-        .filter(F.col("serial_key").isNotNull())
-        .dropDuplicates(["source_file", "row_in_file"])
+def keyed_rows(staged: DataFrame, feed: FeedSpec, distinct: bool = True) -> DataFrame:
+    """Staged rows with a non-blank ``serial_key``; with ``distinct``, exact repeats once.
+
+    Repeats are identical lines, so they never change which row wins a key; dropping them
+    costs a shuffle and is only needed where rows are counted or ranked."""
+    keyed = staged.withColumn("serial_key", serial_key(feed.key_column)).filter(
+        F.col("serial_key").isNotNull()
     )
+    return keyed.dropDuplicates(["source_file", "row_in_file"]) if distinct else keyed
 
 
 def text_order(feed: FeedSpec) -> list[Column]:
@@ -48,16 +50,18 @@ def latest_per_key(
     payload: Sequence[str],
     key: str = "serial_key",
     extra: Sequence[Column] = (),
+    count: bool = True,
 ) -> DataFrame:
     """One row per key: the payload columns of the row that is greatest under ``order``
-    (compared left to right, descending), plus ``n_rows``, the number of rows of the key."""
+    (compared left to right, descending), plus with ``count`` ``n_rows``, the number of rows
+    of the key."""
     order_struct = F.struct(*[c.alias(f"o{i}") for i, c in enumerate(order)])
     payload_struct = F.struct(*[F.col(c) for c in payload], *extra)
-    win = keyed.groupBy(key).agg(
-        F.max_by(payload_struct, order_struct).alias("_w"),
-        F.count(F.lit(1)).alias("n_rows"),
-    )
-    return win.select(key, "_w.*", "n_rows")
+    aggs = [F.max_by(payload_struct, order_struct).alias("_w")]
+    if count:
+        aggs.append(F.count(F.lit(1)).alias("n_rows"))
+    win = keyed.groupBy(key).agg(*aggs)
+    return win.select(key, "_w.*", *(["n_rows"] if count else []))
 
 
 def rank_rows(keyed: DataFrame, order: Sequence[Column], key: str = "serial_key") -> DataFrame:

@@ -66,7 +66,8 @@ def staged_all(exports: Exports, feed: str) -> DataFrame:
 
 
 def keyed_all(exports: Exports, feed: str) -> DataFrame:
-    """Distinct staged rows with a non-blank serial key, for every night."""
+    """Staged rows with a non-blank serial key, for every night (exact repeats kept: they
+    change neither a night's winners nor its set of keys)."""
     from fleetrecon.functions.text import serial_key
 
     spec = FEED_SPECS[feed]
@@ -74,7 +75,6 @@ def keyed_all(exports: Exports, feed: str) -> DataFrame:
         staged_all(exports, feed)
         .withColumn("serial_key", serial_key(spec.key_column))
         .filter(F.col("serial_key").isNotNull())
-        .dropDuplicates([NIGHT, "source_file", "row_in_file"])
     )
 
 
@@ -84,7 +84,7 @@ def winners_all(exports: Exports, feed: str) -> DataFrame:
     k = keyed_all(exports, feed).withColumn("_gk", F.struct(NIGHT, "serial_key"))
     order = dedup.text_order(spec)
     w = dedup.latest_per_key(
-        k, order, ["source_file", "row_in_file", *spec.text_columns], key="_gk"
+        k, order, ["source_file", "row_in_file", *spec.text_columns], key="_gk", count=False
     )
     return w.select(F.col("_gk.*"), *[c for c in w.columns if c != "_gk"])
 

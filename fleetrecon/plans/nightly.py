@@ -69,9 +69,10 @@ def reconcile_from_staging(
     winners = {}
     for feed in FEEDS:
         spec = FEED_SPECS[feed]
-        keyed = dedup.keyed_rows(tables[feed], spec)
+        keyed = dedup.keyed_rows(tables[feed], spec, distinct=False)
         winners[feed] = dedup.latest_per_key(
-            keyed, dedup.text_order(spec), ["source_file", "row_in_file", *spec.text_columns]
+            keyed, dedup.text_order(spec), ["source_file", "row_in_file", *spec.text_columns],
+            count=False,
         )
     if keep_winners:
         winners = {

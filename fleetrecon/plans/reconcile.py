@@ -76,25 +76,28 @@ def staged(exports: Exports, feed: str, night: dt.date) -> DataFrame:
     return staging.staged_values(rows, FEED_SPECS[feed])
 
 
-def keyed(exports: Exports, feed: str, night: dt.date) -> DataFrame:
-    """Distinct staged rows of a night with a non-blank serial key."""
-    return dedup.keyed_rows(staged(exports, feed, night), FEED_SPECS[feed])
+def keyed(exports: Exports, feed: str, night: dt.date, distinct: bool = True) -> DataFrame:
+    """Staged rows of a night with a non-blank serial key (exact repeats once by default)."""
+    return dedup.keyed_rows(staged(exports, feed, night), FEED_SPECS[feed], distinct)
 
 
-def winners(exports: Exports, feed: str, night: dt.date, by: str = "text") -> DataFrame:
+def winners(
+    exports: Exports, feed: str, night: dt.date, by: str = "text", counts: bool = True
+) -> DataFrame:
     """Latest row per serial key of one feed: serial_key, source_file, row_in_file, the staged
-    text columns, recency_time (parsed), n_rows.  ``by`` is 'text' (recency compared as text)
-    or 'parsed' (as a time)."""
+    text columns, recency_time (parsed) and, with ``counts``, n_rows (distinct rows of the
+    key).  ``by`` is 'text' (recency compared as text) or 'parsed' (as a time)."""
     spec = FEED_SPECS[feed]
     order = dedup.text_order(spec) if by == "text" else dedup.parsed_order(spec)
     payload = ["source_file", "row_in_file", *spec.text_columns]
     extra = [parse_recency(spec.recency_column).alias("recency_time")]
-    return dedup.latest_per_key(keyed(exports, feed, night), order, payload, extra=extra)
+    rows = keyed(exports, feed, night, distinct=counts)
+    return dedup.latest_per_key(rows, order, payload, extra=extra, count=counts)
 
 
 def unified_staging(exports: Exports, night: dt.date, rules=UNIFIED_RULES) -> DataFrame:
     """One merged row per serial key with a winner in either feed."""
-    w = {feed: winners(exports, feed, night) for feed in (CLOUD, ONPREM)}
+    w = {feed: winners(exports, feed, night, counts=False) for feed in (CLOUD, ONPREM)}
     return merge.unify_winners(w, rules)
 
 
