@@ -236,8 +236,7 @@ def replay_snapshots(spark, tables_dir, run_dir=None) -> DataFrame:
     run_dir = run_dir or versions.new_run_dir(spark, "replay_snapshots")
     hist = _history(ex, dim, run_dir)
     hist.write.partitionBy("snapshot_date").parquet(f"{run_dir}/dimension")
-    nights = [r[0] for r in spark.read.parquet(f"{run_dir}/dimension")
-              .select("snapshot_date").distinct().orderBy("snapshot_date").collect()]
+    nights = ex.night_list()
     versions.write_json_log(spark, f"{run_dir}/applied_nights", {"nights": nights})
     last = nights[-1]
     return spark.read.parquet(f"{run_dir}/dimension/snapshot_date={last.isoformat()}")

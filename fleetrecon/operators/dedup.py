@@ -48,20 +48,21 @@ def latest_per_key(
     keyed: DataFrame,
     order: Sequence[Column],
     payload: Sequence[str],
-    key: str = "serial_key",
+    key: str | Sequence[str] = "serial_key",
     extra: Sequence[Column] = (),
     count: bool = True,
 ) -> DataFrame:
     """One row per key: the payload columns of the row that is greatest under ``order``
     (compared left to right, descending), plus with ``count`` ``n_rows``, the number of rows
-    of the key."""
+    of the key.  ``key`` is one column or several."""
+    keys = [key] if isinstance(key, str) else list(key)
     order_struct = F.struct(*[c.alias(f"o{i}") for i, c in enumerate(order)])
     payload_struct = F.struct(*[F.col(c) for c in payload], *extra)
     aggs = [F.max_by(payload_struct, order_struct).alias("_w")]
     if count:
         aggs.append(F.count(F.lit(1)).alias("n_rows"))
-    win = keyed.groupBy(key).agg(*aggs)
-    return win.select(key, "_w.*", *(["n_rows"] if count else []))
+    win = keyed.groupBy(*keys).agg(*aggs)
+    return win.select(*keys, "_w.*", *(["n_rows"] if count else []))
 
 
 def rank_rows(keyed: DataFrame, order: Sequence[Column], key: str = "serial_key") -> DataFrame:

@@ -11,10 +11,11 @@ from fleetrecon.functions.labels import management_state
 from fleetrecon.spec import CLOUD, ONPREM, OFFLINE_STATES, UNIFIED_COLUMNS, UNIFIED_RULES
 
 
-def _prefixed(df: DataFrame, feed: str, key: str) -> DataFrame:
+def _prefixed(df: DataFrame, feed: str, key: str, groups: Sequence[str]) -> DataFrame:
     return df.select(
+        *groups,
         F.col(key).alias("_key"),
-        *[F.col(c).alias(f"{feed}__{c}") for c in df.columns if c != key],
+        *[F.col(c).alias(f"{feed}__{c}") for c in df.columns if c != key and c not in groups],
         F.lit(1).alias(f"{feed}__present"),
     )
 
@@ -23,14 +24,17 @@ def unify_winners(
     winners: Mapping[str, DataFrame],
     rules: Sequence[tuple[str, Sequence[tuple[str, str]]]] = UNIFIED_RULES,
     key: str = "serial_key",
+    groups: Sequence[str] = (),
 ) -> DataFrame:
-    """One row per key that has a winner in either feed.  Each target takes the first non-NULL
-    staged value in rule order (space-only text is a value).  Presence flags say which feeds
-    hold the key.  Both inputs have one row per key, so the full outer join has no fan-out."""
-    c = _prefixed(winners[CLOUD], CLOUD, key)
-    p = _prefixed(winners[ONPREM], ONPREM, key)
-    j = c.join(p, "_key", "full_outer")
-    out = [F.col("_key").alias("ssot_serial_number")]
+    """One row per key (within ``groups``, e.g. per night) that has a winner in either feed.
+    Each target takes the first non-NULL staged value in rule order (space-only text is a
+    value).  Presence flags say which feeds hold the key.  Both inputs have one row per key,
+    so the full outer join has no fan-out."""
+    groups = list(groups)
+    c = _prefixed(winners[CLOUD], CLOUD, key, groups)
+    p = _prefixed(winners[ONPREM], ONPREM, key, groups)
+    j = c.join(p, [*groups, "_key"], "full_outer")
+    out = [*groups, F.col("_key").alias("ssot_serial_number")]
     for target, sources in rules:
         vals = [F.col(f"{feed}__{col}") for feed, col in sources]
         out.append((F.coalesce(*vals) if len(vals) > 1 else vals[0]).alias(target))
@@ -42,8 +46,9 @@ def unify_winners(
             kind = "int" if target == "sccm_resource_id" else "string"
             out.append(F.lit(None).cast(kind).alias(target))
     return j.select(*out).select(
+        *groups,
         *[F.col(c).cast("int").alias(c) if c == "sccm_resource_id" else F.col(c)
-          for c in UNIFIED_COLUMNS]
+          for c in UNIFIED_COLUMNS],
     )
 
 

@@ -81,27 +81,17 @@ def keyed_all(exports: Exports, feed: str) -> DataFrame:
 def winners_all(exports: Exports, feed: str) -> DataFrame:
     """Latest row per (night, serial key) of a feed, recency compared as text."""
     spec = FEED_SPECS[feed]
-    k = keyed_all(exports, feed).withColumn("_gk", F.struct(NIGHT, "serial_key"))
-    order = dedup.text_order(spec)
-    w = dedup.latest_per_key(
-        k, order, ["source_file", "row_in_file", *spec.text_columns], key="_gk", count=False
+    return dedup.latest_per_key(
+        keyed_all(exports, feed), dedup.text_order(spec),
+        ["source_file", "row_in_file", *spec.text_columns], key=[NIGHT, "serial_key"],
+        count=False,
     )
-    return w.select(F.col("_gk.*"), *[c for c in w.columns if c != "_gk"])
 
 
 def unified_all(exports: Exports) -> DataFrame:
     """Unified rows of every night: (snapshot_date, unified columns)."""
-    w = {}
-    for f in FEEDS:
-        wf = winners_all(exports, f)
-        w[f] = wf.withColumn("_gk", F.struct(NIGHT, "serial_key")).drop(NIGHT, "serial_key")
-    u = merge.unify_winners(w, key="_gk")
-    # unify_winners names the key ssot_serial_number; here it is the (night, key) struct.
-    return u.select(
-        F.col("ssot_serial_number.snapshot_date").alias(NIGHT),
-        F.col("ssot_serial_number.serial_key").alias("ssot_serial_number"),
-        *[c for c in u.columns if c != "ssot_serial_number"],
-    )
+    w = {f: winners_all(exports, f) for f in FEEDS}
+    return merge.unify_winners(w, groups=[NIGHT])
 
 
 def violations_all(unified: DataFrame) -> DataFrame:
@@ -130,62 +120,83 @@ def dimension_history(exports: Exports, dim: DataFrame, unified: DataFrame | Non
     after night D come from its latest non-quarantined unified row up to D (modified at that
     night's run time), else from its stored row; a serial new to the dimension appears from
     its first non-quarantined night, keyed after the stored maximum in the order of (first
-    night, serial).  Every grouping is per serial with at most two rows per night, so no group
-    grows with the data."""
+    night, serial).
+
+    Stored rows, nightly rows and one placeholder row per (serial, night) are unioned and one
+    window per serial carries the latest values forward, so the rows of a serial are shuffled
+    once; each window holds at most two rows per night, so no group grows with the data."""
     unified = unified if unified is not None else unified_all(exports)
-    violations = violations if violations is not None else violations_all(unified)
-    ok = passing_all(unified, violations)
+    ok = passing_all(unified)
     nights = F.broadcast(nights_indexed(exports))
     n_last = nights.agg(F.max("night_idx")).scalar()
+    attrs = [*DIMENSION_ATTRIBUTES, "modified_date"]
 
     seen = ok.join(nights.select(NIGHT, "night_idx"), NIGHT).select(
         "ssot_serial_number", "night_idx",
         F.struct(*DIMENSION_ATTRIBUTES, run_time_of(F.col(NIGHT)).alias("modified_date")).alias("_u"),
     )
     stored = dim.select(*DIMENSION_COLUMNS)
-    first_seen = seen.groupBy("ssot_serial_number").agg(F.min("night_idx").alias("_first"))
+    first_seen = seen.groupBy("ssot_serial_number").agg(F.min("night_idx").alias("_first_night"))
     new = first_seen.join(stored.select("ssot_serial_number"), "ssot_serial_number", "left_anti")
     new_keys = number_rows(
-        new, [F.col("_first").asc(), F.col("ssot_serial_number").asc()], out="_i"
+        new, [F.col("_first_night").asc(), F.col("ssot_serial_number").asc()], out="_i"
     ).select(
-        "ssot_serial_number", "_first",
+        "ssot_serial_number", "_first_night",
         (F.col("_i") + dimension.max_key(dim).scalar()).cast("long").alias("_new_key"),
     )
-    starts = stored.select("ssot_serial_number", F.lit(0).alias("_first")).unionByName(
-        new_keys.select("ssot_serial_number", "_first")
-    )
-    grid = starts.select(
-        "ssot_serial_number",
-        F.explode(F.sequence(F.col("_first"), n_last)).alias("night_idx"),
-    )
-    events = grid.join(seen, ["ssot_serial_number", "night_idx"], "left")
-    w = Window.partitionBy("ssot_serial_number").orderBy("night_idx").rowsBetween(
-        Window.unboundedPreceding, 0
-    )
-    state = events.select(
-        "ssot_serial_number", "night_idx", F.last("_u", ignorenulls=True).over(w).alias("_u")
-    )
-    base = stored.select(
-        "ssot_serial_number",
-        F.struct(*[c for c in DIMENSION_COLUMNS if c != "ssot_serial_number"]).alias("_d"),
-    )
-    j = (
-        state.join(base, "ssot_serial_number", "left")
-        .join(new_keys.select("ssot_serial_number", "_new_key"), "ssot_serial_number", "left")
-        .join(nights.select(NIGHT, "night_idx"), "night_idx")
+    none_u = F.lit(None).cast(seen.schema["_u"].dataType)
+    events = (
+        # Stored rows come first (night -1) with their key and last-seen time.
+        stored.select(
+            "ssot_serial_number", F.lit(-1).alias("night_idx"), F.lit(2).alias("_kind"),
+            F.struct(*attrs).alias("_u"), F.col("ssot_device_key").alias("_key"),
+            F.col("last_seen_date").alias("_last_seen"),
+        )
+        .unionByName(seen.select(
+            "ssot_serial_number", "night_idx", F.lit(1).alias("_kind"), "_u",
+            F.lit(None).cast("long").alias("_key"),
+            F.lit(None).cast("timestamp_ntz").alias("_last_seen"),
+        ))
+        .unionByName(new_keys.select(
+            "ssot_serial_number", F.col("_first_night").alias("night_idx"),
+            F.lit(1).alias("_kind"), none_u.alias("_u"), F.col("_new_key").alias("_key"),
+            F.lit(None).cast("timestamp_ntz").alias("_last_seen"),
+        ))
+        # One placeholder per night from the serial's start; it receives the carried state.
+        .unionByName(
+            stored.select("ssot_serial_number", F.lit(0).alias("_start"))
+            .unionByName(new_keys.select("ssot_serial_number",
+                                         F.col("_first_night").alias("_start")))
+            .select(
+                "ssot_serial_number",
+                F.explode(F.sequence(F.col("_start"), n_last)).alias("night_idx"),
+                F.lit(0).alias("_kind"), none_u.alias("_u"),
+                F.lit(None).cast("long").alias("_key"),
+                F.lit(None).cast("timestamp_ntz").alias("_last_seen"),
+            )
+        )
     )
-    has_u = F.col("_u").isNotNull()
+    w = Window.partitionBy("ssot_serial_number").orderBy(
+        F.col("night_idx").asc(), F.col("_kind").desc()
+    ).rowsBetween(Window.unboundedPreceding, 0)
+    carried = events.select(
+        "ssot_serial_number", "night_idx", "_kind",
+        F.last("_u", ignorenulls=True).over(w).alias("_u"),
+        F.last("_key", ignorenulls=True).over(w).alias("_key"),
+        F.last("_last_seen", ignorenulls=True).over(w).alias("_last_seen"),
+    ).filter(F.col("_kind") == 0)
+    out = carried.join(nights.select(NIGHT, "night_idx"), "night_idx")
     cols = []
     for c in DIMENSION_COLUMNS:
         if c == "ssot_serial_number":
             cols.append(F.col(c))
         elif c == "ssot_device_key":
-            cols.append(F.coalesce(F.col("_d.ssot_device_key"), F.col("_new_key")).alias(c))
+            cols.append(F.col("_key").alias(c))
         elif c == "last_seen_date":
-            cols.append(F.col("_d.last_seen_date").alias(c))
+            cols.append(F.col("_last_seen").alias(c))
         else:
-            cols.append(F.when(has_u, F.col(f"_u.{c}")).otherwise(F.col(f"_d.{c}")).alias(c))
-    return j.select(NIGHT, *cols)
+            cols.append(F.col(f"_u.{c}").alias(c))
+    return out.select(NIGHT, *cols)
 
 
 def state_of(unified: DataFrame) -> Column:

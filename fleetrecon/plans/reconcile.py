@@ -85,12 +85,13 @@ def winners(
     exports: Exports, feed: str, night: dt.date, by: str = "text", counts: bool = True
 ) -> DataFrame:
     """Latest row per serial key of one feed: serial_key, source_file, row_in_file, the staged
-    text columns, recency_time (parsed) and, with ``counts``, n_rows (distinct rows of the
-    key).  ``by`` is 'text' (recency compared as text) or 'parsed' (as a time)."""
+    text columns and, with ``counts``, n_rows (distinct rows of the key).  ``by`` is 'text'
+    (recency compared as text) or 'parsed' (as a time; the winner's parsed time is added as
+    recency_time)."""
     spec = FEED_SPECS[feed]
     order = dedup.text_order(spec) if by == "text" else dedup.parsed_order(spec)
     payload = ["source_file", "row_in_file", *spec.text_columns]
-    extra = [parse_recency(spec.recency_column).alias("recency_time")]
+    extra = [parse_recency(spec.recency_column).alias("recency_time")] if by == "parsed" else []
     rows = keyed(exports, feed, night, distinct=counts)
     return dedup.latest_per_key(rows, order, payload, extra=extra, count=counts)
 
