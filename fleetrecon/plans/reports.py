@@ -107,7 +107,7 @@ def stale_audit(dim: DataFrame, as_of: Column | dt.datetime, days: int = 7) -> D
     ).filter(F.col("days_since_pipeline_sync") > F.lit(days))
 
 
-def kpi_columns(view_cols: bool = True) -> list[Column]:
+def kpi_columns() -> list[Column]:
     """The dashboard measures as aggregate columns over reporting-view rows."""
     total = F.count(F.lit(1))
     modern = F.count_if(F.col("management_state").isin(list(MODERN_STATES)))

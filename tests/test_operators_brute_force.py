@@ -82,3 +82,36 @@ def test_components_match_union_find(spark, tmp_path_factory, seed):
     got = {r.serial_key: (r.component, r.component_size)
            for r in connected_components(nd, ed, run).collect()}
     assert got == _union_find(nodes, edges)
+
+
+def test_identity_clusters_on_export_tables(spark, data_dir, tmp_path):
+    """Clusters of the real exports equal a union-find over links built in plain SQL."""
+    import os
+
+    from fleetrecon import jobs
+    from fleetrecon.jobs_sql import skey, tok
+    from tests.compare import duckdb_rows
+
+    tables = os.path.join(data_dir, "odd")
+    host = "nullif(split_part(lower(trim({x}, ' ')), '.', 1), '')"
+    _, rows = duckdb_rows(
+        tables,
+        f"""select {skey(tok('serial_number'))} k, {tok('device_id')} d,
+                   {tok('azure_ad_device_id')} a, {host.format(x=tok('device_name'))} h
+            from cloud_export
+            union all
+            select {skey(tok('serial_number'))}, null, null, {host.format(x=tok('name'))}
+            from onprem_export""",
+    )
+    nodes = sorted({k for k, *_ in rows if k is not None})
+    edges = set()
+    for k, d, a, h in rows:
+        if k is None:
+            continue
+        for tag, v in (("d", d), ("a", a), ("h", h)):
+            if v is not None:
+                edges.add((k, f"{tag}:{v}"))
+    expected = _union_find(nodes, edges)
+    got = {r.serial_key: (r.cluster_id, r.cluster_size)
+           for r in jobs.device_identity_clusters(spark, tables, run_dir=str(tmp_path)).collect()}
+    assert got == expected
