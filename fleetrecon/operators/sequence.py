@@ -36,6 +36,8 @@ def number_rows(
     ranked = ranked.withColumn("__seq_pid", F.shiftright(F.col("__seq_mid"), _POS_BITS)).withColumn(
         "__seq_pos", F.col("__seq_mid").bitwiseAND(F.lit((1 << _POS_BITS) - 1))
     )
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        ranked = ranked.checkpoint(eager=True)
     stats = ranked.groupBy("__seq_pid", *groups).agg(
         F.min("__seq_pos").alias("__seq_first"), F.count(F.lit(1)).alias("__seq_n")
     )
