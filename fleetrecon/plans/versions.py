@@ -20,12 +20,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; fails when it is not set."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The shared folder named by ``spark.checkpoint.dir``.
+
+    On a cluster the setting is required (a machine-local folder would not survive the loss of
+    an executor).  A local-mode session without it gets a fresh temporary folder, which is then
+    also used as the context's checkpoint folder."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder to write")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; jobs need a shared folder to write"
+            )
+        import tempfile
+
+        root = tempfile.mkdtemp(prefix="fleetrecon-")
+        spark.conf.set("spark.checkpoint.dir", root)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
