@@ -77,7 +77,11 @@ def rules_from_mapping(mapping_rows: Sequence, key_target: str = "ssot_serial_nu
 
 
 def outer_match(
-    cloud: DataFrame, onprem: DataFrame, key: str = "match_key", labels=OFFLINE_STATES
+    cloud: DataFrame,
+    onprem: DataFrame,
+    key: str = "match_key",
+    labels=OFFLINE_STATES,
+    sort: bool = False,
 ) -> DataFrame:
     """The offline matcher: every on-prem row pairs with every cloud row of an equal non-NULL
     key (m x n rows), and unpaired rows appear alone.
@@ -111,7 +115,7 @@ def outer_match(
         .withColumns({"in_sccm": F.lit(0), "in_intune": F.lit(1)})
     )
     rows = both.unionByName(p_only).unionByName(c_only)
-    return rows.select(
+    out = rows.select(
         F.col("_key").alias("ssot_serial_number"),
         F.coalesce("c_host", "p_host").alias("ssot_hostname"),
         F.coalesce("c_os", "p_os").alias("ssot_os_name"),
@@ -120,6 +124,8 @@ def outer_match(
         "in_intune",
         management_state("in_sccm", "in_intune", labels).alias("match_status"),
     )
+    # Sorting by serial (range-partitioned) is optional: it only orders the written file.
+    return out.orderBy("ssot_serial_number") if sort else out
 
 
 def outer_match_counts(cloud: DataFrame, onprem: DataFrame, key: str = "match_key") -> DataFrame:

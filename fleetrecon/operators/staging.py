@@ -70,3 +70,17 @@ def stage_export(
         *feed.text_columns,
         F.lit(ingested_at).cast("timestamp_ntz").alias("ingested_at"),
     )
+
+
+def conform_to_schema(df: DataFrame, schema) -> DataFrame:
+    """Binds ``df`` to a table schema by column name: columns are cast to the declared types,
+    absent columns become typed NULLs, and a column the schema does not know fails the load."""
+    unknown = sorted(set(df.columns) - {f.name for f in schema.fields})
+    if unknown:
+        raise ValueError(f"columns not in the table: {unknown}")
+    return df.select(
+        *[
+            (F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+            for f in schema.fields
+        ]
+    )

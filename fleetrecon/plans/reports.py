@@ -225,3 +225,10 @@ def baseline_drift(before: DataFrame, after: DataFrame) -> DataFrame:
             "after_pct"
         ),
     )
+
+
+def attach_dimension(facts: DataFrame, view: DataFrame, on: str = "ssot_device_key") -> DataFrame:
+    """Facts (logs, department data, ...) with the device columns of the view, on the integer
+    surrogate key; facts without a device keep NULLs.  A small view is broadcast by adaptive
+    execution at run time."""
+    return facts.join(view, on, "left")

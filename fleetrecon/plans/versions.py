@@ -86,3 +86,30 @@ def local_exists(path: str) -> bool:
     """True for an existing path on the local file system (used for test folders only)."""
     lp = _local(path)
     return lp is not None and os.path.exists(lp)
+
+
+def init_tables(spark: SparkSession, root: str) -> dict[str, str]:
+    """Creates the empty staging tables of both feeds and an empty dimension under ``root``
+    (a new folder); returns their paths."""
+    from pyspark.sql import types as T
+
+    from fleetrecon.spec import DIMENSION_SCHEMA, FEED_SPECS
+
+    paths = {}
+    for feed, spec in FEED_SPECS.items():
+        fields = [T.StructField("source_file", T.StringType()),
+                  T.StructField("row_in_file", T.LongType())]
+        fields += [
+            T.StructField(c, T.IntegerType() if c == "resource_id" else T.StringType())
+            for c in spec.text_columns
+        ]
+        fields.append(T.StructField("ingested_at", T.TimestampNTZType()))
+        paths[f"staging_{feed}"] = f"{root}/staging/{feed}"
+        spark.createDataFrame([], T.StructType(fields)).write.mode("errorifexists").parquet(
+            paths[f"staging_{feed}"]
+        )
+    paths["dimension"] = f"{root}/dimension"
+    spark.createDataFrame([], DIMENSION_SCHEMA).write.mode("errorifexists").parquet(
+        paths["dimension"]
+    )
+    return paths

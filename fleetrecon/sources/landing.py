@@ -152,6 +152,12 @@ def parse_exports(landing: DataFrame) -> DataFrame:
     )
 
 
+def sample_records(cells: DataFrame, n: int = 5) -> DataFrame:
+    """The cells of the first ``n`` data records of each file (a sample for a quick look;
+    record numbers already follow file order, so no sort or window is needed)."""
+    return cells.filter(F.col("record_no") <= F.lit(n))
+
+
 def unreadable_files(landing: DataFrame) -> DataFrame:
     """(path, reason) of CSV files that cannot be decoded, reported instead of failing."""
     return detect_encoding(landing).filter(F.col("encoding") == "unreadable").select(
