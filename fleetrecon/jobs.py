@@ -18,7 +18,17 @@ from fleetrecon.plans import history, nightly, quality, reports, versions
 from fleetrecon.plans.reconcile import Exports, default_run_time, unified_staging as _unified
 from fleetrecon.plans.reconcile import keyed, winners
 from fleetrecon.sources import landing as landing_files
-from fleetrecon.spec import CLOUD, CLOUD_FEED, FEED_SPECS, FEEDS, ONPREM, ONPREM_FEED
+from fleetrecon.spec import (
+    CLOUD,
+    CLOUD_FEED,
+    CLOUD_TEXT_COLUMNS,
+    FEED_SPECS,
+    FEEDS,
+    ONPREM,
+    ONPREM_FEED,
+    ONPREM_TEXT_COLUMNS,
+    export_schema,
+)
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -26,9 +36,14 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def read_exports(spark: SparkSession, tables_dir: str) -> Exports:
+    """Both export tables, read with their declared schema (every export field as text), so a
+    field that arrives with another type fails the read instead of being converted."""
+    root = tables_dir.rstrip("/")
     return Exports(
-        read_table(spark, tables_dir, "cloud_export"),
-        read_table(spark, tables_dir, "onprem_export"),
+        spark.read.schema(export_schema(CLOUD_TEXT_COLUMNS)).parquet(f"{root}/cloud_export.parquet"),
+        spark.read.schema(export_schema(ONPREM_TEXT_COLUMNS)).parquet(
+            f"{root}/onprem_export.parquet"
+        ),
     )
 
 
@@ -39,20 +54,27 @@ def _night(exports: Exports, night: dt.date | None) -> dt.date:
 # --- staging -------------------------------------------------------------------------------
 
 
-def stage_cloud_export(spark, tables_dir, night=None, load_time=None) -> DataFrame:
-    """One night's cloud export as the typed staging table (tokens as NULL, load time)."""
+def _stage(spark, tables_dir, feed, night, load_time, run_dir) -> DataFrame:
     ex = read_exports(spark, tables_dir)
     night = _night(ex, night)
-    return staging.stage_export(ex.cloud, CLOUD_FEED, night, load_time or default_run_time(night))
+    staged = staging.stage_export(
+        ex.of(feed), FEED_SPECS[feed], night, load_time or default_run_time(night)
+    )
+    # The staging table appears only when the whole night has been read and written.
+    run_dir = run_dir or versions.new_run_dir(spark, f"stage_{feed}_export")
+    return versions.write_table(staged, f"{run_dir}/staging/{feed}")
 
 
-def stage_onprem_export(spark, tables_dir, night=None, load_time=None) -> DataFrame:
-    """One night's on-prem export as the typed staging table (integer resource id)."""
-    ex = read_exports(spark, tables_dir)
-    night = _night(ex, night)
-    return staging.stage_export(
-        ex.onprem, ONPREM_FEED, night, load_time or default_run_time(night)
-    )
+def stage_cloud_export(spark, tables_dir, night=None, load_time=None, run_dir=None) -> DataFrame:
+    """One night's cloud export as the typed staging table (tokens as NULL, load time),
+    written to a new staging folder and returned from it."""
+    return _stage(spark, tables_dir, CLOUD, night, load_time, run_dir)
+
+
+def stage_onprem_export(spark, tables_dir, night=None, load_time=None, run_dir=None) -> DataFrame:
+    """One night's on-prem export as the typed staging table (integer resource id), written to
+    a new staging folder and returned from it."""
+    return _stage(spark, tables_dir, ONPREM, night, load_time, run_dir)
 
 
 def load_staging(spark, tables_dir, night=None, load_time=None, run_dir=None) -> DataFrame:
@@ -362,10 +384,21 @@ def _offline_inputs(spark, tables_dir, night, nulls_match):
     return sides
 
 
-def offline_match(spark, tables_dir, night=None) -> DataFrame:
-    """Full outer match of a night's raw exports on the loose key, duplicates kept."""
+def offline_match(spark, tables_dir, night=None, run_dir=None) -> DataFrame:
+    """Full outer match of a night's raw exports on the loose key, duplicates kept.  Writes the
+    match table as CSV and logs the rows per match status beside it; returns the table read
+    back from the CSV."""
+    from fleetrecon.sources.csv_files import read_csv_text, write_csv
+
     s = _offline_inputs(spark, tables_dir, night, nulls_match=False)
-    return merge.outer_match(s[CLOUD], s[ONPREM])
+    rows = merge.outer_match(s[CLOUD], s[ONPREM])
+    run_dir = run_dir or versions.new_run_dir(spark, "offline_match")
+    write_csv(rows, f"{run_dir}/unified_endpoints")
+    counts = merge.outer_match_counts(s[CLOUD], s[ONPREM]).collect()
+    versions.write_json_log(spark, f"{run_dir}/match_counts",
+                            {r.match_status: r.n_rows for r in counts})
+    back = read_csv_text(spark, f"{run_dir}/unified_endpoints", rows.columns)
+    return back.withColumns({c: F.col(c).cast("int") for c in ("in_sccm", "in_intune")})
 
 
 def offline_match_nulls_match(spark, tables_dir, night=None) -> DataFrame:
@@ -606,7 +639,8 @@ def export_offline_csv(spark, tables_dir, night=None, run_dir=None) -> DataFrame
     """Writes the offline match table as a CSV folder and returns it read back as text."""
     from fleetrecon.sources.csv_files import read_csv_text, write_csv
 
-    rows = offline_match(spark, tables_dir, night)
+    s = _offline_inputs(spark, tables_dir, night, nulls_match=False)
+    rows = merge.outer_match(s[CLOUD], s[ONPREM])
     run_dir = run_dir or versions.new_run_dir(spark, "export_offline_csv")
     path = f"{run_dir}/unified_endpoints"
     write_csv(rows, path)

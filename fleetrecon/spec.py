@@ -101,6 +101,19 @@ CLOUD_KEY_HEADER = "Serial number"
 ONPREM_KEY_HEADER = "Serial Number"
 
 
+def export_schema(text_columns: tuple[str, ...]) -> T.StructType:
+    """Declared schema of an export table: lineage columns, then every export field as text."""
+    return T.StructType(
+        [
+            T.StructField("source_file", T.StringType()),
+            T.StructField("row_in_file", T.LongType()),
+            T.StructField("snapshot_date", T.DateType()),
+            T.StructField("landed_at", T.TimestampNTZType()),
+            *[T.StructField(c, T.StringType()) for c in text_columns],
+        ]
+    )
+
+
 @dataclass(frozen=True)
 class FeedSpec:
     """One source feed: its name, export text columns, match-key and recency columns."""

@@ -12,7 +12,8 @@ from fleetrecon.jobs_sql import expected_sql
 from tests.compare import diff, duckdb_rows, spark_rows
 
 SQL = expected_sql()
-WRITES = {"load_staging", "reconcile_endpoints", "export_offline_csv", "baseline_drift"}
+WRITES = {"load_staging", "reconcile_endpoints", "export_offline_csv", "baseline_drift",
+          "stage_cloud_export", "stage_onprem_export", "offline_match"}
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])

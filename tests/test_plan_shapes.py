@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -34,6 +35,11 @@ def test_winner_is_an_aggregate_not_a_window(spark, data_dir):
 
 
 def test_filters_reach_the_scan(spark, data_dir):
-    df = jobs.stage_cloud_export(spark, os.path.join(data_dir, "sf0.001"))
+    from fleetrecon.operators.staging import stage_export
+    from fleetrecon.spec import CLOUD_FEED
+
+    ex = jobs.read_exports(spark, os.path.join(data_dir, "sf0.001"))
+    night = ex.latest_night()
+    df = stage_export(ex.cloud, CLOUD_FEED, night, dt.datetime(2026, 1, 1))
     plan = _plan(df)
     assert "PushedFilters: [IsNotNull(snapshot_date), EqualTo(snapshot_date" in plan
