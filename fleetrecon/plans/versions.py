@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,14 +45,6 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/fleetrecon/{job}/{stamp}-{uuid.uuid4().hex[:12]}"
 
 
-def _local(path: str) -> str | None:
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return path
-
-
 def is_published(spark: SparkSession, path: str) -> bool:
     """True when the folder holds a committed Spark write (a ``_SUCCESS`` marker)."""
     jvm = spark.sparkContext._jvm
@@ -82,12 +73,6 @@ def read_json_log(spark: SparkSession, path: str) -> list[dict]:
     return [json.loads(r.value) for r in reader.text(path).collect()]
 
 
-def local_exists(path: str) -> bool:
-    """True for an existing path on the local file system (used for test folders only)."""
-    lp = _local(path)
-    return lp is not None and os.path.exists(lp)
-
-
 def init_tables(spark: SparkSession, root: str) -> dict[str, str]:
     """Creates the empty staging tables of both feeds and an empty dimension under ``root``
     (a new folder); returns their paths."""

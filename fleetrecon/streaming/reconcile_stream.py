@@ -4,8 +4,9 @@ Export files of both feeds land in one folder (one file per export, rows with th
 columns plus ``feed``).  A file stream reads them oldest first; ``foreachBatch`` does two things
 per micro-batch:
 
-1. records the batch's rows under ``received/batch=<id>``, overwriting that folder if the batch
-   is replayed after a failure, so every file is recorded exactly once;
+1. records the batch's rows in a new folder per attempt and logs the attempt; a batch replayed
+   after a failure holds the same files, and readers take one logged attempt per batch, so every
+   file counts exactly once and nothing written before is overwritten;
 2. applies, in date order, every night that is *final*: at least ``lateness_nights`` nights older
    than the newest night received.  A night is applied once: its dimension version is written to
    a fresh folder, then the night is recorded in ``applied/``, which is the commit point.  Files
@@ -24,6 +25,7 @@ skipping or re-applying a file.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,11 +69,21 @@ class StreamState:
         return bool(p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
 
     def received(self) -> DataFrame | None:
-        if not self._exists(self.received_path):
+        """Rows of every recorded batch, one logged attempt per batch."""
+        log = f"{self.root}/received_log"
+        if not self._exists(log):
             return None
-        return self.spark.read.schema(
-            T.StructType([*LANDED_SCHEMA.fields, T.StructField("batch", T.LongType())])
-        ).parquet(self.received_path)
+        first: dict[int, str] = {}
+        for rec in versions.read_json_log(self.spark, log):
+            b = int(rec["batch"])
+            first[b] = min(first.get(b, rec["path"]), rec["path"])
+        schema = T.StructType([*LANDED_SCHEMA.fields, T.StructField("attempt", T.StringType())])
+        return (
+            self.spark.read.schema(schema)
+            .option("basePath", self.received_path)
+            .parquet(*sorted(first.values()))
+            .drop("attempt")
+        )
 
     def applied(self) -> list[dict]:
         path = f"{self.root}/applied"
@@ -84,23 +96,30 @@ class StreamState:
         done = self.applied()
         if not done:
             return self.base_dim
-        return self.spark.read.parquet(done[-1]["version"])
+        version = done[-1]["version"]
+        if not versions.is_published(self.spark, version):
+            raise RuntimeError(f"dimension version {version} was logged but is not committed")
+        return self.spark.read.parquet(version)
 
     def record_batch(self, batch: DataFrame, batch_id: int) -> None:
         applied = {r["night"] for r in self.applied()}
-        rows = batch.select(*[f.name for f in LANDED_SCHEMA.fields]).withColumn(
-            "batch", F.lit(batch_id).cast("long")
-        )
-        # Overwrite only this batch's own folder: a replayed batch replaces its first attempt.
-        rows.drop("batch").write.mode("overwrite").partitionBy("feed", "snapshot_date").parquet(
-            f"{self.received_path}/batch={batch_id}"
+        rows = batch.select(*[f.name for f in LANDED_SCHEMA.fields])
+        tag = f"{batch_id}-{uuid.uuid4().hex}"
+        path = f"{self.received_path}/attempt={tag}"
+        rows.write.mode("errorifexists").partitionBy("feed", "snapshot_date").parquet(path)
+        # The log entry is written after the rows are committed: it marks the attempt usable.
+        versions.write_json_log(
+            self.spark, f"{self.root}/received_log/{tag}",
+            {"batch": batch_id, "path": path},
         )
         if applied:
             late = rows.filter(
                 F.date_format("snapshot_date", "yyyy-MM-dd").isin(sorted(applied))
             ).select("feed", "source_file", "snapshot_date").distinct()
             if late.limit(1).count():
-                late.write.mode("overwrite").parquet(f"{self.root}/too_late/batch={batch_id}")
+                late.write.mode("errorifexists").parquet(
+                    f"{self.root}/too_late/{tag}"
+                )
 
     def apply_ready(self, lateness_nights: int | None) -> list[dt.date]:
         """Applies, in date order, every received night not yet applied that is final (all
@@ -128,7 +147,7 @@ class StreamState:
         tables = {}
         for feed in FEEDS:
             spec = FEED_SPECS[feed]
-            rows = received.filter(F.col("feed") == feed).drop("feed", "batch")
+            rows = received.filter(F.col("feed") == feed).drop("feed")
             eff = staging.staging_night(rows, night)
             tables[feed] = staging.staged_values(staging.rows_of_night(rows, eff), spec)
         run_time = default_run_time(night)
