@@ -430,6 +430,12 @@ def migration_transitions(spark, tables_dir) -> DataFrame:
     return history.migration_transitions(ex, history.unified_all(ex))
 
 
+def device_lifecycle(spark, tables_dir) -> DataFrame:
+    """Per device: first and last night seen, nights present per feed, latest state."""
+    ex = read_exports(spark, tables_dir)
+    return history.device_lifecycle(ex, history.unified_all(ex))
+
+
 def device_churn(spark, tables_dir) -> DataFrame:
     """Serial keys added, removed and kept per feed and night."""
     return history.device_churn(read_exports(spark, tables_dir))

@@ -625,6 +625,14 @@ select f.feed, f.snapshot_date, count(*)::bigint as n_files,
 from f left join lf on lf.feed = f.feed and lf.source_file = f.source_file
 group by f.feed, f.snapshot_date"""
 
+DEVICE_LIFECYCLE = f"""with u as ({UNIFIED_ALL})
+select ssot_serial_number, min(snapshot_date) as first_night, max(snapshot_date) as last_night,
+  count(*)::bigint as nights_present,
+  count(*) filter (where in_intune = 1)::bigint as nights_cloud,
+  count(*) filter (where in_sccm = 1)::bigint as nights_onprem,
+  coalesce(max(case when snapshot_date = {NIGHT} then {VIEW_STATE} end), 'Absent') as latest_state
+from u group by ssot_serial_number"""
+
 
 def expected_sql() -> dict[str, str]:
     """Job name -> DuckDB SQL, for every job whose result plain SQL states."""
@@ -642,6 +650,6 @@ def expected_sql() -> dict[str, str]:
         "cross_feed_conflicts", "multi_user_devices", "key_export_rows", "text_order_flips",
         "checkin_staleness", "reconcile_by_mapping", "dimension_changes",
         "fleet_state_history", "quarantine_history", "migration_transitions", "device_churn",
-        "owner_changes", "discover_exports", "feed_landing_lag",
+        "owner_changes", "discover_exports", "feed_landing_lag", "device_lifecycle",
     ]
     return {n: globals()[n.upper()] for n in names}

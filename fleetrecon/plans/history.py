@@ -273,3 +273,21 @@ def quarantine_history(violations: DataFrame) -> DataFrame:
     return violations.select(
         NIGHT, "ssot_serial_number", "rule", F.count(F.lit(1)).over(w).alias("nights_failing")
     )
+
+
+def device_lifecycle(exports: Exports, unified: DataFrame) -> DataFrame:
+    """One row per serial seen on any night: first and last night present, nights present in
+    total and per feed, and its management state on the latest night ('Absent' when it was not
+    in that night's unified rows).  One grouped aggregation per serial."""
+    last = nights_indexed(exports).agg(F.max(NIGHT)).scalar()
+    state = state_of(unified)
+    return unified.groupBy("ssot_serial_number").agg(
+        F.min(NIGHT).alias("first_night"),
+        F.max(NIGHT).alias("last_night"),
+        F.count(F.lit(1)).alias("nights_present"),
+        F.count_if(F.col("in_intune") == 1).alias("nights_cloud"),
+        F.count_if(F.col("in_sccm") == 1).alias("nights_onprem"),
+        F.coalesce(F.max(F.when(F.col(NIGHT) == last, state)), F.lit("Absent")).alias(
+            "latest_state"
+        ),
+    )
