@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _POS_BITS = 33  # monotonically_increasing_id puts the partition index above bit 33
+_BROADCAST_MAX_PARTITIONS = 1_000_000
 
 
 def number_rows(
@@ -47,8 +48,8 @@ def number_rows(
     stats = stats.withColumn("__seq_offset", F.coalesce(F.sum("__seq_n").over(before), F.lit(0)))
     if group_size:
         stats = stats.withColumn(group_size, F.sum("__seq_n").over(Window.partitionBy(*groups)))
-    if not groups:
-        # One row per partition: its size is bounded by the partition count.
+    if not groups and ranked.rdd.getNumPartitions() <= _BROADCAST_MAX_PARTITIONS:
+        # One row per partition: its size is the partition count, checked here.
         stats = F.broadcast(stats)
     joined = ranked.join(stats, ["__seq_pid", *groups])
     return joined.withColumn(

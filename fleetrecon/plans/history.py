@@ -32,6 +32,15 @@ from fleetrecon.spec import (
 )
 
 NIGHT = "snapshot_date"
+# Largest night table that is broadcast; beyond it the tables are joined by a shuffle.
+BROADCAST_MAX_NIGHTS = 100_000
+
+
+def _nights_side(exports: Exports, df: DataFrame) -> DataFrame:
+    """Broadcasts a table with at most one row per (feed, night) when the number of nights,
+    already known from :meth:`Exports.feed_nights`, is within :data:`BROADCAST_MAX_NIGHTS`."""
+    n = len(exports.night_list())
+    return F.broadcast(df) if n <= BROADCAST_MAX_NIGHTS else df
 
 
 def nights_indexed(exports: Exports) -> DataFrame:
@@ -59,7 +68,7 @@ def staging_map(exports: Exports, feed: str) -> DataFrame:
 
 def staged_all(exports: Exports, feed: str) -> DataFrame:
     """Staged rows of every night, tagged with the night they stage (snapshot_date)."""
-    m = F.broadcast(staging_map(exports, feed))
+    m = _nights_side(exports, staging_map(exports, feed))
     src = exports.of(feed).withColumnRenamed(NIGHT, "_src_night")
     tagged = src.join(m, src["_src_night"] == m["staged_night"]).drop("staged_night", "_src_night")
     return staging.staged_values(tagged, FEED_SPECS[feed])
@@ -127,7 +136,7 @@ def dimension_history(exports: Exports, dim: DataFrame, unified: DataFrame | Non
     once; each window holds at most two rows per night, so no group grows with the data."""
     unified = unified if unified is not None else unified_all(exports)
     ok = passing_all(unified)
-    nights = F.broadcast(nights_indexed(exports))
+    nights = _nights_side(exports, nights_indexed(exports))
     n_last = nights.agg(F.max("night_idx")).scalar()
     attrs = [*DIMENSION_ATTRIBUTES, "modified_date"]
 
@@ -212,7 +221,7 @@ def fleet_state_history(unified: DataFrame) -> DataFrame:
 
 def migration_transitions(exports: Exports, unified: DataFrame) -> DataFrame:
     """State moves of every serial between consecutive nights, 'Absent' on a missing side."""
-    nights = F.broadcast(nights_indexed(exports).filter(F.col("prev_night").isNotNull()))
+    nights = _nights_side(exports, nights_indexed(exports).filter(F.col("prev_night").isNotNull()))
     cur = unified.select(NIGHT, "ssot_serial_number", state_of(unified).alias("state_after"))
     prev = unified.select(
         F.col(NIGHT).alias("prev_night"), "ssot_serial_number",
@@ -229,7 +238,7 @@ def migration_transitions(exports: Exports, unified: DataFrame) -> DataFrame:
 
 def device_churn(exports: Exports) -> DataFrame:
     """Per feed and night after the first: keys added, removed and kept."""
-    nights = F.broadcast(nights_indexed(exports).filter(F.col("prev_night").isNotNull()))
+    nights = _nights_side(exports, nights_indexed(exports).filter(F.col("prev_night").isNotNull()))
     parts = []
     for f in FEEDS:
         keys = keyed_all(exports, f).select(NIGHT, "serial_key").distinct()
@@ -256,7 +265,7 @@ def owner_changes(exports: Exports) -> DataFrame:
     """Cloud winners whose primary user changed from the previous night."""
     from fleetrecon.functions.text import lower_trim
 
-    nights = F.broadcast(nights_indexed(exports).filter(F.col("prev_night").isNotNull()))
+    nights = _nights_side(exports, nights_indexed(exports).filter(F.col("prev_night").isNotNull()))
     w = winners_all(exports, CLOUD).select(NIGHT, "serial_key", "primary_user_email")
     prev = w.withColumnRenamed(NIGHT, "prev_night").withColumnRenamed(
         "primary_user_email", "previous_user"
