@@ -58,6 +58,10 @@ class StreamState:
         self.spark = spark
         self.root = root.rstrip("/")
         self.base_dim = base_dim
+        # Read from the logs once (also after a restart), then kept up to date in memory.
+        self._applied: list[dict] | None = None
+        self._attempts: dict[int, str] | None = None
+        self._nights: set[dt.date] | None = None
 
     @property
     def received_path(self) -> str:
@@ -68,15 +72,32 @@ class StreamState:
         p = jvm.org.apache.hadoop.fs.Path(path)
         return bool(p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
 
+    def _load_attempts(self) -> dict[int, str]:
+        if self._attempts is None:
+            first: dict[int, str] = {}
+            log = f"{self.root}/received_log"
+            if self._exists(log):
+                for rec in versions.read_json_log(self.spark, log):
+                    b = int(rec["batch"])
+                    first[b] = min(first.get(b, rec["path"]), rec["path"])
+            self._attempts = first
+        return self._attempts
+
+    def received_nights(self) -> set[dt.date]:
+        """Nights with received rows (one row per night reaches the driver, once)."""
+        if self._nights is None:
+            rec = self.received()
+            self._nights = (
+                set() if rec is None
+                else {r[0] for r in rec.select("snapshot_date").distinct().collect()}
+            )
+        return self._nights
+
     def received(self) -> DataFrame | None:
         """Rows of every recorded batch, one logged attempt per batch."""
-        log = f"{self.root}/received_log"
-        if not self._exists(log):
+        first = self._load_attempts()
+        if not first:
             return None
-        first: dict[int, str] = {}
-        for rec in versions.read_json_log(self.spark, log):
-            b = int(rec["batch"])
-            first[b] = min(first.get(b, rec["path"]), rec["path"])
         schema = T.StructType([*LANDED_SCHEMA.fields, T.StructField("attempt", T.StringType())])
         return (
             self.spark.read.schema(schema)
@@ -86,11 +107,11 @@ class StreamState:
         )
 
     def applied(self) -> list[dict]:
-        path = f"{self.root}/applied"
-        if not self._exists(path):
-            return []
-        recs = versions.read_json_log(self.spark, path)
-        return sorted(recs, key=lambda r: r["night"])
+        if self._applied is None:
+            path = f"{self.root}/applied"
+            recs = versions.read_json_log(self.spark, path) if self._exists(path) else []
+            self._applied = sorted(recs, key=lambda r: r["night"])
+        return list(self._applied)
 
     def current_dimension(self) -> DataFrame:
         done = self.applied()
@@ -112,6 +133,10 @@ class StreamState:
             self.spark, f"{self.root}/received_log/{tag}",
             {"batch": batch_id, "path": path},
         )
+        attempts = self._load_attempts()
+        attempts[batch_id] = min(attempts.get(batch_id, path), path)
+        nights = {r[0] for r in rows.select("snapshot_date").distinct().collect()}
+        self.received_nights().update(nights)
         if applied:
             late = rows.filter(
                 F.date_format("snapshot_date", "yyyy-MM-dd").isin(sorted(applied))
@@ -127,8 +152,7 @@ class StreamState:
         received = self.received()
         if received is None:
             return []
-        nights = [r[0] for r in received.select("snapshot_date").distinct()
-                  .orderBy("snapshot_date").collect()]
+        nights = sorted(self.received_nights())
         done = {dt.date.fromisoformat(r["night"]) for r in self.applied()}
         last_done = max(done) if done else None
         newest = nights[-1]
@@ -155,12 +179,11 @@ class StreamState:
         out = nightly.reconcile_from_staging(
             self.current_dimension(), tables, run_time, attempt, keep_winners=False
         )
-        versions.write_json_log(
-            self.spark,
-            f"{self.root}/applied/{night.isoformat()}",
-            {"night": night.isoformat(), "version": f"{attempt}/dimension",
-             "run_time": run_time.isoformat()},
-        )
+        record = {"night": night.isoformat(), "version": f"{attempt}/dimension",
+                  "run_time": run_time.isoformat()}
+        versions.write_json_log(self.spark, f"{self.root}/applied/{night.isoformat()}", record)
+        self.applied()
+        self._applied.append(record)
         del out
 
 
