@@ -527,14 +527,17 @@ def cross_feed_conflicts(spark, tables_dir, night=None) -> DataFrame:
     ex = read_exports(spark, tables_dir)
     night = _night(ex, night)
     return quality.cross_feed_conflicts(
-        winners(ex, CLOUD, night, counts=False), winners(ex, ONPREM, night, counts=False)
+        winners(ex, CLOUD, night, counts=False, columns=["device_name", "primary_user_email"]),
+        winners(ex, ONPREM, night, counts=False, columns=["name", "primary_users"]),
     )
 
 
 def multi_user_devices(spark, tables_dir, night=None) -> DataFrame:
     """On-prem winners listing several primary users."""
     ex = read_exports(spark, tables_dir)
-    return quality.multi_user_devices(winners(ex, ONPREM, _night(ex, night), counts=False))
+    return quality.multi_user_devices(
+        winners(ex, ONPREM, _night(ex, night), counts=False, columns=["primary_users"])
+    )
 
 
 def key_export_rows(spark, tables_dir) -> DataFrame:
@@ -546,10 +549,10 @@ def text_order_flips(spark, tables_dir, feed=CLOUD, night=None) -> DataFrame:
     """Keys whose winner changes when recency is compared as time instead of text."""
     ex = read_exports(spark, tables_dir)
     night = _night(ex, night)
-    t = winners(ex, feed, night, counts=False).select(
+    t = winners(ex, feed, night, counts=False, columns=[]).select(
         "serial_key", F.col("source_file").alias("text_file"), F.col("row_in_file").alias("text_row")
     )
-    p = winners(ex, feed, night, by="parsed", counts=False).select(
+    p = winners(ex, feed, night, by="parsed", counts=False, columns=[]).select(
         "serial_key", F.col("source_file").alias("parsed_file"),
         F.col("row_in_file").alias("parsed_row"),
     )
@@ -563,7 +566,7 @@ def checkin_staleness(spark, tables_dir, feed=CLOUD, night=None, days=14) -> Dat
     """Winners whose parsed check-in is older than ``days`` days on the night, or unknown."""
     ex = read_exports(spark, tables_dir)
     night = _night(ex, night)
-    w = winners(ex, feed, night, by="parsed", counts=False)
+    w = winners(ex, feed, night, by="parsed", counts=False, columns=[])
     age = F.datediff(F.lit(night), F.to_date("recency_time"))
     return w.select("serial_key", "recency_time", age.alias("age_days")).filter(
         F.col("age_days").isNull() | (F.col("age_days") > F.lit(days))
@@ -576,7 +579,9 @@ def reconcile_by_mapping(spark, tables_dir, night=None) -> DataFrame:
     night = _night(ex, night)
     mapping = read_table(spark, tables_dir, "field_mapping").collect()
     rules = merge.rules_from_mapping(mapping)
-    w = {f: winners(ex, f, night, counts=False) for f in FEEDS}
+    from fleetrecon.plans.reconcile import rule_columns
+
+    w = {f: winners(ex, f, night, counts=False, columns=rule_columns(f, rules)) for f in FEEDS}
     return merge.unify_winners(w, rules)
 
 

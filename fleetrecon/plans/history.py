@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from fleetrecon.functions.labels import management_state
 from fleetrecon.operators import dedup, dimension, merge, staging
 from fleetrecon.operators.sequence import number_rows
-from fleetrecon.plans.reconcile import Exports
+from fleetrecon.plans.reconcile import Exports, rule_columns
 from fleetrecon.spec import (
     CLOUD,
     DIMENSION_ATTRIBUTES,
@@ -87,12 +87,14 @@ def keyed_all(exports: Exports, feed: str) -> DataFrame:
     )
 
 
-def winners_all(exports: Exports, feed: str) -> DataFrame:
-    """Latest row per (night, serial key) of a feed, recency compared as text."""
+def winners_all(exports: Exports, feed: str, columns: list[str] | None = None) -> DataFrame:
+    """Latest row per (night, serial key) of a feed, recency compared as text, carrying the
+    staged ``columns`` (by default those the merge rules read)."""
     spec = FEED_SPECS[feed]
+    columns = rule_columns(feed) if columns is None else columns
     return dedup.latest_per_key(
         keyed_all(exports, feed), dedup.text_order(spec),
-        ["source_file", "row_in_file", *spec.text_columns], key=[NIGHT, "serial_key"],
+        ["source_file", "row_in_file", *columns], key=[NIGHT, "serial_key"],
         count=False,
     )
 
@@ -266,7 +268,9 @@ def owner_changes(exports: Exports) -> DataFrame:
     from fleetrecon.functions.text import lower_trim
 
     nights = _nights_side(exports, nights_indexed(exports).filter(F.col("prev_night").isNotNull()))
-    w = winners_all(exports, CLOUD).select(NIGHT, "serial_key", "primary_user_email")
+    w = winners_all(exports, CLOUD, ["primary_user_email"]).select(
+        NIGHT, "serial_key", "primary_user_email"
+    )
     prev = w.withColumnRenamed(NIGHT, "prev_night").withColumnRenamed(
         "primary_user_email", "previous_user"
     ).join(nights.select(NIGHT, "prev_night"), "prev_night").drop("prev_night")

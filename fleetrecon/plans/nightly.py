@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from fleetrecon.operators import dedup, dimension, merge, staging
 from fleetrecon.plans import versions
-from fleetrecon.plans.reconcile import Exports, default_run_time
+from fleetrecon.plans.reconcile import Exports, default_run_time, rule_columns
 from fleetrecon.spec import CLOUD, FEED_SPECS, FEEDS, ONPREM
 
 
@@ -71,7 +71,7 @@ def reconcile_from_staging(
         spec = FEED_SPECS[feed]
         keyed = dedup.keyed_rows(tables[feed], spec, distinct=False)
         winners[feed] = dedup.latest_per_key(
-            keyed, dedup.text_order(spec), ["source_file", "row_in_file", *spec.text_columns],
+            keyed, dedup.text_order(spec), ["source_file", "row_in_file", *rule_columns(feed)],
             count=False,
         )
     if keep_winners:

@@ -81,8 +81,20 @@ def keyed(exports: Exports, feed: str, night: dt.date, distinct: bool = True) ->
     return dedup.keyed_rows(staged(exports, feed, night), FEED_SPECS[feed], distinct)
 
 
+def rule_columns(feed: str, rules=UNIFIED_RULES) -> list[str]:
+    """The staged columns of a feed that the merge rules read.  Carrying only these through the
+    winner aggregation lets the scan skip the rest (fields inside an aggregate's struct are not
+    pruned by the optimizer)."""
+    return sorted({col for _, sources in rules for f, col in sources if f == feed})
+
+
 def winners(
-    exports: Exports, feed: str, night: dt.date, by: str = "text", counts: bool = True
+    exports: Exports,
+    feed: str,
+    night: dt.date,
+    by: str = "text",
+    counts: bool = True,
+    columns: list[str] | None = None,
 ) -> DataFrame:
     """Latest row per serial key of one feed: serial_key, source_file, row_in_file, the staged
     text columns and, with ``counts``, n_rows (distinct rows of the key).  ``by`` is 'text'
@@ -90,7 +102,7 @@ def winners(
     recency_time)."""
     spec = FEED_SPECS[feed]
     order = dedup.text_order(spec) if by == "text" else dedup.parsed_order(spec)
-    payload = ["source_file", "row_in_file", *spec.text_columns]
+    payload = ["source_file", "row_in_file", *(columns if columns is not None else spec.text_columns)]
     extra = [parse_recency(spec.recency_column).alias("recency_time")] if by == "parsed" else []
     rows = keyed(exports, feed, night, distinct=counts)
     return dedup.latest_per_key(rows, order, payload, extra=extra, count=counts)
@@ -98,7 +110,10 @@ def winners(
 
 def unified_staging(exports: Exports, night: dt.date, rules=UNIFIED_RULES) -> DataFrame:
     """One merged row per serial key with a winner in either feed."""
-    w = {feed: winners(exports, feed, night, counts=False) for feed in (CLOUD, ONPREM)}
+    w = {
+        feed: winners(exports, feed, night, counts=False, columns=rule_columns(feed, rules))
+        for feed in (CLOUD, ONPREM)
+    }
     return merge.unify_winners(w, rules)
 
 
