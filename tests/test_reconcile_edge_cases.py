@@ -146,3 +146,35 @@ def test_labels_for_both_flags_zero(spark):
     assert reports.reporting_view(dim).first().management_state == "Orphaned/Stale"
     assert reports.state_audit(dim).first().management_state == "Orphaned/Error State"
     assert reports.stale_audit(dim, dt.datetime(2021, 1, 1)).first().primary_source == "Co-Managed"
+
+
+def test_kpis_under_a_filter_and_a_slice(spark):
+    ex = edge_exports(spark)
+    dim = dimension.upsert(empty_dimension(spark),
+                           dimension.split_quarantine(unified_staging(ex, NIGHT)),
+                           dt.datetime(2026, 11, 4, 3, 0))
+    view = reports.reporting_view(dim)
+    only_cloud = reports.kpis(view, where=F.col("in_sccm") == 0).first()
+    assert (only_cloud.total_endpoints, only_cloud.modern_management_rate) == (2, 1.0)
+    by_state = {r.management_state: r.total_endpoints
+                for r in reports.kpis(view, by=["management_state"]).collect()}
+    assert by_state == {"Co-Managed (Both)": 1, "Intune-Only (Cloud)": 2, "SCCM-Only (Legacy)": 1}
+
+
+def test_sorted_match_output_and_record_sample(spark):
+    from fleetrecon.functions.text import loose_key
+    from fleetrecon.operators import staging
+    from fleetrecon.sources.landing import sample_records
+    from fleetrecon.spec import FEED_SPECS
+
+    ex = edge_exports(spark)
+    sides = {f: staging.staged_values(ex.of(f), FEED_SPECS[f]).withColumn(
+        "match_key", loose_key("serial_number")) for f in ("cloud", "onprem")}
+    keys = [r.ssot_serial_number for r in
+            merge.outer_match(sides["cloud"], sides["onprem"], sort=True).collect()]
+    assert keys == sorted(keys, key=lambda k: (k is not None, k or ""))
+    cells = spark.createDataFrame(
+        [("a.csv", n, "c", str(n)) for n in range(1, 9)] + [("b.csv", 1, "c", "x")],
+        "path string, record_no bigint, column_name string, value string")
+    got = {(r.path, r.record_no) for r in sample_records(cells, 5).collect()}
+    assert got == {("a.csv", n) for n in range(1, 6)} | {("b.csv", 1)}
