@@ -142,7 +142,7 @@ def scan_licenses(
                             best[key] = max(best.get(key, found), found)
                 yield pd.DataFrame({
                     "doc_id": pd.array([part["doc_id"].iloc[i] for i, _ in best], "Int64"),
-                    "license_id": [x for _, x in best],
+                    "license_id": pd.Series([x for _, x in best], dtype=object),
                     "containment": [share for share, _ in best.values()],
                     "start_word": [-start for _, start in best.values()],
                 })

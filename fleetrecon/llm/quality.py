@@ -26,6 +26,7 @@ from fleetrecon.llm.words import words_of
 SYMBOLS = list(b"!#$%&*+/<=>@^_`{|}~")
 FORM = 7
 N_FEATURES = 256 + FORM
+BYTE_WEIGHT = 0.03  # against 1 for the measures of form; few texts can't teach 256 values
 
 
 def features(text: str | None) -> np.ndarray:
@@ -74,16 +75,16 @@ class Model:
 
 def fit(
     positive: np.ndarray, unlabelled: np.ndarray, prior: float,
-    steps: int = 600, rate: float = 0.05, decay: float = 1e-4,
+    weight: np.ndarray | float = 1.0, steps: int = 600, rate: float = 0.05, decay: float = 1e-3,
 ) -> Model:
     """Minimises ``prior * L+(positive) + max(0, L-(unlabelled) - prior * L-(positive))`` for the
     logistic loss, with Adam steps over the whole sample.
 
-    If a sample is empty, every text gets the prior as its score."""
+    Features with a small ``weight`` need more evidence.  If a sample is empty, every text gets the prior as its score."""
     start = float(np.log(prior / (1 - prior)))
     if not len(positive) or not len(unlabelled):
         return Model(np.zeros(N_FEATURES), start)
-    mean, scale = unlabelled.mean(axis=0), unlabelled.std(axis=0) + 1e-3
+    mean, scale = unlabelled.mean(axis=0), (unlabelled.std(axis=0) + 1e-3) / weight
     p, u = (np.c_[(x - mean) / scale, np.ones(len(x))] for x in (positive, unlabelled))
     w = np.zeros(p.shape[1])
     w[-1] = start
@@ -139,4 +140,7 @@ def train(
     )
     trusted = known.filter(F.col("label") == 1)
     positive = unlabelled.join(trusted, F.col("id") == F.col("labelled"), "left_semi")
-    return fit(_sample(positive, "text", sample), _sample(unlabelled, "text", sample), prior)
+    return fit(
+        _sample(positive, "text", sample), _sample(unlabelled, "text", sample), prior,
+        np.r_[np.full(256, BYTE_WEIGHT), np.ones(FORM)],
+    )
