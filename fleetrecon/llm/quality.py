@@ -102,20 +102,22 @@ def fit(
     return Model(w[:-1] / scale, float(w[-1] - (mean / scale) @ w[:-1]))
 
 
-def _sample(docs: DataFrame, text: str, n: int) -> np.ndarray:
-    """Features of ``n`` documents at random, by the hash of their text, so always the same."""
+def _sample(docs: DataFrame, n: int, among: DataFrame | None = None) -> np.ndarray:
+    """Features of ``n`` documents (id, text) at random, by the hash of their id, so always the
+    same ones; only of those whose id is in ``among``, if given.
+
+    The sample is chosen by the ids alone.  They are few, so the texts are then picked out where
+    they lie."""
 
     @F.pandas_udf("binary")
     def packed(texts: pd.Series) -> pd.Series:
         return texts.map(lambda x: features(x).tobytes())
 
-    key = F.xxhash64(F.lit("sample"), text)
-    # Only hashes are sorted; the texts of the sample are read once it is known.
-    last = docs.select(key.alias("key")).orderBy("key").limit(n).agg(F.max("key")).first()[0]
-    if last is None:
-        return np.zeros((0, N_FEATURES), np.float32)
-    rows = docs.filter(key <= last).select(F.col(text).alias("text")).limit(n)
-    found = [np.frombuffer(r[0], np.float32) for r in rows.select(packed("text")).collect()]
+    ids = docs.select("id") if among is None else docs.select("id").join(among, "id", "left_semi")
+    chosen = ids.dropna().orderBy(F.xxhash64(F.lit("sample"), "id"), "id").limit(n).collect()
+    few = docs.sparkSession.createDataFrame(chosen, ids.schema)
+    rows = docs.join(F.broadcast(few), "id", "left_semi").select("id", packed("text").alias("x"))
+    found = [np.frombuffer(r.x, np.float32) for r in sorted(rows.collect())]
     return np.array(found).reshape(-1, N_FEATURES)
 
 
@@ -130,8 +132,8 @@ def train(
     from.  ``sample`` bounds how many texts of either kind the model is fitted on."""
     known = (
         labels.filter(F.col(label).isin(0, 1))
-        .select(F.col(doc_id).alias("labelled"), F.col(label).alias("label"))
-        .filter(may_learn("labelled"))
+        .select(F.col(doc_id).alias("id"), F.col(label).alias("label"))
+        .filter(may_learn("id"))
     )
     good, n = known.agg(F.sum("label"), F.count("label")).first()
     prior = min(max((good or 0) / n, 0.01), 0.99) if n else 0.5
@@ -139,8 +141,7 @@ def train(
         may_learn("id")
     )
     trusted = known.filter(F.col("label") == 1)
-    positive = unlabelled.join(trusted, F.col("id") == F.col("labelled"), "left_semi")
     return fit(
-        _sample(positive, "text", sample), _sample(unlabelled, "text", sample), prior,
+        _sample(unlabelled, sample, trusted), _sample(unlabelled, sample), prior,
         np.r_[np.full(256, BYTE_WEIGHT), np.ones(FORM)],
     )
