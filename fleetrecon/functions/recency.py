@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from fleetrecon.functions.text import is_missing
 
-ISO_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
-US_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2}):(\d{2}) (AM|PM)$"
+ISO_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})\z"
+US_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2}):(\d{2}) (AM|PM)\z"
 
 
 def _part(c: Column, pattern: str, idx: int) -> Column:
@@ -66,3 +66,12 @@ def recency_format(c: Column | str) -> Column:
         .when(_us_time(c).isNotNull(), "us")
         .otherwise("other")
     )
+
+
+def hours_between(start: Column, end: Column) -> Column:
+    """Hours from one timestamp_ntz to another, whatever the session's time zone."""
+    gap = end - start
+    hours = F.extract(F.lit("DAY"), gap) * 24 + F.extract(F.lit("HOUR"), gap)
+    minutes = hours.cast("long") * 60 + F.extract(F.lit("MINUTE"), gap)
+    micros = minutes * 60_000_000 + (F.extract(F.lit("SECOND"), gap) * 1_000_000).cast("long")
+    return micros / F.lit(3.6e9)

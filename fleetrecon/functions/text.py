@@ -39,7 +39,7 @@ def null_tokens(c: Column | str, tokens=MISSING_TOKENS) -> Column:
 
 def is_space_only(c: Column | str) -> Column:
     """True for one or more U+0020 spaces and nothing else."""
-    return F.coalesce(_col(c).rlike("^ +$"), F.lit(False))
+    return F.coalesce(_col(c).rlike(r"^ +\z"), F.lit(False))
 
 
 def trim_spaces(c: Column | str) -> Column:

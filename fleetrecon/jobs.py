@@ -22,6 +22,7 @@ from fleetrecon.spec import (
     CLOUD,
     CLOUD_FEED,
     CLOUD_TEXT_COLUMNS,
+    DIMENSION_COLUMNS,
     FEED_SPECS,
     FEEDS,
     ONPREM,
@@ -119,7 +120,7 @@ def latest_per_serial(spark, tables_dir, night=None, feeds=FEEDS) -> DataFrame:
     ex = read_exports(spark, tables_dir)
     night = _night(ex, night)
     parts = [
-        winners(ex, f, night).select(
+        winners(ex, f, night, columns=[]).select(
             F.lit(f).alias("feed"), "serial_key", "source_file", "row_in_file", "n_rows"
         )
         for f in feeds
@@ -135,7 +136,7 @@ def latest_per_serial_parsed(spark, tables_dir, night=None, feeds=FEEDS) -> Data
     ex = read_exports(spark, tables_dir)
     night = _night(ex, night)
     parts = [
-        winners(ex, f, night, by="parsed").select(
+        winners(ex, f, night, by="parsed", columns=[]).select(
             F.lit(f).alias("feed"), "serial_key", "source_file", "row_in_file",
             "recency_time", "n_rows",
         )
@@ -154,7 +155,8 @@ def duplicate_ranking(spark, tables_dir, night=None) -> DataFrame:
     parts = []
     for f in FEEDS:
         spec = FEED_SPECS[f]
-        ranked = dedup.rank_rows(keyed(ex, f, night), dedup.text_order(spec))
+        rows = keyed(ex, f, night).select("serial_key", spec.recency_column, *dedup.TIEBREAK)
+        ranked = dedup.rank_rows(rows, dedup.text_order(spec))
         parts.append(
             ranked.filter(F.col("n_rows") >= 2).select(
                 F.lit(f).alias("feed"),
@@ -279,6 +281,53 @@ def replay_nightly_loop(spark, tables_dir, run_dir=None) -> DataFrame:
     return nightly.replay_nights(dim, ex, run_dir)
 
 
+def catch_up_refresh(spark, tables_dir, root=None) -> DataFrame:
+    """The nightly job for every night in turn, each from what the run before it published; one
+    row of counts per night.  With a lasting ``root``, only nights not yet run are run."""
+    root = root or versions.new_run_dir(spark, "catch_up_refresh")
+    return nightly.catch_up(_dim(spark, tables_dir), read_exports(spark, tables_dir), root)
+
+
+def stream_reconcile(spark, tables_dir, state_dir=None) -> DataFrame:
+    """The dimension after all export files that have landed, read as a stream.  With a lasting
+    ``state_dir``, only files not yet seen are read."""
+    from fleetrecon.streaming import reconcile_stream
+
+    # The pattern fits a table of one file as well as a folder of files.
+    folders = {f: f"{tables_dir.rstrip('/')}/{f}_export*" for f in FEEDS}
+    state_dir = state_dir or versions.new_run_dir(spark, "stream_reconcile")
+    return reconcile_stream.stream_reconcile(spark, folders, _dim(spark, tables_dir), state_dir)
+
+
+def dimension_as_of(spark, tables_dir, night=dt.date(2026, 11, 7)) -> DataFrame:
+    """The dimension as it stood after a night, whatever was exported later."""
+    ex, dim = read_exports(spark, tables_dir), _dim(spark, tables_dir)
+    until = F.col("snapshot_date") <= F.lit(night)
+    ex = Exports(ex.cloud.filter(until), ex.onprem.filter(until))
+    if not ex.night_list():
+        return dim.select(*DIMENSION_COLUMNS)
+    hist = _history(ex, dim, versions.new_run_dir(spark, "dimension_as_of"))
+    return hist.filter(F.col("snapshot_date") == F.lit(ex.latest_night())).drop("snapshot_date")
+
+
+def dimension_history(spark, tables_dir) -> DataFrame:
+    """One row per device and period in which none of its attributes changed."""
+    ex, dim = read_exports(spark, tables_dir), _dim(spark, tables_dir)
+    hist = _history(ex, dim, versions.new_run_dir(spark, "dimension_history"))
+    return history.attribute_periods(dim, hist)
+
+
+def device_activity_report(spark, tables_dir) -> DataFrame:
+    """Export rows and devices per night, feed and device attributes, through the surrogate key."""
+    view = reports.reporting_view(replay_snapshots(spark, tables_dir))
+    return quality.device_activity(read_exports(spark, tables_dir), view)
+
+
+def recover_blank_serials(spark, tables_dir) -> DataFrame:
+    """For every row dropped for its blank serial, the serial that the same machine has elsewhere."""
+    return quality.recovered_serials(read_exports(spark, tables_dir))
+
+
 def kpi_trend(spark, tables_dir) -> DataFrame:
     """Dashboard measures of the replayed dimension after every night."""
     ex = read_exports(spark, tables_dir)
@@ -641,6 +690,37 @@ def validate_export_headers(spark, tables_dir) -> DataFrame:
     return landing_files.validate_export_headers(_landing(spark, tables_dir))
 
 
+def reconcile_landing_folder(
+    spark, tables_dir, run_time=dt.datetime(2026, 11, 15, 3), run_dir=None, dim=None
+) -> DataFrame:
+    """Loads all accepted files of a landing folder as one night and returns the new dimension.
+
+    Files that were rejected or can't be read are listed in ``file_problems`` in the run's folder,
+    beside the quarantine and the new version; they don't stop the others."""
+    landing = _landing(spark, tables_dir)
+    dim = _dim(spark, tables_dir) if dim is None else dim
+    run_dir = run_dir or versions.new_run_dir(spark, "reconcile_landing_folder")
+    rejected = landing_files.validate_export_headers(landing).filter(F.col("status") == "rejected")
+    reason = F.when(F.col("feed").isNull(), F.lit("neither feed's key column")).otherwise(
+        F.concat(F.lit("unknown columns: "), F.array_join("unknown_columns", ", "))
+    )
+    versions.write_table(
+        rejected.select("path", reason.alias("reason")).union(landing_files.unreadable_files(landing)),
+        f"{run_dir}/file_problems",
+    )
+    staged = versions.write_table(
+        landing_files.stage_landing_exports(landing, keep=["modified_at"]), f"{run_dir}/staged"
+    )
+    tables = {
+        f: staged.filter(F.col("feed") == f).select(
+            F.col("path").alias("source_file"), F.col("record_no").alias("row_in_file"),
+            F.col("modified_at").alias("landed_at"), *FEED_SPECS[f].text_columns,
+        )
+        for f in FEEDS
+    }
+    return nightly.reconcile_from_staging(dim, tables, run_time, run_dir, keep_winners=False)["dimension"]
+
+
 def stage_landing_exports(spark, tables_dir) -> DataFrame:
     """Records of every accepted landing CSV in the staging shape, bound by header name."""
     return landing_files.stage_landing_exports(_landing(spark, tables_dir))

@@ -115,6 +115,35 @@ def upsert(dim: DataFrame, source: DataFrame, run_time: dt.datetime) -> DataFram
     return known.unionByName(inserted).select(*DIMENSION_COLUMNS)
 
 
+def merged_rows(dim: DataFrame, source: DataFrame, run_time: dt.datetime) -> DataFrame:
+    """The rows of :func:`upsert` with the ``action`` of :func:`upsert_actions`, from one join.
+    Inserted rows have no surrogate key yet; :func:`next_version` gives them theirs."""
+    s = source.select(
+        F.col(KEY).alias("_key"), F.struct(*DIMENSION_ATTRIBUTES).alias("_new")
+    )
+    j = dim.select(*DIMENSION_COLUMNS).join(s, F.col(KEY) == F.col("_key"), "full_outer")
+    from_source = F.col("_key").isNotNull()
+    action = (
+        F.when(F.col(KEY).isNull(), F.lit("inserted")).when(from_source, F.lit("updated"))
+        .otherwise(F.lit("untouched"))
+    )
+    new = {c: F.when(from_source, F.col("_new").getField(c)).otherwise(F.col(c))
+           for c in DIMENSION_ATTRIBUTES}
+    new[KEY] = F.coalesce(KEY, "_key")
+    new["modified_date"] = F.when(
+        from_source, F.lit(run_time).cast("timestamp_ntz")).otherwise(F.col("modified_date"))
+    return j.select(*[new.get(c, F.col(c)).alias(c) for c in DIMENSION_COLUMNS], action.alias("action"))
+
+
+def next_version(merged: DataFrame, dim: DataFrame) -> DataFrame:
+    """The dimension rows of :func:`merged_rows`, the inserted ones with new surrogate keys."""
+    is_new = F.col("action") == "inserted"
+    inserted = with_surrogate_keys(merged.filter(is_new).drop("ssot_device_key"), dim)
+    return merged.filter(~is_new).select(*DIMENSION_COLUMNS).unionByName(
+        inserted.select(*DIMENSION_COLUMNS)
+    )
+
+
 def attribute_changes(dim: DataFrame, source: DataFrame) -> DataFrame:
     """Change log of an upsert: one row per (matched serial, attribute) whose value the merge
     changes.  NULL against a value is a change, NULL against NULL is not; values as text."""

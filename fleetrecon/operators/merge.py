@@ -45,10 +45,11 @@ def unify_winners(
         if target not in covered and target not in ("ssot_serial_number", "in_sccm", "in_intune"):
             kind = "int" if target == "sccm_resource_id" else "string"
             out.append(F.lit(None).cast(kind).alias(target))
+    more = [target for target, _ in rules if target not in UNIFIED_COLUMNS]
     return j.select(*out).select(
         *groups,
         *[F.col(c).cast("int").alias(c) if c == "sccm_resource_id" else F.col(c)
-          for c in UNIFIED_COLUMNS],
+          for c in (*UNIFIED_COLUMNS, *more)],
     )
 
 
@@ -72,7 +73,6 @@ def rules_from_mapping(mapping_rows: Sequence, key_target: str = "ssot_serial_nu
     return tuple(
         (target, tuple((feed, col) for _, feed, _, col in sorted(srcs)))
         for target, srcs in by_target.items()
-        if target in UNIFIED_COLUMNS
     )
 
 

@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetrecon.plans import versions
+
 _POS_BITS = 33  # monotonically_increasing_id puts the partition index above bit 33
 _BROADCAST_MAX_PARTITIONS = 1_000_000
 
@@ -37,8 +39,9 @@ def number_rows(
     ranked = ranked.withColumn("__seq_pid", F.shiftright(F.col("__seq_mid"), _POS_BITS)).withColumn(
         "__seq_pos", F.col("__seq_mid").bitwiseAND(F.lit((1 << _POS_BITS) - 1))
     )
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        ranked = ranked.checkpoint(eager=True)
+    # Positions and offsets must come from one run of the sort.
+    versions.work_root(df.sparkSession)
+    ranked = ranked.checkpoint(eager=True)
     stats = ranked.groupBy("__seq_pid", *groups).agg(
         F.min("__seq_pos").alias("__seq_first"), F.count(F.lit(1)).alias("__seq_n")
     )

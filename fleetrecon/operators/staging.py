@@ -20,7 +20,7 @@ LINEAGE_COLUMNS = ("source_file", "row_in_file", "snapshot_date", "landed_at")
 def parse_resource_id(c: Column | str) -> Column:
     """Integer of a resource id text of digits with an optional '.0'; NULL otherwise."""
     c = F.col(c) if isinstance(c, str) else c
-    digits = F.regexp_extract(c, r"^([0-9]+)(\.0)?$", 1)
+    digits = F.regexp_extract(c, r"^([0-9]+)(\.0)?\z", 1)
     return F.when(digits != F.lit(""), digits).try_cast("int")
 
 

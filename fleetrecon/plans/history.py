@@ -210,6 +210,24 @@ def dimension_history(exports: Exports, dim: DataFrame, unified: DataFrame | Non
     return out.select(NIGHT, *cols)
 
 
+def attribute_periods(dim: DataFrame, hist: DataFrame) -> DataFrame:
+    """The ledger of the dimension: a row for each device and unbroken run of versions with equal
+    attributes.  ``dim`` is the version before the first night, ``hist`` holds those after each
+    night (:func:`dimension_history`).  A device has at most one row per night to sort."""
+    columns = ["ssot_device_key", "ssot_serial_number", *DIMENSION_ATTRIBUTES]
+    rows = dim.select(F.lit(None).cast("date").alias("valid_from"), *columns).union(
+        hist.select(NIGHT, *columns)
+    )
+    device = Window.partitionBy("ssot_device_key").orderBy(F.col("valid_from").asc_nulls_first())
+    now = F.struct(*DIMENSION_ATTRIBUTES)
+    changed = rows.withColumn("_same", now.eqNullSafe(F.lag(now).over(device))).filter(~F.col("_same"))
+    valid_to = F.lead("valid_from").over(device)
+    return changed.select(
+        "ssot_device_key", F.row_number().over(device).alias("version_no"), *columns[1:],
+        "valid_from", valid_to.alias("valid_to"), valid_to.isNull().alias("is_current"),
+    )
+
+
 def state_of(unified: DataFrame) -> Column:
     return management_state("in_sccm", "in_intune", VIEW_STATES)
 

@@ -10,6 +10,7 @@ being read is never overwritten.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,16 +84,16 @@ def reconcile_from_staging(
         dimension.constraint_violations(unified), f"{run_dir}/quarantine"
     )
     passing = dimension.split_quarantine(unified)
-    actions = dimension.upsert_actions(dim, passing)
-    new_dim = versions.write_table(
-        dimension.upsert(dim, passing, run_time), f"{run_dir}/dimension"
+    merged = versions.write_table(
+        dimension.merged_rows(dim, passing, run_time), f"{run_dir}/merged"
     )
+    new_dim = versions.write_table(dimension.next_version(merged, dim), f"{run_dir}/dimension")
     return {
         "winners_cloud": winners[CLOUD],
         "winners_onprem": winners[ONPREM],
         "unified": unified,
         "quarantine": quarantine,
-        "actions": actions,
+        "actions": merged.select(dimension.KEY, "action"),
         "dimension": new_dim,
     }
 
@@ -157,3 +158,73 @@ def replay_nights(
         )["dimension"]
         versions.write_json_log(spark, f"{night_dir}/applied", {"night": night, "run_time": run_time})
     return current
+
+
+def _published(spark: SparkSession, log: str) -> list[dict]:
+    """The records of a run log in order; the last one names what is current."""
+    if not versions.path_exists(spark, log):
+        return []
+    return sorted(versions.read_json_log(spark, log), key=lambda r: (r["night"], r["dimension"]))
+
+
+def catch_up(dim: DataFrame, exports: Exports, root: str) -> DataFrame:
+    """Runs the nightly job for every night that the log below ``root`` lacks, in date order.
+
+    Each run reads the staging and the dimension that the run before it published.  A feed with
+    rows for the night gets a new staging table; one without keeps its table, load time included.
+    A run counts once its record is in the log, which is written last, to a path of its own; a
+    run that stopped earlier is repeated in new folders.  Returns one row per night."""
+    spark, log = dim.sparkSession, f"{root}/runs"
+    runs = _published(spark, log)
+    done = {r["night"] for r in runs}
+    for night in exports.night_list():
+        if night.isoformat() in done:
+            continue
+        if runs and night.isoformat() < runs[-1]["night"]:
+            raise ValueError(f"{night} came after {runs[-1]['night']} was published; replay the nights")
+        last = runs[-1] if runs else {"staging": {}, "loaded_at": {}, "dimension": None}
+        folder = f"{root}/{night.isoformat()}-{uuid.uuid4().hex[:12]}"
+        run_time = default_run_time(night)
+        staged, loaded_at = dict(last["staging"]), dict(last["loaded_at"])
+        tables = {}
+        for feed in FEEDS:
+            if night in exports.feed_nights()[feed]:
+                validate_export(exports.of(feed), feed)
+                rows = staging.rows_of_night(exports.of(feed), night)
+                staged[feed] = f"{folder}/staging/{feed}"
+                loaded_at[feed] = run_time.isoformat()
+                tables[feed] = versions.write_table(
+                    staging.staged_values(rows, FEED_SPECS[feed]), staged[feed]
+                )
+            elif feed in staged:
+                tables[feed] = spark.read.parquet(staged[feed])
+            else:
+                tables[feed] = staging.staged_values(exports.of(feed).limit(0), FEED_SPECS[feed])
+        current = spark.read.parquet(last["dimension"]) if last["dimension"] else dim
+        out = reconcile_from_staging(current, tables, run_time, folder, keep_winners=False)
+        counts = {r["action"]: r["count"] for r in out["actions"].groupBy("action").count().collect()}
+        runs.append({
+            "night": night.isoformat(), "staging": staged, "loaded_at": loaded_at,
+            "dimension": f"{folder}/dimension", "unified": out["unified"].count(),
+            "quarantined": out["quarantine"].select(dimension.KEY).distinct().count(),
+            **{a: counts.get(a, 0) for a in ("updated", "inserted", "untouched")},
+        })
+        versions.write_json_log(spark, f"{log}/{uuid.uuid4().hex}", runs[-1])
+
+    def time(r: dict, feed: str) -> dt.datetime | None:
+        return dt.datetime.fromisoformat(r["loaded_at"][feed]) if feed in r["loaded_at"] else None
+
+    return spark.createDataFrame(
+        [(dt.date.fromisoformat(r["night"]), time(r, CLOUD), time(r, ONPREM), r["unified"],
+          r["quarantined"], r["updated"], r["inserted"], r["untouched"],
+          r["updated"] + r["inserted"] + r["untouched"]) for r in runs],
+        "snapshot_date date, cloud_loaded_at timestamp_ntz, onprem_loaded_at timestamp_ntz, "
+        "unified bigint, quarantined bigint, updated bigint, inserted bigint, untouched bigint, "
+        "dimension_rows bigint",
+    )
+
+
+def published_dimension(spark: SparkSession, root: str) -> DataFrame | None:
+    """The dimension that the last run of :func:`catch_up` below ``root`` published."""
+    runs = _published(spark, f"{root}/runs")
+    return spark.read.parquet(runs[-1]["dimension"]) if runs else None

@@ -8,10 +8,10 @@ the distinct value first.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetrecon.functions.recency import parse_recency, recency_format
+from fleetrecon.functions.recency import hours_between, parse_recency, recency_format
 from fleetrecon.functions.text import (
     host_key,
     is_missing,
@@ -21,6 +21,7 @@ from fleetrecon.functions.text import (
     null_tokens,
     serial_key,
 )
+from fleetrecon.operators.staging import parse_resource_id
 from fleetrecon.plans.reconcile import Exports
 from fleetrecon.spec import CLOUD, FEED_SPECS, FEEDS, ONPREM
 
@@ -210,7 +211,7 @@ def approx_checkin_quantiles(exports: Exports, accuracy: int = 10000) -> DataFra
     for f in FEEDS:
         t = parse_recency(FEED_SPECS[f].recency_column)
         end = F.to_timestamp_ntz(F.date_add(F.col("snapshot_date"), 1))
-        age = (F.unix_micros(end.cast("timestamp")) - F.unix_micros(t.cast("timestamp"))) / F.lit(3.6e9)
+        age = hours_between(t, end)
         df = exports.of(f).select("snapshot_date", age.alias("age_hours"))
         q = F.percentile_approx("age_hours", [0.5, 0.95], accuracy)
         g = df.groupBy("snapshot_date").agg(
@@ -225,36 +226,56 @@ def approx_checkin_quantiles(exports: Exports, accuracy: int = 10000) -> DataFra
     return _union_all(parts)
 
 
+def _files(exports: Exports) -> DataFrame:
+    """One row per export file with ``_min_later``, the earliest landing of any file of the same
+    feed that describes a later night (a running minimum over one row per night)."""
+    files = _union_all([
+        exports.of(f).groupBy("source_file").agg(
+            F.first("snapshot_date").alias("snapshot_date"), F.first("landed_at").alias("landed_at")
+        ).select(F.lit(f).alias("feed"), "*")
+        for f in FEEDS
+    ])
+    later = Window.partitionBy("feed").orderBy(F.col("snapshot_date").desc()).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    nights = (
+        files.groupBy("feed", "snapshot_date").agg(F.min("landed_at").alias("_earliest"))
+        .select("feed", "snapshot_date", F.min("_earliest").over(later).alias("_min_later"))
+    )
+    return files.join(nights, ["feed", "snapshot_date"])
+
+
 def late_files(exports: Exports) -> DataFrame:
     """Files overtaken by a file of a later night that landed strictly earlier.
 
-    Files are first reduced to one row each (a partial aggregation of the exports).  A file can
-    only be late if some later night's earliest landing precedes it, which a running minimum
-    over nights (one row per night) finds; only those candidates are compared file by file."""
-    parts = []
-    for f in FEEDS:
-        files = exports.of(f).groupBy("source_file").agg(
-            F.first("snapshot_date").alias("snapshot_date"), F.first("landed_at").alias("landed_at")
+    Each late file is sent to every later night of its feed, and a running count over that night's
+    landing times gives the files that came before it; no file is compared with another one."""
+    files = _files(exports)
+    nights = exports.feed_nights()
+    later_nights = F.when(F.lit(False), F.array().cast("array<date>"))
+    for feed in FEEDS:
+        all_nights = F.array(*[F.lit(n) for n in nights[feed]]).cast("array<date>")
+        later_nights = later_nights.when(
+            F.col("feed") == feed, F.filter(all_nights, lambda n: n > F.col("snapshot_date"))
         )
-        parts.append(files.select(F.lit(f).alias("feed"), "*"))
-    files = _union_all(parts)
-    per_night = files.groupBy("feed", "snapshot_date").agg(F.min("landed_at").alias("_earliest"))
-    from pyspark.sql import Window
-
-    later = Window.partitionBy("feed").orderBy(F.col("snapshot_date").desc()).rowsBetween(
-        Window.unboundedPreceding, -1
+    late = files.filter(F.col("_min_later") < F.col("landed_at"))
+    probes = late.select(
+        "feed", F.explode(later_nights).alias("night"), "landed_at", F.lit(0).alias("is_file"),
+        "source_file", "snapshot_date",
     )
-    per_night = per_night.withColumn("_min_later", F.min("_earliest").over(later))
-    cand = files.join(per_night.select("feed", "snapshot_date", "_min_later"),
-                      ["feed", "snapshot_date"]).filter(F.col("_min_later") < F.col("landed_at"))
-    g = files.select(
-        "feed", F.col("snapshot_date").alias("g_night"), F.col("landed_at").alias("g_landed")
+    landed = files.select(
+        "feed", F.col("snapshot_date").alias("night"), "landed_at", F.lit(1).alias("is_file"),
+        "source_file", "snapshot_date",
     )
-    pairs = cand.join(g, "feed").filter(
-        (F.col("g_night") > F.col("snapshot_date")) & (F.col("g_landed") < F.col("landed_at"))
+    # A late file stands before the files of the same landing time: only earlier ones count.
+    before = Window.partitionBy("feed", "night").orderBy("landed_at", "is_file").rowsBetween(
+        Window.unboundedPreceding, 0
     )
-    return pairs.groupBy("feed", "source_file", "snapshot_date", "landed_at").agg(
-        F.count(F.lit(1)).alias("overtaken_by")
+    counted = probes.union(landed).withColumn("n", F.sum("is_file").over(before))
+    return (
+        counted.filter(F.col("is_file") == 0)
+        .groupBy("feed", "source_file", "snapshot_date", "landed_at")
+        .agg(F.sum("n").alias("overtaken_by"))
     )
 
 
@@ -274,7 +295,8 @@ def cross_feed_conflicts(cloud_w: DataFrame, onprem_w: DataFrame) -> DataFrame:
     cu = lower_trim(F.substring_index(F.col("cloud_user"), "@", 1))
     after_bs = F.when(
         F.instr(F.col("onprem_user"), "\\") > 0,
-        F.substring(F.col("onprem_user"), F.instr(F.col("onprem_user"), "\\") + 1, 1 << 20),
+        F.substring(F.col("onprem_user"), F.instr(F.col("onprem_user"), "\\") + 1,
+                    F.length("onprem_user")),
     ).otherwise(F.col("onprem_user"))
     pu = lower_trim(F.substring_index(after_bs, ",", 1))
     return j.select(
@@ -353,20 +375,56 @@ def feed_landing_lag(exports: Exports) -> DataFrame:
     """Per feed and night: files, hours from the end of the night (next midnight) to the first
     and the last landing of its files, and whether a later night's file landed before one of
     them.  Files are reduced to one row each first, so this reads the exports once."""
-    late = late_files(exports).select("feed", "source_file", F.lit(True).alias("_late"))
-    parts = []
-    for f in FEEDS:
-        files = exports.of(f).groupBy("source_file").agg(
-            F.first("snapshot_date").alias("snapshot_date"), F.first("landed_at").alias("landed_at")
-        )
-        parts.append(files.select(F.lit(f).alias("feed"), "*"))
-    files = _union_all(parts).join(late, ["feed", "source_file"], "left")
     end = F.to_timestamp_ntz(F.date_add(F.col("snapshot_date"), 1))
-    lag = (F.unix_micros(F.col("landed_at").cast("timestamp"))
-           - F.unix_micros(end.cast("timestamp"))) / F.lit(3.6e9)
-    return files.groupBy("feed", "snapshot_date").agg(
+    lag = hours_between(end, F.col("landed_at"))
+    return _files(exports).groupBy("feed", "snapshot_date").agg(
         F.count(F.lit(1)).alias("n_files"),
         F.min(lag).alias("first_lag_hours"),
         F.max(lag).alias("last_lag_hours"),
-        F.coalesce(F.max("_late"), F.lit(False)).alias("overtaken"),
+        F.coalesce(F.max(F.col("_min_later") < F.col("landed_at")), F.lit(False)).alias("overtaken"),
     )
+
+
+def device_activity(exports: Exports, view: DataFrame) -> DataFrame:
+    """Distinct export rows and devices per night, feed and the device's attributes in the
+    reporting view; the attributes are NULL for rows without a device.
+
+    Rows are counted per serial before the join, so a serial that many rows share joins once for
+    each night."""
+    rows = _union_all([
+        exports.of(f).dropDuplicates(["source_file", "row_in_file"])
+        .groupBy("snapshot_date", serial_key("serial_number").alias("serial_key"))
+        .agg(F.count(F.lit(1)).alias("n")).withColumn("feed", F.lit(f))
+        for f in FEEDS
+    ])
+    attributes = ["management_state", "os_family", "clean_compliance_status"]
+    devices = view.select(F.col("ssot_serial_number").alias("serial_key"), "ssot_device_key", *attributes)
+    return rows.join(devices, "serial_key", "left").groupBy("snapshot_date", "feed", *attributes).agg(
+        F.sum("n").alias("n_rows"), F.count_distinct("ssot_device_key").alias("n_devices")
+    )
+
+
+def recovered_serials(exports: Exports) -> DataFrame:
+    """Distinct export rows without a serial key, with the number of serial keys that other rows
+    of the same machine have, on any night, and that key if it is the only one."""
+    machine_ids = {CLOUD: null_tokens("device_id"), ONPREM: parse_resource_id(null_tokens("resource_id"))}
+    parts = []
+    for f in FEEDS:
+        rows = exports.of(f).select(
+            "source_file", "row_in_file", "snapshot_date", serial_key("serial_number").alias("serial_key"),
+            machine_ids[f].cast("string").alias("machine"),
+        )
+        known = (
+            rows.filter(F.col("serial_key").isNotNull() & F.col("machine").isNotNull())
+            .select("machine", "serial_key").distinct().groupBy("machine")
+            .agg(F.count(F.lit(1)).alias("n"), F.min("serial_key").alias("found"))
+        )
+        blank = rows.filter(F.col("serial_key").isNull()).drop("serial_key")
+        parts.append(
+            blank.dropDuplicates(["source_file", "row_in_file"]).join(known, "machine", "left").select(
+                F.lit(f).alias("feed"), "source_file", "row_in_file", "snapshot_date",
+                F.coalesce("n", F.lit(0)).alias("n_candidates"),
+                F.when(F.col("n") == 1, F.col("found")).alias("serial_key"),
+            )
+        )
+    return _union_all(parts)

@@ -113,6 +113,13 @@ def kpi_columns() -> list[Column]:
     modern = F.count_if(F.col("management_state").isin(list(MODERN_STATES)))
     compliant = F.count_if(equals_ignoring_case("clean_compliance_status", "Compliant"))
     last = F.max("last_sync_timestamp")
+    # Put together from the parts, because date_format would go through the session's time zone.
+    hour = F.hour(last)
+    last_text = F.concat(
+        last.cast("date").cast("string"), F.lit(" "),
+        F.lpad(((hour + 11) % 12 + 1).cast("string"), 2, "0"), F.lit(":"),
+        F.lpad(F.minute(last).cast("string"), 2, "0"), F.when(hour < 12, " AM").otherwise(" PM"),
+    )
     return [
         total.alias("total_endpoints"),
         F.coalesce(F.try_divide(modern.cast("double"), total), F.lit(0.0)).alias(
@@ -126,7 +133,7 @@ def kpi_columns() -> list[Column]:
         ),
         F.concat(
             F.lit("Last Sync: "),
-            F.coalesce(F.date_format(last, "yyyy-MM-dd hh:mm a"), F.lit("Unknown")),
+            F.coalesce(last_text, F.lit("Unknown")),
         ).alias("last_sync_display"),
     ]
 

@@ -45,14 +45,18 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/fleetrecon/{job}/{stamp}-{uuid.uuid4().hex[:12]}"
 
 
-def is_published(spark: SparkSession, path: str) -> bool:
-    """True when the folder holds a committed Spark write (a ``_SUCCESS`` marker)."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when a file or folder is there, in any store that Spark reads."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(jpath))
 
 
+def is_published(spark: SparkSession, path: str) -> bool:
+    """True when the folder holds a committed Spark write (a ``_SUCCESS`` marker)."""
+    return path_exists(spark, f"{path}/_SUCCESS")
+
+
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Writes ``df`` as Parquet to a new folder and returns it read back, which cuts the
     lineage: later stages start from the written files, not from a recomputation."""

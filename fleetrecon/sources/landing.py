@@ -8,13 +8,14 @@ Python runs per row:
   it leaves undefined, else unreadable; decided per whole file.
 * decoding: UTF-8 directly; Windows-1252 as ISO-8859-1 followed by a ``translate`` of the 27
   code points where the two differ (the table is derived from Python's codec, not typed in).
-* records: one regular expression extracts records, where a record is a run of quoted segments
-  (which may hold line breaks) and unquoted text up to a line feed; fields are extracted the
-  same way.  Quantifiers are possessive, so long fields never backtrack.
+* records: one regular expression extracts records, another one their fields.  Quantifiers are
+  possessive, so long fields never backtrack.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,10 +39,12 @@ _LATIN1_CHARS = _HIGH.decode("latin-1")
 _CP1252_CHARS = _HIGH.decode("cp1252")
 _UNDEFINED_CLASS = "[" + "".join(f"\\x{{{b:02X}}}" for b in CP1252_UNDEFINED) + "]"
 
-# A record: quoted segments (line breaks allowed inside) and unquoted runs without a line feed.
-RECORD_RE = r'(?:"(?:[^"]++|"")*+"|[^"\n]++)++'
-# A field: quoted, or an unquoted run without commas or quotes; only after start or a comma.
-FIELD_RE = r'(?<=^|,)(?:"(?:[^"]++|"")*+"|[^,"\r\n]*+)'
+# A quote opens a quoted field only at the field's start; anywhere else it is ordinary text, and so
+# is what follows the closing quote.  A quoted field may hold commas and line breaks.
+_QUOTED = r'"(?:[^"]++|"")*+(?:"[^,\n]*+|\z)'
+_FIELD = rf'(?:{_QUOTED}|[^",\n][^,\n]*+)?+'
+RECORD_RE = rf'(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+'
+FIELD_RE = rf'(?<=^|,){_FIELD}'
 
 
 def discover_exports(landing: DataFrame) -> DataFrame:
@@ -54,30 +57,34 @@ def discover_exports(landing: DataFrame) -> DataFrame:
     ).filter(F.col("format").isNotNull())
 
 
+def _encoding() -> Column:
+    """'utf-8', 'cp1252' or 'unreadable' for the bytes in ``content``."""
+    latin1 = F.decode(F.col("content"), "ISO-8859-1")
+    return (
+        F.when(F.is_valid_utf8(F.col("content").cast("string")), F.lit("utf-8"))
+        .when(~latin1.rlike(_UNDEFINED_CLASS), F.lit("cp1252"))
+        .otherwise(F.lit("unreadable"))
+    )
+
+
 def detect_encoding(landing: DataFrame) -> DataFrame:
     """(path, encoding, has_bom) of every '.csv' file, decided per whole file."""
-    content = F.col("content")
-    as_text = content.cast("string")
-    latin1 = F.decode(content, "ISO-8859-1")
     return landing.filter(F.col("path").endswith(".csv")).select(
         "path",
-        F.when(F.is_valid_utf8(as_text), F.lit("utf-8"))
-        .when(~latin1.rlike(_UNDEFINED_CLASS), F.lit("cp1252"))
-        .otherwise(F.lit("unreadable"))
-        .alias("encoding"),
-        (F.substring(content, 1, 3) == F.lit(bytes([0xEF, 0xBB, 0xBF]))).alias("has_bom"),
+        _encoding().alias("encoding"),
+        (F.substring(F.col("content"), 1, 3) == F.lit(bytes([0xEF, 0xBB, 0xBF]))).alias("has_bom"),
     )
 
 
 def decoded_files(landing: DataFrame) -> DataFrame:
-    """(path, encoding, text): readable CSV files as text, byte-order mark dropped; text is
+    """(path, modified_at, encoding, text): CSV files as text, byte-order mark dropped; text is
     NULL for unreadable files."""
-    enc = detect_encoding(landing)
-    files = landing.select("path", "content").join(enc, "path")
+    files = landing.filter(F.col("path").endswith(".csv")).withColumn("encoding", _encoding())
     utf8 = F.regexp_replace(F.decode(F.col("content"), "UTF-8"), r"^\x{FEFF}", "")
     cp1252 = F.translate(F.decode(F.col("content"), "ISO-8859-1"), _LATIN1_CHARS, _CP1252_CHARS)
     return files.select(
         "path",
+        "modified_at",
         "encoding",
         F.when(F.col("encoding") == "utf-8", utf8)
         .when(F.col("encoding") == "cp1252", cp1252)
@@ -87,49 +94,38 @@ def decoded_files(landing: DataFrame) -> DataFrame:
 
 def split_fields(record: Column) -> Column:
     """Fields of one CSV record: enclosing quotes removed, doubled quotes made single."""
-    raw = F.regexp_extract_all(record, F.lit(FIELD_RE), 0)
+    quoted = r'(?s)^"((?:[^"]++|"")*+)"?+(.*)$'
 
     def unquote(f: Column) -> Column:
-        quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
-        inner = F.substring(f, F.lit(2), F.length(f) - 2)
-        return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(f)
-
-    return F.transform(raw, unquote)
-
-
-def file_records(landing: DataFrame) -> DataFrame:
-    """(path, header, record_no, fields): one row per data record of every readable CSV file,
-    with the file's header fields alongside.  Blank lines are skipped."""
-    files = decoded_files(landing).filter(F.col("text").isNotNull())
-    records = F.filter(
-        F.transform(
-            F.regexp_extract_all(F.col("text"), F.lit(RECORD_RE), 0),
-            lambda r: F.regexp_replace(r, "\r$", ""),
-        ),
-        lambda r: r != F.lit(""),
-    )
-    with_arrays = files.select("path", records.alias("_records")).select(
-        "path",
-        split_fields(F.get(F.col("_records"), 0)).alias("header"),
-        F.slice("_records", 2, F.greatest(F.size("_records") - 1, F.lit(0))).alias("_data"),
-    )
-    return with_arrays.select(
-        "path", "header", F.posexplode("_data").alias("_i", "_record")
-    ).select(
-        "path",
-        "header",
-        (F.col("_i") + 1).cast("long").alias("record_no"),
-        split_fields(F.col("_record")).alias("fields"),
-    )
+        inside = F.replace(F.regexp_extract(f, quoted, 1), F.lit('""'), F.lit('"'))
+        return F.when(f.startswith('"'), F.concat(inside, F.regexp_extract(f, quoted, 2))).otherwise(f)
+
+    return F.transform(F.regexp_extract_all(record, F.lit(FIELD_RE), 0), unquote)
+
+
+def _without_cr(record: Column) -> Column:
+    return F.regexp_replace(record, r"\r\z", "")
 
 
 def file_headers(landing: DataFrame) -> DataFrame:
-    """(path, header): the header fields of every readable CSV file, header-only files
-    included."""
-    files = decoded_files(landing).filter(F.col("text").isNotNull())
-    first = F.regexp_extract(F.col("text"), RECORD_RE, 0)
-    return files.select(
-        "path", split_fields(F.regexp_replace(first, "\r$", "")).alias("header")
+    """(path, modified_at, text, header): every readable CSV file with its header fields,
+    header-only files included."""
+    return decoded_files(landing).filter(F.col("text").isNotNull()).select(
+        "path", "modified_at", "text",
+        split_fields(_without_cr(F.regexp_extract("text", RECORD_RE, 0))).alias("header"),
+    )
+
+
+def file_records(files: DataFrame) -> DataFrame:
+    """One row per data record of the files of :func:`file_headers`, with ``record_no`` and
+    ``fields`` in place of the text.  Blank lines are skipped."""
+    records = F.regexp_extract_all("text", F.lit(RECORD_RE), 0)
+    kept = [c for c in files.columns if c != "text"]
+    return (
+        files.select(*kept, F.posexplode(records).alias("_i", "_record"))
+        .filter(F.col("_i") > 0)
+        .select(*kept, F.col("_i").cast("long").alias("record_no"),
+                split_fields(_without_cr(F.col("_record"))).alias("fields"))
     )
 
 
@@ -141,7 +137,7 @@ def cell_value(c: Column) -> Column:
 def parse_exports(landing: DataFrame) -> DataFrame:
     """(path, record_no, column_name, value): long-form cells of every readable CSV file.
     Short records give NULL for the missing columns; extra fields are dropped."""
-    recs = file_records(landing)
+    recs = file_records(file_headers(landing))
     return recs.select(
         "path", "record_no", "fields", F.posexplode("header").alias("_c", "column_name")
     ).select(
@@ -165,8 +161,8 @@ def unreadable_files(landing: DataFrame) -> DataFrame:
     )
 
 
-INTEGER_RE = r"^-?[0-9]+$"
-DECIMAL_RE = r"^-?([0-9]+\.[0-9]*|\.[0-9]+|[0-9]+)$"
+INTEGER_RE = r"^-?[0-9]+\z"
+DECIMAL_RE = r"^-?([0-9]+\.[0-9]*|\.[0-9]+|[0-9]+)\z"
 
 
 def profile_exports(landing: DataFrame) -> DataFrame:
@@ -219,33 +215,38 @@ def _expected(headers) -> Column:
     return F.array(*[F.lit(h) for h, _ in headers])
 
 
-def validate_export_headers(landing: DataFrame) -> DataFrame:
-    """Header check of each readable CSV: its feed, the expected columns it lacks and the
-    columns it has that staging does not know; a file with an unknown column, or whose feed
-    cannot be told, is rejected."""
+def checked_headers(files: DataFrame) -> DataFrame:
+    """Adds to each file of :func:`file_headers` its feed, the expected columns it lacks, the
+    columns that staging doesn't know, and whether it is accepted."""
     h = F.col("header")
     feed = (
         F.when(F.array_contains(h, CLOUD_KEY_HEADER), F.lit(CLOUD))
         .when(F.array_contains(h, ONPREM_KEY_HEADER), F.lit(ONPREM))
     )
-    empty = F.array().cast("array<string>")
-    expected = (
-        F.when(F.col("feed") == CLOUD, _expected(CLOUD_HEADERS))
-        .when(F.col("feed") == ONPREM, _expected(ONPREM_HEADERS))
+    none = F.array().cast("array<string>")
+    expected = F.when(F.col("feed") == CLOUD, _expected(CLOUD_HEADERS)).otherwise(
+        _expected(ONPREM_HEADERS)
+    )
+    known = F.col("feed").isNotNull()
+    return (
+        files.withColumn("feed", feed)
+        .withColumns({
+            "missing_columns": F.when(
+                known, F.array_sort(F.array_except(expected, h))).otherwise(none),
+            "unknown_columns": F.when(
+                known, F.array_sort(F.array_except(h, expected))).otherwise(none),
+        })
+        .withColumn("status", F.when(~known | (F.size("unknown_columns") > 0), F.lit("rejected"))
+                    .otherwise(F.lit("ok")))
     )
-    checked = file_headers(landing).withColumn("feed", feed)
-    missing = F.when(
-        F.col("feed").isNotNull(), F.array_sort(F.array_except(expected, h))
-    ).otherwise(empty)
-    unknown = F.when(
-        F.col("feed").isNotNull(), F.array_sort(F.array_except(h, expected))
-    ).otherwise(empty)
-    out = checked.select("path", "feed", missing.alias("missing_columns"),
-                         unknown.alias("unknown_columns"))
-    return out.withColumn(
-        "status",
-        F.when(F.col("feed").isNull() | (F.size("unknown_columns") > 0), F.lit("rejected"))
-        .otherwise(F.lit("ok")),
+
+
+def validate_export_headers(landing: DataFrame) -> DataFrame:
+    """Header check of each readable CSV: its feed, the expected columns it lacks and the
+    columns it has that staging does not know; a file with an unknown column, or whose feed
+    cannot be told, is rejected."""
+    return checked_headers(file_headers(landing)).select(
+        "path", "feed", "missing_columns", "unknown_columns", "status"
     )
 
 
@@ -257,11 +258,12 @@ STAGED_LANDING_COLUMNS = (
 )
 
 
-def stage_landing_exports(landing: DataFrame) -> DataFrame:
+def stage_landing_exports(landing: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Every data record of the accepted files in the staging shape, columns bound by header
-    name whatever their order; absent headers and the other feed's columns are NULL."""
-    ok = validate_export_headers(landing).filter(F.col("status") == "ok").select("path", "feed")
-    recs = file_records(landing).join(ok, "path")
+    name whatever their order; absent headers and the other feed's columns are NULL.  ``keep``
+    adds columns of the file, such as ``modified_at``."""
+    ok = checked_headers(file_headers(landing)).filter(F.col("status") == "ok")
+    recs = file_records(ok)
     h = F.col("header")
 
     def value_of(header: str) -> Column:
@@ -284,4 +286,4 @@ def stage_landing_exports(landing: DataFrame) -> DataFrame:
         if col == "resource_id":
             expr = parse_resource_id(expr)
         out.append(expr.alias(col))
-    return recs.select("path", "record_no", "feed", *out)
+    return recs.select("path", "record_no", "feed", *keep, *out)

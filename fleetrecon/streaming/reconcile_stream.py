@@ -1,25 +1,18 @@
 """Keeping the dimension current while export files land, with Structured Streaming.
 
-Export files of both feeds land in one folder (one file per export, rows with the export
-columns plus ``feed``).  A file stream reads them oldest first; ``foreachBatch`` does two things
-per micro-batch:
-
-1. records the batch's rows in a new folder per attempt and logs the attempt; a batch replayed
-   after a failure holds the same files, and readers take one logged attempt per batch, so every
-   file counts exactly once and nothing written before is overwritten;
-2. applies, in date order, every night that is *final*: at least ``lateness_nights`` nights older
-   than the newest night received.  A night is applied once: its dimension version is written to
-   a fresh folder, then the night is recorded in ``applied/``, which is the commit point.  Files
-   that arrive for a night already applied are recorded in ``too_late/`` and not applied, so an
-   older night never overwrites a newer one.
-
-When the input is exhausted, :func:`finish` applies the remaining nights in order.  Staging for a
-night follows the nightly job: a feed without a file for the night reuses its latest earlier
+The exports of both feeds are file streams.  ``foreachBatch`` only records: it writes a batch's
+rows to a new folder and then logs that folder and the nights in it, under a path of its own.  A
+batch replayed after a failure gives a second record, of which readers take one, so every file
+counts exactly once, whatever the order of landing.
+
+:func:`apply_nights` brings the dimension up to date.  It goes through the nights in date order
+and logs a dimension version for each.  A version is used again only if it was made from the
+version before it and from all the batches known now; otherwise the night is applied anew.  So a
+file that lands behind later nights makes the job go on from the version before its night, and a
+stop at any point only repeats the night in work.  Nothing is overwritten.
+
+Staging follows the nightly job: a feed without rows for a night keeps those of its latest earlier
 night, and the run time of night D is D + 1 day at 03:00, whatever the processing time.
-
-Progress lives in the streaming checkpoint (which files were read) and in the state folder
-(received rows, applied nights, versions), so a stop and restart at any point resumes without
-skipping or re-applying a file.
 """
 
 from __future__ import annotations
@@ -29,214 +22,104 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from fleetrecon.operators import staging
 from fleetrecon.plans import nightly, versions
 from fleetrecon.plans.reconcile import default_run_time
-from fleetrecon.spec import CLOUD_TEXT_COLUMNS, FEED_SPECS, FEEDS, ONPREM_TEXT_COLUMNS
-
-LANDED_SCHEMA = T.StructType(
-    [
-        T.StructField("feed", T.StringType()),
-        T.StructField("source_file", T.StringType()),
-        T.StructField("row_in_file", T.LongType()),
-        T.StructField("snapshot_date", T.DateType()),
-        T.StructField("landed_at", T.TimestampNTZType()),
-        *[
-            T.StructField(c, T.StringType())
-            for c in dict.fromkeys([*CLOUD_TEXT_COLUMNS, *ONPREM_TEXT_COLUMNS])
-        ],
-    ]
-)
-
-
-class StreamState:
-    """The state folder of one streaming reconcile."""
-
-    def __init__(self, spark: SparkSession, root: str, base_dim: DataFrame):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.base_dim = base_dim
-        # Read from the logs once (also after a restart), then kept up to date in memory.
-        self._applied: list[dict] | None = None
-        self._attempts: dict[int, str] | None = None
-        self._nights: set[dt.date] | None = None
-
-    @property
-    def received_path(self) -> str:
-        return f"{self.root}/received"
-
-    def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return bool(p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
-
-    def _load_attempts(self) -> dict[int, str]:
-        if self._attempts is None:
-            first: dict[int, str] = {}
-            log = f"{self.root}/received_log"
-            if self._exists(log):
-                for rec in versions.read_json_log(self.spark, log):
-                    b = int(rec["batch"])
-                    first[b] = min(first.get(b, rec["path"]), rec["path"])
-            self._attempts = first
-        return self._attempts
-
-    def received_nights(self) -> set[dt.date]:
-        """Nights with received rows (one row per night reaches the driver, once)."""
-        if self._nights is None:
-            rec = self.received()
-            self._nights = (
-                set() if rec is None
-                else {r[0] for r in rec.select("snapshot_date").distinct().collect()}
-            )
-        return self._nights
-
-    def received(self) -> DataFrame | None:
-        """Rows of every recorded batch, one logged attempt per batch."""
-        first = self._load_attempts()
-        if not first:
-            return None
-        schema = T.StructType([*LANDED_SCHEMA.fields, T.StructField("attempt", T.StringType())])
-        return (
-            self.spark.read.schema(schema)
-            .option("basePath", self.received_path)
-            .parquet(*sorted(first.values()))
-            .drop("attempt")
-        )
+from fleetrecon.spec import CLOUD, CLOUD_TEXT_COLUMNS, FEED_SPECS, FEEDS, ONPREM_TEXT_COLUMNS, export_schema
 
-    def applied(self) -> list[dict]:
-        if self._applied is None:
-            path = f"{self.root}/applied"
-            recs = versions.read_json_log(self.spark, path) if self._exists(path) else []
-            self._applied = sorted(recs, key=lambda r: r["night"])
-        return list(self._applied)
-
-    def current_dimension(self) -> DataFrame:
-        done = self.applied()
-        if not done:
-            return self.base_dim
-        version = done[-1]["version"]
-        if not versions.is_published(self.spark, version):
-            raise RuntimeError(f"dimension version {version} was logged but is not committed")
-        return self.spark.read.parquet(version)
-
-    def record_batch(self, batch: DataFrame, batch_id: int) -> None:
-        applied = {r["night"] for r in self.applied()}
-        rows = batch.select(*[f.name for f in LANDED_SCHEMA.fields])
-        tag = f"{batch_id}-{uuid.uuid4().hex}"
-        path = f"{self.received_path}/attempt={tag}"
-        rows.write.mode("errorifexists").partitionBy("feed", "snapshot_date").parquet(path)
-        # The log entry is written after the rows are committed: it marks the attempt usable.
-        versions.write_json_log(
-            self.spark, f"{self.root}/received_log/{tag}",
-            {"batch": batch_id, "path": path},
-        )
-        attempts = self._load_attempts()
-        attempts[batch_id] = min(attempts.get(batch_id, path), path)
-        nights = {r[0] for r in rows.select("snapshot_date").distinct().collect()}
-        self.received_nights().update(nights)
-        if applied:
-            late = rows.filter(
-                F.date_format("snapshot_date", "yyyy-MM-dd").isin(sorted(applied))
-            ).select("feed", "source_file", "snapshot_date").distinct()
-            if late.limit(1).count():
-                late.write.mode("errorifexists").parquet(
-                    f"{self.root}/too_late/{tag}"
-                )
-
-    def apply_ready(self, lateness_nights: int | None) -> list[dt.date]:
-        """Applies, in date order, every received night not yet applied that is final (all
-        nights when ``lateness_nights`` is None).  Returns the nights applied."""
-        received = self.received()
-        if received is None:
-            return []
-        nights = sorted(self.received_nights())
-        done = {dt.date.fromisoformat(r["night"]) for r in self.applied()}
-        last_done = max(done) if done else None
-        newest = nights[-1]
-        ready = []
-        for night in nights:
-            if night in done or (last_done is not None and night < last_done):
-                continue
-            if lateness_nights is not None and (newest - night).days < lateness_nights:
-                continue
-            ready.append(night)
-        for night in ready:
-            self._apply(received, night)
-        return ready
-
-    def _apply(self, received: DataFrame, night: dt.date) -> None:
-        tables = {}
-        for feed in FEEDS:
-            spec = FEED_SPECS[feed]
-            rows = received.filter(F.col("feed") == feed).drop("feed")
-            eff = staging.staging_night(rows, night)
-            tables[feed] = staging.staged_values(staging.rows_of_night(rows, eff), spec)
-        run_time = default_run_time(night)
-        attempt = versions.new_run_dir(self.spark, "stream_reconcile_night")
-        out = nightly.reconcile_from_staging(
-            self.current_dimension(), tables, run_time, attempt, keep_winners=False
-        )
-        record = {"night": night.isoformat(), "version": f"{attempt}/dimension",
-                  "run_time": run_time.isoformat()}
-        versions.write_json_log(self.spark, f"{self.root}/applied/{night.isoformat()}", record)
-        self.applied()
-        self._applied.append(record)
-        del out
-
-
-def start(
-    spark: SparkSession,
-    landing_dir: str,
-    state: StreamState,
-    checkpoint: str,
-    lateness_nights: int = 7,
-    files_per_trigger: int = 1,
-    available_now: bool = True,
-    schema: T.StructType = LANDED_SCHEMA,
-):
-    """Starts the streaming query over ``landing_dir``; returns the StreamingQuery.  ``schema``
-    may add partition columns of the landing layout to :data:`LANDED_SCHEMA`."""
-    stream = (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .option("latestFirst", "false")
-        .parquet(landing_dir)
-    )
+TEXT_COLUMNS = tuple(dict.fromkeys([*CLOUD_TEXT_COLUMNS, *ONPREM_TEXT_COLUMNS]))
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        state.record_batch(batch, batch_id)
-        state.apply_ready(lateness_nights)
 
-    writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+def export_stream(spark: SparkSession, folders: dict[str, str], files_per_batch: int) -> DataFrame:
+    """Rows of both feeds as they land, with ``feed`` and every text column of either."""
+    parts = []
+    for feed in FEEDS:
+        columns = CLOUD_TEXT_COLUMNS if feed == CLOUD else ONPREM_TEXT_COLUMNS
+        rows = (
+            spark.readStream.schema(export_schema(columns))
+            .option("maxFilesPerTrigger", files_per_batch).parquet(folders[feed])
+        )
+        missing = {c: F.lit(None).cast("string") for c in TEXT_COLUMNS if c not in columns}
+        parts.append(rows.withColumns({"feed": F.lit(feed), **missing}))
+    return parts[0].unionByName(parts[1])
+
+
+def record_batch(batch: DataFrame, batch_id: int, state_dir: str) -> None:
+    """Writes a batch's rows, then the record that makes them count."""
+    spark, tag = batch.sparkSession, f"{batch_id}-{uuid.uuid4().hex}"
+    path = f"{state_dir}/received/{tag}"
+    rows = versions.write_table(batch, path)
+    nights = sorted(r[0].isoformat() for r in rows.select("snapshot_date").distinct().collect())
+    versions.write_json_log(
+        spark, f"{state_dir}/received_log/{tag}", {"batch": batch_id, "path": path, "nights": nights}
+    )
 
 
-def finish(state: StreamState) -> DataFrame:
-    """Applies every remaining night in order once the input is exhausted; returns the final
-    dimension."""
-    state.apply_ready(None)
-    return state.current_dimension()
+def _log(spark: SparkSession, path: str) -> list[dict]:
+    return versions.read_json_log(spark, path) if versions.path_exists(spark, path) else []
+
+
+def received_batches(spark: SparkSession, state_dir: str) -> dict[int, dict]:
+    """One record per batch: the first by path, should a batch have been replayed."""
+    first: dict[int, dict] = {}
+    for r in sorted(_log(spark, f"{state_dir}/received_log"), key=lambda r: r["path"]):
+        first.setdefault(r["batch"], r)
+    return {b: r for b, r in first.items() if r["nights"]}
+
+
+def apply_nights(spark: SparkSession, dim: DataFrame, state_dir: str) -> DataFrame:
+    """The dimension after all nights received so far, starting from ``dim``."""
+    batches = received_batches(spark, state_dir)
+    if not batches:
+        return dim
+    rows = spark.read.parquet(*[r["path"] for r in batches.values()])
+    known = {(r["night"], r["base"], r["batches"]): r["version"]
+             for r in _log(spark, f"{state_dir}/applied")}
+    base, current = "", dim
+    for night in sorted({n for r in batches.values() for n in r["nights"]}):
+        n_batches = sum(r["nights"][0] <= night for r in batches.values())
+        version = known.get((night, base, n_batches))
+        if version is None:
+            version = _apply(spark, current, rows, dt.date.fromisoformat(night), state_dir)
+            record = {"night": night, "base": base, "batches": n_batches, "version": version}
+            versions.write_json_log(spark, f"{state_dir}/applied/{uuid.uuid4().hex}", record)
+        base, current = version, spark.read.parquet(version)
+    return current
+
+
+def _apply(
+    spark: SparkSession, current: DataFrame, rows: DataFrame, night: dt.date, state_dir: str
+) -> str:
+    folder = f"{state_dir}/nights/{night.isoformat()}-{uuid.uuid4().hex}"
+    tables = {}
+    for feed in FEEDS:
+        own = rows.filter(F.col("feed") == feed)
+        staged = staging.rows_of_night(own, staging.staging_night(own, night))
+        tables[feed] = staging.staged_values(staged, FEED_SPECS[feed])
+    nightly.reconcile_from_staging(
+        current, tables, default_run_time(night), folder, keep_winners=False
+    )
+    return f"{folder}/dimension"
+
+
+def receive(
+    spark: SparkSession, folders: dict[str, str], state_dir: str, files_per_batch: int = 1000
+) -> None:
+    """Records every export file that has landed since the last call, then returns."""
+    query = (
+        export_stream(spark, folders, files_per_batch)
+        .writeStream.foreachBatch(lambda batch, n: record_batch(batch, n, state_dir))
+        .option("checkpointLocation", f"{state_dir}/checkpoint")
+        .trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
 
 
 def stream_reconcile(
-    spark: SparkSession,
-    landing_dir: str,
-    base_dim: DataFrame,
-    state_dir: str,
-    lateness_nights: int = 7,
-    schema: T.StructType = LANDED_SCHEMA,
-    finish_input: bool = True,
+    spark: SparkSession, folders: dict[str, str], dim: DataFrame, state_dir: str
 ) -> DataFrame:
-    """Runs the stream over every file available now; with ``finish_input`` also applies the
-    remaining nights.  Returns the current dimension."""
-    state = StreamState(spark, f"{state_dir}/state", base_dim)
-    q = start(spark, landing_dir, state, f"{state_dir}/checkpoint", lateness_nights,
-              schema=schema)
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise q.exception()
-    return finish(state) if finish_input else state.current_dimension()
+    """Receives what has landed in the two feeds' ``folders`` and returns the dimension after it.
+    Call it again whenever more files have landed, with the same ``state_dir``."""
+    receive(spark, folders, state_dir)
+    return apply_nights(spark, dim, state_dir)
