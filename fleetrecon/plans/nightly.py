@@ -46,7 +46,9 @@ def load_staging(
         eff = exports.staging_night(feed, night)
         status = "loaded" if eff == night else "skipped"
         staged = staging.staged_values(staging.rows_of_night(src, eff), FEED_SPECS[feed])
-        staged = staged.withColumn("ingested_at", F.lit(load_time).cast("timestamp_ntz"))
+        # A skipped feed keeps the load time of the night its rows came with.
+        loaded_at = default_run_time(eff) if eff and status == "skipped" else load_time
+        staged = staged.withColumn("ingested_at", F.lit(loaded_at).cast("timestamp_ntz"))
         table = versions.write_table(staged, f"{run_dir}/staging/{feed}")
         tables[feed] = table
         rows = table.count() if status == "loaded" else 0
