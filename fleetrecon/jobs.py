@@ -330,17 +330,7 @@ def recover_blank_serials(spark, tables_dir) -> DataFrame:
 
 def kpi_trend(spark, tables_dir) -> DataFrame:
     """Dashboard measures of the replayed dimension after every night."""
-    ex = read_exports(spark, tables_dir)
-    dim = read_table(spark, tables_dir, "endpoint_dim")
-    hist = _history(ex, dim, versions.new_run_dir(spark, "kpi_trend"))
-    view = reports.reporting_view(hist, keep_stored=("snapshot_date",)).withColumnRenamed(
-        "stored_snapshot_date", "snapshot_date"
-    )
-    k = reports.kpis(view, by=["snapshot_date"])
-    return k.select(
-        "snapshot_date", "total_endpoints", "modern_management_rate", "os_compliance_rate",
-        "unassigned_devices_count",
-    )
+    return history.kpi_trend(read_exports(spark, tables_dir), _dim(spark, tables_dir))
 
 
 # --- reports --------------------------------------------------------------------------------
@@ -465,6 +455,19 @@ def offline_match_counts(spark, tables_dir, night=None) -> DataFrame:
     )
 
 
+def offline_match_by_key(spark, tables_dir, night=None, run_dir=None) -> DataFrame:
+    """The offline match with one row per loose key instead of one per pair: the rows on each side,
+    the match status and the merged fields.  Written as CSV and returned from it."""
+    from fleetrecon.sources.csv_files import read_csv_text, write_csv
+
+    s = _offline_inputs(spark, tables_dir, night, nulls_match=False)
+    rows = merge.match_by_key(s[CLOUD], s[ONPREM])
+    path = f"{run_dir or versions.new_run_dir(spark, 'offline_match_by_key')}/unified_endpoints"
+    write_csv(rows, path)
+    back = read_csv_text(spark, path, rows.columns)
+    return back.withColumns({c: F.col(c).cast("long") for c in ("n_sccm", "n_intune")})
+
+
 # --- history over all nights ----------------------------------------------------------------
 
 

@@ -128,6 +128,31 @@ def outer_match(
     return out.orderBy("ssot_serial_number") if sort else out
 
 
+def match_by_key(
+    cloud: DataFrame, onprem: DataFrame, key: str = "match_key", labels=OFFLINE_STATES
+) -> DataFrame:
+    """:func:`outer_match` with one row per key, so the output grows with the keys and not with
+    the pairs of a shared one: the rows on each side, the match status and the merged fields.
+
+    Each side is stood for by one whole row, the last by host name, system and user; one with a
+    host name goes before one without.  Missing keys match nothing and give one row per side."""
+    c = cloud.groupBy(F.col(key).alias("_key")).agg(
+        F.count(F.lit(1)).alias("_c"), F.max(F.struct("device_name", "os", "primary_user_email")).alias("c")
+    )
+    p = onprem.groupBy(F.col(key).alias("_key")).agg(
+        F.count(F.lit(1)).alias("_p"), F.max(F.struct("name", "operating_system", "primary_users")).alias("p")
+    )
+    present = {"in_sccm": F.col("_p").isNotNull().cast("int"), "in_intune": F.col("_c").isNotNull().cast("int")}
+    return p.join(c, "_key", "full_outer").withColumns(present).select(
+        F.col("_key").alias("ssot_serial_number"),
+        F.coalesce("c.device_name", "p.name").alias("ssot_hostname"),
+        F.coalesce("c.os", "p.operating_system").alias("ssot_os_name"),
+        F.coalesce("c.primary_user_email", "p.primary_users").alias("ssot_primary_user"),
+        F.coalesce("_p", F.lit(0)).alias("n_sccm"), F.coalesce("_c", F.lit(0)).alias("n_intune"),
+        management_state("in_sccm", "in_intune", labels).alias("match_status"),
+    )
+
+
 def outer_match_counts(cloud: DataFrame, onprem: DataFrame, key: str = "match_key") -> DataFrame:
     """Rows per match status of :func:`outer_match` without building the pairs: a key with m
     on-prem and n cloud rows adds m x n paired rows, or m (or n) unpaired ones."""

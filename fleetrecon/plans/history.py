@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from fleetrecon.functions.labels import management_state
 from fleetrecon.operators import dedup, dimension, merge, staging
 from fleetrecon.operators.sequence import number_rows
+from fleetrecon.plans import reports
 from fleetrecon.plans.reconcile import Exports, rule_columns
 from fleetrecon.spec import (
     CLOUD,
@@ -210,6 +211,39 @@ def dimension_history(exports: Exports, dim: DataFrame, unified: DataFrame | Non
     return out.select(NIGHT, *cols)
 
 
+def kpi_trend(exports: Exports, dim: DataFrame) -> DataFrame:
+    """Dashboard measures of the dimension after every night.
+
+    Whether a device counts towards a measure changes only with a new row of its own: the stored
+    one, then one for each night that exports it.  Every row gives the change against the row
+    before it.  The changes are summed per night and then over the nights, so devices need no row
+    for the nights between."""
+    columns = ["ssot_serial_number", *DIMENSION_ATTRIBUTES]
+    rows = dim.select(F.lit(None).cast("date").alias(NIGHT), *columns).union(
+        passing_all(unified_all(exports)).select(NIGHT, *columns)
+    )
+    unused = {"ssot_device_key": F.lit(None).cast("long"),
+              "modified_date": F.lit(None).cast("timestamp_ntz")}
+    view = reports.reporting_view(rows.withColumns(unused), keep_stored=(NIGHT,))
+    counted = {"total": F.lit(True), **reports.kpi_conditions()}
+    now = view.select(
+        "ssot_serial_number", F.col(f"stored_{NIGHT}").alias(NIGHT),
+        *[F.when(condition, 1).otherwise(0).alias(c) for c, condition in counted.items()],
+    )
+    device = Window.partitionBy("ssot_serial_number").orderBy(F.col(NIGHT).asc_nulls_first())
+    changes = now.select(NIGHT, *[(F.col(c) - F.lag(c, 1, 0).over(device)).alias(c) for c in counted])
+    no_change = exports.nights().select(NIGHT, *[F.lit(0).alias(c) for c in counted])
+    per_night = changes.union(no_change).groupBy(NIGHT).agg(*[F.sum(c).alias(c) for c in counted])
+    until = Window.orderBy(F.col(NIGHT).asc_nulls_first())  # one row per night
+    sums = per_night.select(NIGHT, *[F.sum(c).over(until).alias(c) for c in counted])
+    return sums.filter(F.col(NIGHT).isNotNull()).select(
+        NIGHT, F.col("total").alias("total_endpoints"),
+        reports.rate(F.col("modern"), F.col("total")).alias("modern_management_rate"),
+        reports.rate(F.col("compliant"), F.col("total")).alias("os_compliance_rate"),
+        F.col("unassigned").alias("unassigned_devices_count"),
+    )
+
+
 def attribute_periods(dim: DataFrame, hist: DataFrame) -> DataFrame:
     """The ledger of the dimension: a row for each device and unbroken run of versions with equal
     attributes.  ``dim`` is the version before the first night, ``hist`` holds those after each

@@ -107,11 +107,24 @@ def stale_audit(dim: DataFrame, as_of: Column | dt.datetime, days: int = 7) -> D
     ).filter(F.col("days_since_pipeline_sync") > F.lit(days))
 
 
+def kpi_conditions() -> dict[str, Column]:
+    """Which reporting-view rows count as modern, compliant and unassigned."""
+    return {
+        "modern": F.col("management_state").isin(list(MODERN_STATES)),
+        "compliant": equals_ignoring_case("clean_compliance_status", "Compliant"),
+        "unassigned": F.col("identity_assignment_status") == F.lit(UNASSIGNED),
+    }
+
+
+def rate(part: Column, total: Column) -> Column:
+    """``part`` as a share of ``total``; 0 of an empty total."""
+    return F.coalesce(F.try_divide(part.cast("double"), total), F.lit(0.0))
+
+
 def kpi_columns() -> list[Column]:
     """The dashboard measures as aggregate columns over reporting-view rows."""
     total = F.count(F.lit(1))
-    modern = F.count_if(F.col("management_state").isin(list(MODERN_STATES)))
-    compliant = F.count_if(equals_ignoring_case("clean_compliance_status", "Compliant"))
+    n = {name: F.count_if(condition) for name, condition in kpi_conditions().items()}
     last = F.max("last_sync_timestamp")
     # Put together from the parts, because date_format would go through the session's time zone.
     hour = F.hour(last)
@@ -122,15 +135,9 @@ def kpi_columns() -> list[Column]:
     )
     return [
         total.alias("total_endpoints"),
-        F.coalesce(F.try_divide(modern.cast("double"), total), F.lit(0.0)).alias(
-            "modern_management_rate"
-        ),
-        F.coalesce(F.try_divide(compliant.cast("double"), total), F.lit(0.0)).alias(
-            "os_compliance_rate"
-        ),
-        F.count_if(F.col("identity_assignment_status") == F.lit(UNASSIGNED)).alias(
-            "unassigned_devices_count"
-        ),
+        rate(n["modern"], total).alias("modern_management_rate"),
+        rate(n["compliant"], total).alias("os_compliance_rate"),
+        n["unassigned"].alias("unassigned_devices_count"),
         F.concat(
             F.lit("Last Sync: "),
             F.coalesce(last_text, F.lit("Unknown")),

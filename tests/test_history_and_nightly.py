@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetrecon import jobs
-from fleetrecon.plans import history
+from fleetrecon.plans import history, reports
 
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.001"])
@@ -36,16 +36,15 @@ def test_all_nights_unified_equals_each_night(spark, data_dir):
         assert part.exceptAll(one).count() == 0 and one.exceptAll(part).count() == 0
 
 
-def test_kpi_trend_last_night_matches_replayed_dimension(spark, data_dir, tmp_path):
-    from fleetrecon.plans import reports
-
-    tables = os.path.join(data_dir, "sf0.001")
-    trend = jobs.kpi_trend(spark, tables).orderBy(F.col("snapshot_date").desc()).first()
-    final = jobs.replay_snapshots(spark, tables, run_dir=str(tmp_path / "r"))
-    k = reports.kpis(reports.reporting_view(final)).first()
-    assert (trend.total_endpoints, trend.unassigned_devices_count) == (
-        k.total_endpoints, k.unassigned_devices_count)
-    assert trend.modern_management_rate == pytest.approx(k.modern_management_rate)
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+def test_kpi_trend_equals_the_measures_of_every_version(spark, data_dir, run_dir, folder):
+    tables = os.path.join(data_dir, folder)
+    jobs.replay_snapshots(spark, tables, run_dir=run_dir)
+    versions = spark.read.parquet(f"{run_dir}/dimension")
+    view = reports.reporting_view(versions, keep_stored=("snapshot_date",))
+    want = reports.kpis(view, by=["stored_snapshot_date"]).drop("last_sync_display")
+    got = jobs.kpi_trend(spark, tables)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
 
 
 def test_nightly_refresh_counts(spark, data_dir, tmp_path):

@@ -105,6 +105,19 @@ def test_offline_match_counts(spark):
                 for r in merge.outer_match_counts(sides["cloud"], sides["onprem"]).collect()}
         assert fast == counts
 
+        # One row per key stands for all of its pairs, with the fields of one of them.
+        pairs = m.drop("in_sccm", "in_intune").collect()
+        by_key = merge.match_by_key(sides["cloud"], sides["onprem"]).collect()
+        from_keys = dict.fromkeys(counts, 0)
+        for r in by_key:
+            from_keys[r.match_status] += max(r.n_sccm, 1) * max(r.n_intune, 1)
+            assert any(
+                (r.ssot_serial_number, r.ssot_hostname, r.match_status)
+                == (x.ssot_serial_number, x.ssot_hostname, x.match_status) for x in pairs
+            )
+        assert from_keys == counts
+        assert len(by_key) == len({(r.ssot_serial_number, r.match_status) for r in pairs})
+
 
 def test_empty_dimension_reports(spark):
     dim = empty_dimension(spark)
