@@ -21,6 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetrecon.llm.sampling import first_by_hash
 from fleetrecon.llm.words import words_of
 
 SYMBOLS = list(b"!#$%&*+/<=>@^_`{|}~")
@@ -114,7 +115,7 @@ def _sample(docs: DataFrame, n: int, among: DataFrame | None = None) -> np.ndarr
         return texts.map(lambda x: features(x).tobytes())
 
     ids = docs.select("id") if among is None else docs.select("id").join(among, "id", "left_semi")
-    chosen = ids.dropna().orderBy(F.xxhash64(F.lit("sample"), "id"), "id").limit(n).collect()
+    chosen = first_by_hash(ids.dropna(), F.xxhash64(F.lit("sample"), "id"), n, "id").collect()
     few = docs.sparkSession.createDataFrame(chosen, ids.schema)
     rows = docs.join(F.broadcast(few), "id", "left_semi").select("id", packed("text").alias("x"))
     found = [np.frombuffer(r.x, np.float32) for r in sorted(rows.collect())]

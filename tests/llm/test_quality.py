@@ -10,6 +10,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from fleetrecon.llm import quality, quality_rules, queries
+from fleetrecon.llm.sampling import first_by_hash
 from tests.llm.rows import documents, odd_documents
 
 
@@ -48,6 +49,13 @@ def test_risk_never_rewards_negative_loss():
     assert (model.scores(good) > 0.5).mean() > 0.9 and (model.scores(bad) < 0.5).mean() > 0.9
 
 
+def test_samples_are_the_smallest_hashes(spark):
+    rows, hashed = spark.range(20_000), F.xxhash64("id")
+    for n in (0, 1, 300, 30_000):
+        want = [r.id for r in rows.orderBy(hashed).collect()[:n]]
+        assert [r.id for r in first_by_hash(rows, hashed, n).collect()] == want
+
+
 def plain_counts(text):
     text = text or ""
     words = re.findall(r"[^\x20\x09-\x0D]+", text)
