@@ -60,6 +60,21 @@ def count_words(texts: DataFrame) -> DataFrame:
     return partial.groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def most_frequent(counts: DataFrame, size: int) -> DataFrame:
+    """The ``size`` most frequent words of (word, n), ties in order of the words.
+
+    A sort with a limit sends ``size`` rows of every partition to one place.  So the words are
+    counted by the number of binary digits of n first, and only those that can be among the most
+    frequent are sorted."""
+    by_digits = counts.groupBy(F.length(F.bin("n")).alias("digits")).count()
+    found, least = 0, 0
+    for digits, n in sorted(map(tuple, by_digits.collect()), reverse=True):  # 64 rows at most
+        found, least = found + n, 2 ** (digits - 1)
+        if found >= size:
+            break
+    return counts.filter(F.col("n") >= least).orderBy(F.col("n").desc(), "word").limit(size)
+
+
 def encode(docs: DataFrame, lexicon: list[bytes]) -> DataFrame:
     """(row, doc_id, held_out, ids, others): the lexicon ids of a document's words and its end,
     and its other words in order, joined by spaces.  ``row`` is unique."""
@@ -221,7 +236,7 @@ def score_texts(
     )
     counts = versions.write_table(count_words(docs.filter(~F.col("held_out"))), f"{run_dir}/counts")
     n_words, types = counts.agg(F.sum("n"), F.count("n")).first()
-    top = counts.orderBy(F.col("n").desc(), "word").limit(LEXICON).collect()  # a fixed size
+    top = most_frequent(counts, LEXICON).collect()  # a fixed size
     encoded = versions.write_table(encode(docs, [bytes(r.word) for r in top]), f"{run_dir}/encoded")
     learned = encoded.filter(~F.col("held_out"))
     ends = learned.count()

@@ -41,6 +41,16 @@ def test_counts_and_base_scores(spark, run_dir, monkeypatch, lexicon):
     assert all(r.score < 0 for r in got)
 
 
+def test_most_frequent_words(spark):
+    rows = [(f"w{i:02}".encode(), n) for i, n in enumerate([1, 8, 7, 8, 3, 4, 15, 16, 1, 4])]
+    counts = spark.createDataFrame(rows, "word binary, n long")
+    for size in (1, 3, 6, 9, 20):
+        want = sorted(rows, key=lambda r: (-r[1], r[0]))[:size]
+        got = class_lm.most_frequent(counts, size).collect()
+        assert [(bytes(r.word), r.n) for r in got] == want
+    assert class_lm.most_frequent(counts.limit(0), 3).count() == 0
+
+
 def test_probabilities_add_up_to_one(spark, run_dir, monkeypatch):
     """Texts of one word each, one for every type and one unseen: after the start of a text their
     probabilities, without that of the end after them, make a distribution with the empty text."""
