@@ -33,7 +33,10 @@ def quantized(vector: str, scale: int = 256) -> Column:
 
 
 def postings(vectors: pd.Series) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """(term, rows, weights) for each dimension with a weight other than zero."""
+    """(term, rows, weights) for each dimension with a weight other than zero.
+
+    A term that a quarter of all rows use, or more, comes with every row, zeros included: adding to
+    whole rows of scores is much faster than to picked ones."""
     lengths = vectors.map(len).to_numpy(int)
     weights = np.concatenate([np.asarray(v, np.int64) for v in vectors] or [np.zeros(0, np.int64)])
     rows = np.repeat(np.arange(len(lengths)), lengths)
@@ -43,7 +46,11 @@ def postings(vectors: pd.Series) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
     terms, rows, weights = (x[used][order] for x in (terms, rows, weights))
     cuts = np.flatnonzero(np.diff(terms)) + 1
     for t, r, w in zip(*(np.split(x, cuts) for x in (terms, rows, weights)), strict=True):
-        if len(t):
+        if 4 * len(t) >= len(lengths) and len(t):
+            every = np.zeros(len(lengths), np.int64)
+            every[r] = w
+            yield int(t[0]), np.arange(len(lengths)), every
+        elif len(t):
             yield int(t[0]), r, w
 
 

@@ -22,7 +22,7 @@ def test_search_equals_brute_force(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "CANDIDATES_IN_BLOCK", 40)
     monkeypatch.setattr(vector_search, "QUERIES_IN_BLOCK", 7)
     rng = random.Random(2)
-    rows = [(i, [rng.randrange(-3, 4) for _ in range(rng.choice([0, 3, 6, 6, 6]))]) for i in range(150)]
+    rows = [(i, [rng.randrange(-3, 4) for _ in range(rng.choice([0, 3, 6, 6, 6, 9]))]) for i in range(150)]
     rows += [(i, [1, 1, 1, 1, 1, 1]) for i in range(200, 290)]  # a very common vector
     table = spark.createDataFrame([*rows, (None, [1]), (999, None)], "vec_id long, vector array<long>")
     queries = [r for r in rows if r[0] % 10 == 0]
