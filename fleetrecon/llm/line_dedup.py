@@ -52,11 +52,14 @@ def drop_boilerplate_lines(
     text: str = "text",
     site: str = "source",
     max_ratio: float = 0.02,
-    min_pages: int = 10,
+    min_pages: int = 3,
 ) -> DataFrame:
     """One row per page: ``page``, a struct of all its columns as they were, and ``kept_text``,
     its text without the lines that :func:`site_boilerplate` finds for its site.
 
+    The share decides for sites of every size.  ``min_pages`` only keeps lines that two pages of a
+    small site have in common by chance, where one page is a large share already.
+
     The other lines keep their order and line breaks.  A NULL text stays NULL; a page of
     boilerplate alone gets an empty text.  Pages without a site form one site."""
     found = versions.write_table(

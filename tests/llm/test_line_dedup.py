@@ -46,6 +46,15 @@ def test_lines_above_the_ratio_go(spark, run_dir):
     assert text[500] == "copied page\nwith two lines"  # copies of one page are one page
 
 
+def test_small_sites(spark, run_dir):
+    # Pages made up for the test: one site with a footer, one whose pages share a line by chance.
+    footer = [(i, f"page {i}\nImprint | Contact", None, "footer", 0, None, 0) for i in range(5)]
+    clean = [(i, f"page {i}\n{'See below.' if i < 12 else i}", None, "clean", 0, None, 0) for i in range(10, 15)]
+    kept = drop_boilerplate_lines(documents(spark, footer + clean), run_dir)
+    got = {r.doc_id: r.kept_text for r in kept.select("page.doc_id", "kept_text").collect()}
+    assert got == {r[0]: f"page {r[0]}" for r in footer} | {r[0]: r[1] for r in clean}
+
+
 def test_empty_table(spark, run_dir):
     assert drop_boilerplate_lines(documents(spark, []), run_dir).count() == 0
 
