@@ -19,38 +19,12 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetrecon.llm.license_notices import NOTICES
+
 WIDTH = 5  # words in a shingle
 CERTAINTY = 0.999
 TEXTS_AT_ONCE = 200
 
-#: Short notices and standard headers by SPDX identifier.
-NOTICES: dict[str, tuple[str, ...]] = {
-    "MIT": (
-        "Released under the MIT License.",
-        "Licensed under the MIT License.",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
-        "software and associated documentation files",
-    ),
-    "Apache-2.0": (
-        "Licensed under the Apache License, Version 2.0.",
-        "Unless required by applicable law or agreed to in writing, software distributed under "
-        "the License is distributed on an \"AS IS\" BASIS",
-    ),
-    "GPL-3.0": (
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms "
-        "of the GNU General Public License as published by the Free Software Foundation, either "
-        "version 3 of the License",
-    ),
-    "BSD": (
-        "Redistribution and use in source and binary forms, with or without modification, are "
-        "permitted provided that the following conditions are met",
-    ),
-    "CC-BY-4.0": ("Licensed under CC BY 4.0.",),
-    "CC-BY-SA-4.0": ("Licensed under CC BY-SA 4.0.",),
-    "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0.",),
-}
-
 # Capitals become small letters, ASCII punctuation becomes a space.
 _PLAIN = bytes(
     b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256)
@@ -69,7 +43,8 @@ class Template:
     """A notice with the windows and bands that retrieve it."""
 
     def __init__(self, license_id: str, text: str, min_share: float):
-        self.license_id, self.hashes = license_id, np.unique(shingles(text))
+        self.license_id = license_id
+        self.hashes, self.places = np.unique(shingles(text), return_index=True)
         length = len(shingles(text))
         self.stride = max(1, length // 4)
         self.blocks = math.ceil((length + self.stride - 1) / self.stride)
@@ -80,6 +55,19 @@ class Template:
         self.minima = [order(self.hashes, k).min() for k in range(self.bands)]
 
 
+    def occurrence(self, hashes: np.ndarray) -> tuple[float, int, int]:
+        """(share, first and last + 1 place) of the template's shingles that stand in its order,
+        give or take a stride.  Others belong to a similar notice before or after it."""
+        at = np.flatnonzero(np.isin(hashes, self.hashes))
+        own = self.places[np.searchsorted(self.hashes, hashes[at])]
+        shift = at - own
+        low = np.sort(shift)
+        start = low[np.argmax(np.searchsorted(low, low + self.stride, "right") - np.arange(len(low)))]
+        ordered = (shift >= start) & (shift <= start + self.stride)
+        share = len(np.unique(own[ordered])) / len(self.hashes)
+        return share, int(at[ordered][0]), int(at[ordered][-1]) + 1
+
+
 def order(hashes: np.ndarray, k: int) -> np.ndarray:
     """The hashes in the k-th random order: multiplied by an odd number, modulo 2**64."""
     return hashes * np.uint64(xxhash.xxh64_intdigest(b"order", k) | 1)
@@ -106,17 +94,38 @@ def find(hashes: np.ndarray, templates: Sequence[Template], min_share: float) ->
             yield template, int(i) * stride, (int(i) + blocks) * stride
 
 
+def best_at_each_place(matches: set[tuple], reach: int) -> dict[str, tuple[float, int]]:
+    """(containment, first word) by license, from all matches in a text: (share in order, first and
+    last + 1 shingle, license, containment), none of them longer than ``reach``.
+
+    Two matches are at the same place if they share more than half of the longer one.  There the
+    higher share wins, then the longer match; the other license is only similar."""
+    best: dict[str, tuple[float, int]] = {}
+    kept: dict[int, list[tuple]] = {}
+    for _, first, last, name, share in sorted(matches, key=lambda m: (-m[0], m[1] - m[2], m)):
+        near = (x for k in (-1, 0, 1) for x in kept.get(first // reach + k, ()))
+        if all(
+            other == name or 2 * (min(last, end) - max(first, start)) <= max(last - first, end - start)
+            for start, end, other in near
+        ):
+            kept.setdefault(first // reach, []).append((first, last, name))
+            best[name] = max(best.get(name, (0.0, 0)), (share, -first))
+    return {name: (share, -first) for name, (share, first) in best.items()}
+
+
 def scan_licenses(
     docs: DataFrame, notices: Mapping[str, Sequence[str]] = NOTICES,
     doc_id: str = "doc_id", text: str = "text", min_share: float = 0.8,
 ) -> DataFrame:
     """One row per document and license found in it: ``doc_id``, ``license_id``, ``containment``
     (the largest share of a notice's shingles found together) and ``start_word``, where that
-    begins, from 0.
+    begins, from 0.  Where notices of several licenses match the same place, the one with the
+    highest containment counts.
 
     Case and ASCII punctuation don't matter.  Notices need WIDTH words at least.  Documents
     without a notice, NULL and empty texts give no row; repeated rows give repeated results."""
     templates = [Template(k, x, min_share) for k, texts in notices.items() for x in texts]
+    reach = max((x.blocks * x.stride for x in templates), default=1)
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -125,7 +134,7 @@ def scan_licenses(
                 each = [shingles(x) for x in part["text"]]
                 ends = np.cumsum([len(x) for x in each])
                 hashes = np.concatenate(each)
-                best: dict[tuple[int, str], tuple[float, int]] = {}
+                matches: dict[int, set[tuple]] = {}
                 for template, first, last in find(hashes, templates, min_share) if len(hashes) else ():
                     # A window may reach into the next text; each is judged by its own part.
                     for i in range(np.searchsorted(ends, first, "right"), len(each)):
@@ -133,18 +142,23 @@ def scan_licenses(
                         if start >= last:
                             break
                         low = max(first, start)
-                        there = np.isin(hashes[low : min(last, ends[i])], template.hashes)
-                        inside = np.unique(hashes[low : min(last, ends[i])][there])
-                        share = len(inside) / len(template.hashes)
+                        window = hashes[low : min(last, ends[i])]
+                        share = np.isin(template.hashes, window).sum() / len(template.hashes)
                         if share >= min_share:
-                            found = (share, -int(low + there.argmax() - start))
-                            key = (i, template.license_id)
-                            best[key] = max(best.get(key, found), found)
+                            fit, begin, end = template.occurrence(window)
+                            begin, end = (int(x + low - start) for x in (begin, end))
+                            match = fit, begin, end, template.license_id, float(share)
+                            matches.setdefault(i, set()).add(match)
+                found = [
+                    (part["doc_id"].iloc[i], name, *best)
+                    for i, of_text in matches.items()
+                    for name, best in best_at_each_place(of_text, reach).items()
+                ]
+                ids, names, shares, starts = zip(*found, strict=True) if found else ((),) * 4
                 yield pd.DataFrame({
-                    "doc_id": pd.array([part["doc_id"].iloc[i] for i, _ in best], "Int64"),
-                    "license_id": pd.Series([x for _, x in best], dtype=object),
-                    "containment": [share for share, _ in best.values()],
-                    "start_word": [-start for _, start in best.values()],
+                    "doc_id": pd.array(ids, "Int64"), "license_id": pd.Series(names, dtype=object),
+                    "containment": pd.Series(shares, dtype=float),
+                    "start_word": pd.Series(starts, dtype="int64"),
                 })
 
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))

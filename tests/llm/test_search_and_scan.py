@@ -61,8 +61,11 @@ def plain_scan(text, notices, least=0.8):
 
 
 def test_notices_are_found_anywhere(spark):
+    # Licenses without relatives among them, so that every match counts.
+    names = ("MIT", "Apache-2.0", "GPL-3.0", "BSD", "CC-BY-4.0", "CC-BY-SA-4.0", "CC-BY-NC-4.0")
+    notices = {name: licenses.NOTICES[name] for name in names}
     rows, at = [], 0
-    for name, texts in licenses.NOTICES.items():
+    for name, texts in notices.items():
         for notice in texts:
             for before in (0, 1, 17, 333):
                 changed = notice.upper() if before == 17 else notice.replace(" copy", " copies")
@@ -71,12 +74,29 @@ def test_notices_are_found_anywhere(spark):
     rows += [(r[0] + 10_000, *r[1:]) for r in odd_documents()]
     rows.append((5_000, "All rights reserved. Licensed under other terms.", None, None, 0, None, 0))
     got = {}
-    for r in licenses.scan_licenses(documents(spark, rows)).collect():
+    for r in licenses.scan_licenses(documents(spark, rows), notices).collect():
         got.setdefault(r.doc_id, {})[r.license_id] = r.containment
-    want = {r[0]: found for r in rows if (found := plain_scan(r[1], licenses.NOTICES))}
+    want = {r[0]: found for r in rows if (found := plain_scan(r[1], notices))}
     assert {k: set(v) for k, v in got.items()} == {k: set(v) for k, v in want.items()}
     assert len(want) >= 0.9 * at
 
 
+def test_every_notice_gets_its_own_name(spark):
+    cases = [(name, x) for name, texts in licenses.NOTICES.items() for x in texts]
+    cases += [
+        ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+        ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of "
+         "the GNU General Public License as published by the Free Software Foundation; either version 2 of the "
+         "License, or (at your option) any later version."),
+    ]
+    rows = [(i, f"{prose(i, 9)} {x} {prose(i, 30)}", None, None, 0, None, 0) for i, (_, x) in enumerate(cases)]
+    both = " ".join(licenses.NOTICES[x][1] for x in ("GPL-2.0", "GPL-3.0"))  # one after the other
+    got = {}
+    for r in licenses.scan_licenses(documents(spark, [*rows, (-1, both, None, None, 0, None, 0)])).collect():
+        got.setdefault(r.doc_id, set()).add(r.license_id)
+    assert got.pop(-1) == {"GPL-2.0", "GPL-3.0"}
+    assert got == {i: {name} for i, (name, _) in enumerate(cases)}
+
+
 def test_scan_of_an_empty_table(spark):
     assert licenses.scan_licenses(documents(spark, [])).count() == 0
