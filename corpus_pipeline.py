@@ -33,10 +33,22 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest id."""
-    groups = simhash.simhash_groups(docs, new_run_dir(spark, "pipeline_duplicates"))
-    copies = groups.filter(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near duplicates, the one with the smallest id.
+
+    Rows are told apart by a number of their own, as ids may be repeated or NULL."""
+    run_dir = new_run_dir(spark, "pipeline_duplicates")
+    rows = write_table(
+        docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")),
+        f"{run_dir}/rows",
+    )
+    groups = simhash.simhash_groups(rows, run_dir, doc_id="row", text="doc.text")
+    ids = rows.select("row", F.col("doc.doc_id").alias("id"))
+    first = F.min(F.struct(F.col("id").isNull(), "id", "row")).getField("row")
+    kept = (
+        groups.select(F.col("doc_id").alias("row"), "component_id").join(ids, "row")
+        .groupBy("component_id").agg(first.alias("row"))
+    )
+    return rows.join(kept, "row", "left_semi").select("doc.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

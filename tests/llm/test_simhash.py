@@ -8,6 +8,7 @@ import re
 import numpy as np
 import xxhash
 
+import corpus_pipeline
 from fleetrecon.llm import simhash
 from tests.llm.rows import documents, odd_documents, prose
 
@@ -84,3 +85,11 @@ def test_null_ids_and_empty_tables(spark, run_dir):
     found = {(r.doc_id, r.component_id) for r in simhash.simhash_groups(docs, run_dir).collect()}
     assert found == {(None, 3), (3, 3), (None, None)}
     assert simhash.simhash_groups(documents(spark, []), f"{run_dir}/none").count() == 0
+
+
+def test_one_row_of_each_group_stays(spark):
+    texts = [prose(i, 60) for i in range(4)]
+    ids = [(7, 0), (7, 0), (3, 1), (5, 1), (None, 1), (None, 2), (None, 2), (9, 3)]
+    rows = [(i, texts[k], None, "a", 0, None, k) for i, k in ids]
+    kept = corpus_pipeline.keep_one_of_each_group(spark, documents(spark, rows), "")
+    assert sorted((r.target, r.doc_id) for r in kept.collect()) == [(0, 7), (1, 3), (2, None), (3, 9)]
