@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetrecon.jobs import read_table
 from fleetrecon.llm import (
+    alignment,
     class_lm,
     licenses,
     line_dedup,
@@ -19,6 +20,7 @@ from fleetrecon.llm import (
     packing,
     quality,
     quality_rules,
+    secrets,
     simhash,
     token_files,
     vector_search,
@@ -123,3 +125,32 @@ def pack_sequences(spark, tables_dir) -> DataFrame:
     """Packs the token ids of all documents into sequences of 1024."""
     docs = read_table(spark, tables_dir, "documents")
     return packing.pack_documents(docs, new_run_dir(spark, "pack_sequences"))
+
+
+def aligned_tokens(spark, tables_dir) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document, and how usual the linked
+    pairs of tokens are in the whole table."""
+    run_dir = new_run_dir(spark, "aligned_tokens")
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    aligned = alignment.align_texts(read_table(spark, tables_dir, "documents"))
+    aligned = write_table(
+        aligned.withColumn("groups_sha256", digest).drop("groups"), f"{run_dir}/aligned"
+    )
+    return alignment.link_statistics(aligned, run_dir)
+
+
+def secret_spans(spark, tables_dir) -> DataFrame:
+    """Where every document holds secrets, with counts and a digest of the three plain kinds."""
+    found = secrets.find_secrets(read_table(spark, tables_dir, "documents"))
+    plain = ("assign", "access", "hex")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x.kind, x.start, x.end)), ",")
+
+    return found.select(
+        "doc_id",
+        *[F.size(F.filter("spans", lambda x: x.kind == kind)).cast("long").alias(f"n_{kind}")
+          for kind in plain],
+        F.sha2(listed(F.filter("spans", lambda x: x.kind.isin(*plain))), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
