@@ -124,11 +124,16 @@ def _grouped(lists: pa.ListArray, last: pa.ChunkedArray) -> pa.ListArray:
     return _lists(np.diff(ends, prepend=-1), lists.values)
 
 
-def _counted(groups: pa.ListArray, crowded: np.ndarray, name: str) -> pa.Table:
-    """(group, id, count) for every token; equal tokens of a crowded group give one row."""
-    group, count = pc.list_parent_indices(groups), f"n_{name}"
-    rows = pa.table({"group": group, name: groups.values, count: np.ones(len(group), np.int64)})
-    many = crowded[group.to_numpy()]
+def _counted(groups: pa.ListArray, links: np.ndarray, name: str) -> pa.Table:
+    """(group, id, count) for the tokens of groups with several ``links``; equal tokens of a crowded
+    group give one row."""
+    count, group = f"n_{name}", pc.list_parent_indices(groups).to_numpy()
+    several = np.flatnonzero(links[group] > 1)
+    group = group[several]
+    rows = pa.table({
+        "group": group, name: groups.values.to_numpy()[several], count: np.ones(len(group), np.int64)
+    })
+    many = links[group] > CROWDED
     if not many.any():
         return rows
     by_id = rows.filter(pa.array(many)).group_by(["group", name], use_threads=False)
@@ -149,13 +154,18 @@ def align(a: pa.ListArray, b: pa.ListArray, first: pa.Array, second: pa.Array) -
     spelled = pc.binary_join_element_wise(
         spell(in_a, _numerals(len(first)), ","), spell(in_b, _numerals(len(second)), ","), "|"
     )
-    linked = _counted(in_a, links > CROWDED, "a").join(
-        _counted(in_b, links > CROWDED, "b"), "group", join_type="inner", use_threads=False
+    linked = _counted(in_a, links, "a").join(
+        _counted(in_b, links, "b"), "group", join_type="inner", use_threads=False
+    )
+    single = np.flatnonzero(links == 1)  # most groups: one token of either
+    first_ids, second_ids = (
+        np.concatenate([x.values.to_numpy()[x.offsets.to_numpy()[single]], linked[name].to_numpy()])
+        for x, name in ((in_a, "a"), (in_b, "b"))
     )
     pairs = pa.table({
-        "doc": doc[linked["group"].to_numpy()],
-        "pair": (linked["a"].to_numpy().astype(np.int64) << 32) + linked["b"].to_numpy(),
-        "n": pc.multiply(linked["n_a"], linked["n_b"]),
+        "doc": doc[np.concatenate([single, linked["group"].to_numpy()])],
+        "pair": (first_ids.astype(np.int64) << 32) + second_ids,
+        "n": np.concatenate([np.ones(len(single), np.int64), pc.multiply(linked["n_a"], linked["n_b"])]),
     }).group_by(["doc", "pair"], use_threads=False).aggregate([("n", "sum")])
     by_doc = np.argsort(pairs["doc"].to_numpy(), kind="stable")
     n_pairs = np.bincount(pairs["doc"].to_numpy(), minlength=len(a))
