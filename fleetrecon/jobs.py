@@ -8,15 +8,16 @@ next morning, and jobs that write put their output in a fresh run folder under t
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetrecon.functions.text import loose_key, null_tokens, serial_key
 from fleetrecon.operators import dedup, dimension, merge, staging
-from fleetrecon.plans import history, nightly, quality, reports, versions
+from fleetrecon.plans import history, inventory, nightly, quality, reports, sharing, versions
 from fleetrecon.plans.reconcile import Exports, default_run_time, unified_staging as _unified
-from fleetrecon.plans.reconcile import keyed, winners
+from fleetrecon.plans.reconcile import keyed, rule_columns, winners
 from fleetrecon.sources import landing as landing_files
 from fleetrecon.spec import (
     CLOUD,
@@ -227,43 +228,50 @@ def reconcile_endpoints(spark, tables_dir, night=None, run_time=None, run_dir=No
     a fresh folder and returns it read back."""
     ex = read_exports(spark, tables_dir)
     night = _night(ex, night)
-    dim = read_table(spark, tables_dir, "endpoint_dim")
+    dim = _dim(spark, tables_dir)
+    dimension.require_valid(dim)
     run_dir = run_dir or versions.new_run_dir(spark, "reconcile_endpoints")
-    tables = {
-        f: staging.staged_values(
-            staging.rows_of_night(ex.of(f), ex.staging_night(f, night)), FEED_SPECS[f]
-        )
-        for f in FEEDS
-    }
-    out = nightly.reconcile_from_staging(
-        dim, tables, run_time or default_run_time(night), run_dir
-    )
-    return out["dimension"]
+    best = {f: winners(ex, f, night, counts=False, columns=rule_columns(f)) for f in FEEDS}
+    return nightly.reconcile(dim, best, run_time or default_run_time(night), run_dir)[0]
 
 
-def nightly_refresh(spark, tables_dir, night=None, run_time=None, run_dir=None) -> DataFrame:
-    """The whole nightly job from exports to a new dimension version; one row of counts."""
+def nightly_refresh(spark, tables_dir, night=None, run_time=None, root=None) -> DataFrame:
+    """The whole nightly job from exports to a new dimension version; one row of counts.  With a
+    lasting ``root``, the run goes on from the version published there, and reports given the same
+    ``root`` read the new one."""
     ex = read_exports(spark, tables_dir)
-    night = _night(ex, night)
-    dim = read_table(spark, tables_dir, "endpoint_dim")
-    return nightly.nightly_refresh(dim, ex, night, run_time, run_dir)
+    root = root or versions.new_run_dir(spark, "nightly_refresh")
+    return nightly.nightly_refresh(_dim(spark, tables_dir), ex, _night(ex, night), run_time, root)
 
 
-def replay_snapshots(spark, tables_dir, run_dir=None) -> DataFrame:
+def replay_snapshots(spark, tables_dir, root=None) -> DataFrame:
     """The dimension rebuilt by applying every night in date order to the stored one.
 
-    All nights are computed in one set-based job (see :mod:`fleetrecon.plans.history`); the
-    dimension after each night is written as its own version folder (``snapshot_date=<night>``)
-    and the applied nights are logged.  Returns the version after the last night."""
-    ex = read_exports(spark, tables_dir)
-    dim = read_table(spark, tables_dir, "endpoint_dim")
-    run_dir = run_dir or versions.new_run_dir(spark, "replay_snapshots")
-    hist = _history(ex, dim, run_dir)
-    hist.write.partitionBy("snapshot_date").parquet(f"{run_dir}/dimension")
+    All nights are computed in one set-based job (see :mod:`fleetrecon.plans.history`) and published
+    below ``root``, each as a version of its own.  Returns the version after the last night."""
+    root = root or versions.new_run_dir(spark, "replay_snapshots")
+    return _replay(read_exports(spark, tables_dir), _dim(spark, tables_dir), root)
+
+
+def _replay(ex: Exports, dim: DataFrame, root: str) -> DataFrame:
     nights = ex.night_list()
-    versions.write_json_log(spark, f"{run_dir}/applied_nights", {"nights": nights})
-    last = nights[-1]
-    return spark.read.parquet(f"{run_dir}/dimension/snapshot_date={last.isoformat()}")
+    if not nights:
+        return dim
+    # Rebalancing gives each night few files of a sensible size, and more than one if it is large.
+    hist = _history(ex, dim, root).hint("rebalance", "snapshot_date")
+    hist.write.partitionBy("snapshot_date").parquet(f"{root}/dimension")
+    nightly.publish(dim.sparkSession, root, *[
+        {"night": n.isoformat(), "dimension": f"{root}/dimension/snapshot_date={n.isoformat()}"} for n in nights
+    ])
+    return nightly.published_dimension(dim.sparkSession, root)
+
+
+def initial_load(spark, tables_dir, root=None) -> DataFrame:
+    """A first deployment: creates empty staging tables and an empty dimension, then builds the
+    dimension from the exports of all nights.  The stored dimension is not read."""
+    root = root or versions.new_run_dir(spark, "initial_load")
+    tables = versions.init_tables(spark, f"{root}/tables")
+    return _replay(read_exports(spark, tables_dir), spark.read.parquet(tables["dimension"]), root)
 
 
 def _history(ex: Exports, dim: DataFrame, run_dir: str) -> DataFrame:
@@ -274,11 +282,9 @@ def _history(ex: Exports, dim: DataFrame, run_dir: str) -> DataFrame:
     return history.dimension_history(ex, dim, unified, violations)
 
 
-def replay_nightly_loop(spark, tables_dir, run_dir=None) -> DataFrame:
+def replay_nightly_loop(spark, tables_dir, root=None) -> DataFrame:
     """The same replay run as the literal nightly job, one night after another."""
-    ex = read_exports(spark, tables_dir)
-    dim = read_table(spark, tables_dir, "endpoint_dim")
-    return nightly.replay_nights(dim, ex, run_dir)
+    return nightly.replay_nights(_dim(spark, tables_dir), read_exports(spark, tables_dir), root)
 
 
 def catch_up_refresh(spark, tables_dir, root=None) -> DataFrame:
@@ -288,15 +294,38 @@ def catch_up_refresh(spark, tables_dir, root=None) -> DataFrame:
     return nightly.catch_up(_dim(spark, tables_dir), read_exports(spark, tables_dir), root)
 
 
+def refresh_and_audit(spark, tables_dir, root=None) -> DataFrame:
+    """Brings the dimension up to the latest night, then audits what was published: devices per
+    management state, gaps in the data, and devices that no run has matched for over a week."""
+    root = root or versions.new_run_dir(spark, "refresh_and_audit")
+    catch_up_refresh(spark, tables_dir, root)
+    reporting_view(spark, tables_dir, root)
+    last = nightly.published_runs(spark, root)[-1:]
+    night = dt.date.fromisoformat(last[0]["night"]) if last else dt.date.min
+    return reports.fleet_audit(_dim(spark, tables_dir, root), default_run_time(night))
+
+
+def _landed(tables_dir: str) -> dict[str, str]:
+    """Patterns of both feeds' exports that fit a table of one file as well as a folder of files."""
+    return {f: f"{tables_dir.rstrip('/')}/{f}_export*" for f in FEEDS}
+
+
+def stream_latest_per_serial(spark, tables_dir, state_dir=None) -> DataFrame:
+    """The winning export row of every night, feed and serial, kept up to date as files land.  With a
+    lasting ``state_dir``, only files not yet seen are read."""
+    from fleetrecon.streaming import reconcile_stream
+
+    state_dir = state_dir or versions.new_run_dir(spark, "stream_latest_per_serial")
+    return reconcile_stream.latest_per_serial(spark, _landed(tables_dir), state_dir)
+
+
 def stream_reconcile(spark, tables_dir, state_dir=None) -> DataFrame:
     """The dimension after all export files that have landed, read as a stream.  With a lasting
     ``state_dir``, only files not yet seen are read."""
     from fleetrecon.streaming import reconcile_stream
 
-    # The pattern fits a table of one file as well as a folder of files.
-    folders = {f: f"{tables_dir.rstrip('/')}/{f}_export*" for f in FEEDS}
     state_dir = state_dir or versions.new_run_dir(spark, "stream_reconcile")
-    return reconcile_stream.stream_reconcile(spark, folders, _dim(spark, tables_dir), state_dir)
+    return reconcile_stream.stream_reconcile(spark, _landed(tables_dir), _dim(spark, tables_dir), state_dir)
 
 
 def dimension_as_of(spark, tables_dir, night=dt.date(2026, 11, 7)) -> DataFrame:
@@ -333,66 +362,87 @@ def kpi_trend(spark, tables_dir) -> DataFrame:
     return history.kpi_trend(read_exports(spark, tables_dir), _dim(spark, tables_dir))
 
 
-# --- reports --------------------------------------------------------------------------------
+# --- reports (of the dimension published below ``root``, or else of the stored one) ------------
 
 
-def _dim(spark, tables_dir) -> DataFrame:
-    return read_table(spark, tables_dir, "endpoint_dim")
+def _dim(spark, tables_dir, root=None) -> DataFrame:
+    """The dimension that the last run below ``root`` published; the stored one without a run."""
+    published = nightly.published_dimension(spark, root) if root else None
+    return read_table(spark, tables_dir, "endpoint_dim") if published is None else published
 
 
-def reporting_view(spark, tables_dir) -> DataFrame:
+def validate_dimension(spark, tables_dir, root=None, run_dir=None) -> DataFrame:
+    """Rows of the dimension that break each rule of its table definition.  The rows themselves are
+    listed in ``faults`` in the run's folder; a dimension that has any is not updated."""
+    run_dir = run_dir or versions.new_run_dir(spark, "validate_dimension")
+    faults = versions.write_table(
+        dimension.table_faults(_dim(spark, tables_dir, root)), f"{run_dir}/faults"
+    )
+    rules = spark.createDataFrame([(r,) for r in dimension.TABLE_RULES], "rule string")
+    return rules.join(faults.groupBy("rule").count(), "rule", "left").select(
+        "rule", F.coalesce("count", F.lit(0)).alias("n_rows")
+    )
+
+
+def reporting_view(spark, tables_dir, root=None) -> DataFrame:
     """The dashboard view, also registered as a temporary view."""
-    return reports.publish_view(reports.reporting_view(_dim(spark, tables_dir)))
+    return reports.publish_view(reports.reporting_view(_dim(spark, tables_dir, root)))
 
 
-def state_audit(spark, tables_dir) -> DataFrame:
+def state_audit(spark, tables_dir, root=None) -> DataFrame:
     """Device count and share per presence-flag pair."""
-    return reports.state_audit(_dim(spark, tables_dir))
+    return reports.state_audit(_dim(spark, tables_dir, root))
 
 
-def gap_audit(spark, tables_dir, placeholder=None) -> DataFrame:
+def gap_audit(spark, tables_dir, placeholder=None, root=None) -> DataFrame:
     """One-row integrity audit of the dimension."""
-    dim = _dim(spark, tables_dir)
+    dim = _dim(spark, tables_dir, root)
     return reports.gap_audit(dim, placeholder) if placeholder else reports.gap_audit(dim)
 
 
-def stale_audit(spark, tables_dir, as_of=None, days=7) -> DataFrame:
+def stale_audit(spark, tables_dir, as_of=None, days=7, root=None) -> DataFrame:
     """Rows not reconciled for more than ``days`` calendar days before ``as_of``; by default
     as of the dimension's latest reconcile time."""
-    dim = _dim(spark, tables_dir)
+    dim = _dim(spark, tables_dir, root)
     if as_of is None:
         as_of = dim.agg(F.max("modified_date")).scalar()
     return reports.stale_audit(dim, as_of, days)
 
 
-def kpi_summary(spark, tables_dir) -> DataFrame:
+def kpi_summary(spark, tables_dir, root=None) -> DataFrame:
     """The five dashboard measures over the reporting view."""
-    return reports.kpis(reports.reporting_view(_dim(spark, tables_dir)))
+    return reports.kpis(reports.reporting_view(_dim(spark, tables_dir, root)))
 
 
-def kpi_by_slice(spark, tables_dir, by="os_family", where=None) -> DataFrame:
+def kpi_by_slice(spark, tables_dir, by="os_family", where=None, root=None) -> DataFrame:
     """The dashboard measures for each value of a slice column."""
-    return reports.kpis(reports.reporting_view(_dim(spark, tables_dir)), by=[by], where=where)
+    return reports.kpis(reports.reporting_view(_dim(spark, tables_dir, root)), by=[by], where=where)
 
 
-def compliance_exceptions(spark, tables_dir) -> DataFrame:
+def kpi_cube(spark, tables_dir, root=None) -> DataFrame:
+    """The dashboard measures per OS family, per manufacturer, for both together and in total."""
+    view = reports.reporting_view(_dim(spark, tables_dir, root))
+    return reports.kpi_cube(view, ("os_family", "hardware_manufacturer"))
+
+
+def compliance_exceptions(spark, tables_dir, root=None) -> DataFrame:
     """Devices with a present, non-compliant status."""
-    return reports.compliance_exceptions(_dim(spark, tables_dir))
+    return reports.compliance_exceptions(_dim(spark, tables_dir, root))
 
 
-def ownerless_devices(spark, tables_dir) -> DataFrame:
+def ownerless_devices(spark, tables_dir, root=None) -> DataFrame:
     """Devices with no owner in the view."""
-    return reports.ownerless_devices(reports.reporting_view(_dim(spark, tables_dir)))
+    return reports.ownerless_devices(reports.reporting_view(_dim(spark, tables_dir, root)))
 
 
-def user_device_counts(spark, tables_dir) -> DataFrame:
+def user_device_counts(spark, tables_dir, root=None) -> DataFrame:
     """Devices per primary user."""
-    return reports.user_device_counts(_dim(spark, tables_dir))
+    return reports.user_device_counts(_dim(spark, tables_dir, root))
 
 
-def hostname_collisions(spark, tables_dir) -> DataFrame:
+def hostname_collisions(spark, tables_dir, root=None) -> DataFrame:
     """Host names carried by several dimension rows."""
-    return reports.hostname_collisions(_dim(spark, tables_dir))
+    return reports.hostname_collisions(_dim(spark, tables_dir, root))
 
 
 def baseline_drift(spark, tables_dir, night=None, run_time=None, run_dir=None) -> DataFrame:
@@ -504,6 +554,11 @@ def quarantine_history(spark, tables_dir) -> DataFrame:
     return history.quarantine_history(history.violations_all(history.unified_all(ex)))
 
 
+def compliance_episodes(spark, tables_dir) -> DataFrame:
+    """Unbroken runs of nights on which a device fails compliance, and what ended them."""
+    return history.compliance_episodes(read_exports(spark, tables_dir))
+
+
 def dimension_changes(spark, tables_dir, night=None) -> DataFrame:
     """Field-level change log of a night's upsert for existing devices."""
     ex = read_exports(spark, tables_dir)
@@ -511,6 +566,22 @@ def dimension_changes(spark, tables_dir, night=None) -> DataFrame:
     return dimension.attribute_changes(_dim(spark, tables_dir), passing)
 
 
+def full_fleet_inventory(spark, tables_dir, night=None, run_dir=None) -> DataFrame:
+    """All machines of a night, those without a usable serial included.  Rows that have no host name
+    either are listed in ``unidentified`` in the run's folder."""
+    ex = read_exports(spark, tables_dir)
+    machines, lost = inventory.full_inventory(ex, _night(ex, night))
+    run_dir = run_dir or versions.new_run_dir(spark, "full_fleet_inventory")
+    versions.write_table(lost, f"{run_dir}/unidentified")
+    return machines
+
+
+def share_safe_exports(spark, tables_dir, secret: bytes | None = None) -> DataFrame:
+    """Both exports with pseudonyms for serials, host names and users.  Without a ``secret``, a new one
+    is drawn and forgotten, so that nobody can link two such copies."""
+    return sharing.share_safe(read_exports(spark, tables_dir), secret or secrets.token_bytes(32))
+
+
 # --- export audits --------------------------------------------------------------------------
 
 
@@ -631,8 +702,6 @@ def reconcile_by_mapping(spark, tables_dir, night=None) -> DataFrame:
     night = _night(ex, night)
     mapping = read_table(spark, tables_dir, "field_mapping").collect()
     rules = merge.rules_from_mapping(mapping)
-    from fleetrecon.plans.reconcile import rule_columns
-
     w = {f: winners(ex, f, night, counts=False, columns=rule_columns(f, rules)) for f in FEEDS}
     return merge.unify_winners(w, rules)
 
@@ -680,14 +749,27 @@ def parse_exports(spark, tables_dir) -> DataFrame:
 def profile_exports(spark, tables_dir, run_dir=None) -> DataFrame:
     """Column dictionary of the landing exports, also written as CSV to the run folder."""
     discover_exports(spark, tables_dir)
-    prof = landing_files.profile_exports(_landing(spark, tables_dir))
-    run_dir = run_dir or versions.new_run_dir(spark, "profile_exports")
     from fleetrecon.sources.csv_files import write_csv
 
+    run_dir = run_dir or versions.new_run_dir(spark, "profile_exports")
+    prof = versions.write_table(
+        landing_files.profile_exports(_landing(spark, tables_dir)), f"{run_dir}/profile"
+    )
+
     write_csv(prof, f"{run_dir}/column_dictionary")
     return prof
 
 
+def sample_exports(spark, tables_dir, n=5, run_dir=None) -> DataFrame:
+    """The first ``n`` records of every export file under its own header, for mapping its columns.
+    Files that can't be read are listed in ``unreadable`` in the run's folder."""
+    discover_exports(spark, tables_dir)
+    landing = _landing(spark, tables_dir)
+    run_dir = run_dir or versions.new_run_dir(spark, "sample_exports")
+    versions.write_table(landing_files.unreadable_files(landing), f"{run_dir}/unreadable")
+    return landing_files.sample_records(landing, n)
+
+
 def validate_export_headers(spark, tables_dir) -> DataFrame:
     """Header check of each readable landing CSV against the staging schemas."""
     return landing_files.validate_export_headers(_landing(spark, tables_dir))
@@ -721,7 +803,8 @@ def reconcile_landing_folder(
         )
         for f in FEEDS
     }
-    return nightly.reconcile_from_staging(dim, tables, run_time, run_dir, keep_winners=False)["dimension"]
+    dimension.require_valid(dim)
+    return nightly.reconcile(dim, nightly.winning_rows(tables), run_time, run_dir)[0]
 
 
 def stage_landing_exports(spark, tables_dir) -> DataFrame:

@@ -14,6 +14,8 @@ from fleetrecon.spec import (
     DIMENSION_WIDTHS,
     MISSING_TOKENS,
     ONPREM_TEXT_COLUMNS,
+    REQUIRED_COLUMNS,
+    UNIQUE_COLUMNS,
 )
 
 TOKENS = "[" + ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS) + "]"
@@ -267,6 +269,25 @@ where (select max(modified_date) from endpoint_dim)::date - modified_date::date
 KPI_SUMMARY = f"{kpi_select()} from {view()}"
 KPI_BY_SLICE = f"{kpi_select('os_family')} from {view()} group by os_family"
 
+_SLICES = {
+    "'os_family' as slice, os_family, null as hardware_manufacturer": "group by os_family",
+    "'hardware_manufacturer' as slice, null as os_family, hardware_manufacturer": "group by hardware_manufacturer",
+    "'both' as slice, os_family, hardware_manufacturer": "group by os_family, hardware_manufacturer",
+    "'total' as slice, null as os_family, null as hardware_manufacturer": "",
+}
+KPI_CUBE = " union all ".join(f"({kpi_select(c)} from {view()} {by})" for c, by in _SLICES.items())
+
+_TABLE_RULES = {
+    **{f"null_{c}": f"{c} is null" for c in REQUIRED_COLUMNS},
+    **{f"repeated_{c}": f"{c} in (select {c} from endpoint_dim group by {c} having count(*) > 1)"
+       for c in UNIQUE_COLUMNS},
+    **{f"width_{c}": f"length({c}) > {w}" for c, w in DIMENSION_WIDTHS},
+}
+VALIDATE_DIMENSION = " union all ".join(
+    f"select '{rule}' as rule, count(*) filter (where {broken})::bigint as n_rows from endpoint_dim"
+    for rule, broken in _TABLE_RULES.items()
+)
+
 COMPLIANCE_EXCEPTIONS = f"""select ssot_device_key, ssot_serial_number, ssot_hostname,
   primary_user_email, management_state, stored_compliance_status as compliance_status
 from {view()} where stored_compliance_status is not null
@@ -547,6 +568,36 @@ select coalesce(c.snapshot_date, p.snapshot_date) as snapshot_date,
   c.compliance as compliance_status
 from c full outer join p on c.snapshot_date = p.snapshot_date and c.serial_key = p.serial_key"""
 
+def own_winners(feed: str, columns: str = "") -> str:
+    """The winning row of every serial on each night for which the feed has rows."""
+    rec = _RECENCY[feed]
+    return f"""(select snapshot_date, '{feed}' as feed, serial_key, source_file, row_in_file{columns} from (
+  select *, {skey('serial_number')} as serial_key from (
+    select distinct snapshot_date, source_file, row_in_file, landed_at, {staged_cols(feed)} from {feed}_export))
+where serial_key is not null
+qualify row_number() over (partition by snapshot_date, serial_key order by ({rec} is not null) desc,
+  {rec} desc, landed_at desc, source_file desc, row_in_file desc) = 1)"""
+
+
+STREAM_LATEST_PER_SERIAL = f"select * from {own_winners('cloud')} union all select * from {own_winners('onprem')}"
+
+COMPLIANCE_EPISODES = f"""with n as (
+  select snapshot_date, row_number() over (order by snapshot_date) as i, count(*) over () as last
+  from (select distinct snapshot_date from cloud_export)
+), w as (
+  select serial_key, n.*, compliance,
+    coalesce(lower(rtrim(compliance, ' ')) <> 'compliant', false) as fails
+  from {own_winners('cloud', ', compliance')} join n using (snapshot_date)
+), r as (
+  select *, i - row_number() over (partition by serial_key order by i) as run from w where fails
+), e as (
+  select serial_key, min(snapshot_date) as first_night, max(snapshot_date) as last_night,
+    count(*)::int as n_nights, max(i) as i, any_value(last) as last
+  from r group by serial_key, run)
+select e.serial_key, first_night, last_night, n_nights, case when e.i = e.last then 'ongoing'
+  when w.serial_key is null then 'absent' when w.compliance is null then 'unknown' else 'compliant' end as ended_by
+from e left join w on w.serial_key = e.serial_key and w.i = e.i + 1"""
+
 VIEW_STATE = """case when in_sccm = 1 and in_intune = 1 then 'Co-Managed (Both)'
   when in_sccm = 1 and in_intune = 0 then 'SCCM-Only (Legacy)'
   when in_sccm = 0 and in_intune = 1 then 'Intune-Only (Cloud)' else 'Orphaned/Stale' end"""
@@ -634,6 +685,37 @@ select ssot_serial_number, min(snapshot_date) as first_night, max(snapshot_date)
 from u group by ssot_serial_number"""
 
 
+_HOSTS = {"cloud": "device_name", "onprem": "name"}
+_UNUSABLE = f"(serial_key is null or serial_key in (select serial_key from ({PLACEHOLDER_SERIALS})))"
+
+
+def _by_host(feed: str) -> str:
+    """The latest row per host key among the night's rows with an unusable serial."""
+    rec = _RECENCY[feed]
+    return f"""(select * from {feed}_rows where {_UNUSABLE} and host <> ''
+  qualify row_number() over (partition by host order by ({rec} is not null) desc, {rec} desc,
+    landed_at desc, source_file desc, row_in_file desc) = 1)"""
+
+
+FULL_FLEET_INVENTORY = "with " + ", ".join(
+    f"""{feed}_rows as (select *, split_part(lower(trim({host}, ' ')), '.', 1) as host,
+  {skey('serial_number')} as serial_key
+  from (select distinct source_file, row_in_file, landed_at, {staged_cols(feed)} from {night_rows(feed)}))"""
+    for feed, host in _HOSTS.items()
+) + f""", known as (
+  select host from cloud_rows where not {_UNUSABLE} and host is not null
+  union select host from onprem_rows where not {_UNUSABLE} and host is not null)
+select 'serial' as identified_by, ssot_serial_number as machine_id, * from ({UNIFIED})
+where ssot_serial_number not in (select serial_key from ({PLACEHOLDER_SERIALS}))
+union all
+select 'hostname', coalesce(c.host, p.host), null, coalesce(c.device_name, p.name), c.azure_ad_device_id,
+  p.resource_id, c.manufacturer, c.model, coalesce(c.os, p.operating_system),
+  coalesce(c.os_version, p.operating_system_build), coalesce(c.primary_user_email, p.primary_users),
+  (p.host is not null)::int, (c.host is not null)::int, c.compliance
+from {_by_host('cloud')} c full outer join {_by_host('onprem')} p on c.host = p.host
+where coalesce(c.host, p.host) not in (select host from known)"""
+
+
 def expected_sql() -> dict[str, str]:
     """Job name -> DuckDB SQL, for every job whose result plain SQL states."""
     names = [
@@ -650,6 +732,7 @@ def expected_sql() -> dict[str, str]:
         "cross_feed_conflicts", "multi_user_devices", "key_export_rows", "text_order_flips",
         "checkin_staleness", "reconcile_by_mapping", "dimension_changes",
         "fleet_state_history", "quarantine_history", "migration_transitions", "device_churn",
-        "owner_changes", "discover_exports", "feed_landing_lag", "device_lifecycle",
+        "kpi_cube", "validate_dimension", "stream_latest_per_serial", "compliance_episodes",
+        "full_fleet_inventory", "owner_changes", "discover_exports", "feed_landing_lag", "device_lifecycle",
     ]
     return {n: globals()[n.upper()] for n in names}

@@ -2,7 +2,8 @@
 
 The upsert is a full outer join of the night's unified rows with the current dimension on the
 serial, computed into a new DataFrame; writing it to a new version folder is left to the caller
-(see :mod:`fleetrecon.plans.versions`), so the version being read is never overwritten.
+(see :mod:`fleetrecon.plans.versions`), so the version being read is never overwritten.  Versions are
+bucketed by the serial, so the join moves the night's rows to the dimension and not the reverse.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetrecon.operators.sequence import number_rows
-from fleetrecon.spec import DIMENSION_ATTRIBUTES, DIMENSION_COLUMNS, DIMENSION_WIDTHS
+from fleetrecon.spec import DIMENSION_ATTRIBUTES, DIMENSION_COLUMNS, DIMENSION_WIDTHS, REQUIRED_COLUMNS, UNIQUE_COLUMNS
 
 KEY = "ssot_serial_number"
 
@@ -81,67 +82,74 @@ def upsert_actions(dim: DataFrame, source: DataFrame) -> DataFrame:
     return known.unionByName(inserted.withColumn("action", F.lit("inserted")))
 
 
-def upsert(dim: DataFrame, source: DataFrame, run_time: dt.datetime) -> DataFrame:
-    """The next version of the dimension.  Matched serials take all eleven attributes from the
-    source, NULLs included, and the run time; new serials are inserted with fresh keys;
-    serials only in the dimension stay exactly as they were.
-
-    Written as dimension LEFT JOIN source plus source LEFT ANTI dimension, so that adaptive
-    execution may broadcast whichever side turns out small at run time."""
-    s = source.select(
-        KEY, *[F.col(c).alias(f"s__{c}") for c in DIMENSION_ATTRIBUTES], F.lit(1).alias("_s")
-    )
-    run_ts = F.lit(run_time).cast("timestamp_ntz")
-    matched = F.col("_s").isNotNull()
+def new_keys(dim: DataFrame, source: DataFrame, buckets: int | None = None) -> DataFrame:
+    """(ssot_serial_number, ssot_device_key) for the source's serials that the dimension lacks.
+    Only serials are read and moved; see :func:`upsert` for ``buckets``."""
+    serials = _to_buckets(source.select(KEY), KEY, buckets)
+    return assign_surrogate_keys(serials.join(dim.select(KEY), KEY, "left_anti"), dim)
 
-    def pick(c: str):
-        return F.when(matched, F.col(f"s__{c}")).otherwise(F.col(c)).alias(c)
 
-    known = dim.select(*DIMENSION_COLUMNS).join(s, KEY, "left").select(
-        "ssot_device_key",
-        KEY,
-        *[pick(c) for c in DIMENSION_ATTRIBUTES],
-        "last_seen_date",
-        F.when(matched, run_ts).otherwise(F.col("modified_date")).alias("modified_date"),
-    )
-    fresh = source.select(KEY, *DIMENSION_ATTRIBUTES).join(dim.select(KEY), KEY, "left_anti")
-    inserted = with_surrogate_keys(fresh, dim).select(
-        "ssot_device_key",
-        KEY,
-        *DIMENSION_ATTRIBUTES,
-        F.lit(None).cast("timestamp_ntz").alias("last_seen_date"),
-        run_ts.alias("modified_date"),
-    )
-    return known.unionByName(inserted).select(*DIMENSION_COLUMNS)
+def _to_buckets(df: DataFrame, key: str, buckets: int | None) -> DataFrame:
+    """Deals rows as a table with this many buckets has them, so that a join need not move the table."""
+    return df.repartition(buckets, key) if buckets else df
 
 
-def merged_rows(dim: DataFrame, source: DataFrame, run_time: dt.datetime) -> DataFrame:
-    """The rows of :func:`upsert` with the ``action`` of :func:`upsert_actions`, from one join.
-    Inserted rows have no surrogate key yet; :func:`next_version` gives them theirs."""
-    s = source.select(
-        F.col(KEY).alias("_key"), F.struct(*DIMENSION_ATTRIBUTES).alias("_new")
-    )
-    j = dim.select(*DIMENSION_COLUMNS).join(s, F.col(KEY) == F.col("_key"), "full_outer")
-    from_source = F.col("_key").isNotNull()
-    action = (
-        F.when(F.col(KEY).isNull(), F.lit("inserted")).when(from_source, F.lit("updated"))
-        .otherwise(F.lit("untouched"))
+def upsert(
+    dim: DataFrame, source: DataFrame, run_time: dt.datetime, keys: DataFrame | None = None,
+    buckets: int | None = None,
+) -> DataFrame:
+    """The next version of the dimension.  Matched serials take all eleven attributes from the
+    source, NULLs included, and the run time; new serials are inserted with fresh keys; serials only
+    in the dimension stay exactly as they were.
+
+    ``keys`` are those of :func:`new_keys`, if they have been written already.  ``buckets`` is the
+    number that the dimension has by its serial, if any; the source is then brought to them."""
+    keys = new_keys(dim, source, buckets) if keys is None else keys
+    s = source.join(keys, KEY, "left").select(
+        F.col(KEY).alias("_serial"), F.col("ssot_device_key").alias("_key"),
+        F.struct(*DIMENSION_ATTRIBUTES).alias("_new"),
     )
+    s = _to_buckets(s, "_serial", buckets)
+    j = dim.select(*DIMENSION_COLUMNS).join(s, F.col(KEY) == F.col("_serial"), "full_outer")
+    from_source = F.col("_serial").isNotNull()
     new = {c: F.when(from_source, F.col("_new").getField(c)).otherwise(F.col(c))
            for c in DIMENSION_ATTRIBUTES}
-    new[KEY] = F.coalesce(KEY, "_key")
+    new[KEY] = F.coalesce(KEY, "_serial")
+    new["ssot_device_key"] = F.coalesce("ssot_device_key", "_key")
     new["modified_date"] = F.when(
         from_source, F.lit(run_time).cast("timestamp_ntz")).otherwise(F.col("modified_date"))
-    return j.select(*[new.get(c, F.col(c)).alias(c) for c in DIMENSION_COLUMNS], action.alias("action"))
+    return j.select(*[new.get(c, F.col(c)).alias(c) for c in DIMENSION_COLUMNS])
 
 
-def next_version(merged: DataFrame, dim: DataFrame) -> DataFrame:
-    """The dimension rows of :func:`merged_rows`, the inserted ones with new surrogate keys."""
-    is_new = F.col("action") == "inserted"
-    inserted = with_surrogate_keys(merged.filter(is_new).drop("ssot_device_key"), dim)
-    return merged.filter(~is_new).select(*DIMENSION_COLUMNS).unionByName(
-        inserted.select(*DIMENSION_COLUMNS)
-    )
+TABLE_RULES = (
+    *[f"null_{c}" for c in REQUIRED_COLUMNS], *[f"repeated_{c}" for c in UNIQUE_COLUMNS],
+    *[f"width_{c}" for c, _ in DIMENSION_WIDTHS],
+)
+
+
+def table_faults(dim: DataFrame) -> DataFrame:
+    """(ssot_device_key, ssot_serial_number, rule) for every row and rule of TABLE_RULES that it
+    breaks.  A repeated value counts for every row that holds it; NULLs are no repeats."""
+    checks = [F.when(F.col(c).isNull(), f"null_{c}") for c in REQUIRED_COLUMNS]
+    checks += [F.when(F.length(c) > w, f"width_{c}") for c, w in DIMENSION_WIDTHS]
+    faults = dim.select(*UNIQUE_COLUMNS, F.explode(F.array_compact(F.array(*checks))).alias("rule"))
+    for c in UNIQUE_COLUMNS:
+        repeated = dim.groupBy(c).count().filter(F.col(c).isNotNull() & (F.col("count") > 1))
+        rows = dim.select(*UNIQUE_COLUMNS).join(repeated, c, "left_semi")
+        faults = faults.unionByName(rows.withColumn("rule", F.lit(f"repeated_{c}")))
+    return faults
+
+
+class InvalidDimension(ValueError):
+    """The dimension breaks a rule of its table definition, so it can't be updated."""
+
+
+def require_valid(dim: DataFrame) -> None:
+    """Refuses a dimension that has :func:`table_faults`, naming some of the rows."""
+    found = table_faults(dim).limit(5).collect()
+    if found:
+        rows = "; ".join(f"{r.rule}: key {r.ssot_device_key}, serial {r.ssot_serial_number}" for r in found)
+        raise InvalidDimension(f"not updated, as the dimension breaks its rules ({rows})")
 
 
 def attribute_changes(dim: DataFrame, source: DataFrame) -> DataFrame:

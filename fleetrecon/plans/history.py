@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetrecon.functions.labels import management_state
+from fleetrecon.functions.text import equals_ignoring_case
 from fleetrecon.operators import dedup, dimension, merge, staging
 from fleetrecon.operators.sequence import number_rows
 from fleetrecon.plans import reports
@@ -332,6 +333,38 @@ def owner_changes(exports: Exports) -> DataFrame:
     return j.filter(differ).select("serial_key", NIGHT, "previous_user", "new_user")
 
 
+def compliance_episodes(exports: Exports) -> DataFrame:
+    """One row per device and unbroken run of nights on which its cloud row fails compliance, with what
+    ended the run: 'compliant', 'unknown' (no status), 'absent', or 'ongoing' on the last night.
+
+    Only nights with cloud rows count.  A device has at most one row per night to sort."""
+    order = Window.orderBy(NIGHT)
+    nights = exports.cloud.select(NIGHT).distinct().withColumn("_i", F.row_number().over(order))
+    last = nights.agg(F.max("_i")).scalar()
+    staged = dedup.keyed_rows(staging.staged_values(exports.cloud, FEED_SPECS[CLOUD]), FEED_SPECS[CLOUD], False)
+    winners = dedup.latest_per_key(
+        staged, dedup.text_order(FEED_SPECS[CLOUD]), ["compliance"], key=[NIGHT, "serial_key"], count=False
+    ).join(_nights_side(exports, nights), NIGHT)
+
+    status, device = F.col("compliance"), Window.partitionBy("serial_key").orderBy("_i")
+    fails = status.isNotNull() & ~equals_ignoring_case(status, "compliant")
+    follows = F.lag("_i").over(device) == F.col("_i") - 1
+    after = F.lead(F.struct("_i", "compliance")).over(device)
+    ended_by = (
+        F.when(F.col("_i") == last, "ongoing").when(~F.coalesce(after["_i"] == F.col("_i") + 1, F.lit(False)), "absent")
+        .when(after["compliance"].isNull(), "unknown").otherwise("compliant")
+    )
+    rows = winners.withColumn("_fails", fails).select(
+        "serial_key", NIGHT, "_i", "_fails", ended_by.alias("_ended_by"),
+        F.when(follows & F.lag("_fails").over(device), 0).otherwise(1).alias("_new"),
+    )
+    runs = rows.filter("_fails").withColumn("_run", F.sum("_new").over(device))
+    return runs.groupBy("serial_key", "_run").agg(
+        F.min(NIGHT).alias("first_night"), F.max(NIGHT).alias("last_night"),
+        F.count(F.lit(1)).cast("int").alias("n_nights"), F.max_by("_ended_by", "_i").alias("ended_by"),
+    ).drop("_run")
+
+
 def quarantine_history(violations: DataFrame) -> DataFrame:
     """Every night's violations with the number of nights each (serial, rule) failed."""
     w = Window.partitionBy("ssot_serial_number", "rule")

@@ -1,10 +1,9 @@
-"""The nightly job: load staging, reconcile, publish a new dimension version, log the counts.
+"""The nightly job: load staging, reconcile, publish a new dimension version, log the run.
 
-Every intermediate table (staging, unified rows, quarantine, the new dimension) is written into
-the run's own folder and read back, which both cuts the lineage and leaves an audit trail.  The
-dimension version is written to a new folder and is only usable once Spark has committed it
-(``_SUCCESS``), so a failed run never leaves a half-written dimension behind and the version
-being read is never overwritten.
+Every table of a run (staging, unified rows, quarantine, new keys, the new dimension) is written into
+a folder of its own and read back, which both cuts the lineage and leaves an audit trail.  The run's
+record in the log below the root is written last and names the new version, so a run that stops
+leaves the version before it current, and nothing that is being read is ever overwritten.
 """
 
 from __future__ import annotations
@@ -59,174 +58,151 @@ def load_staging(
     return out, tables
 
 
-def reconcile_from_staging(
-    dim: DataFrame,
-    tables: dict[str, DataFrame],
-    run_time: dt.datetime,
-    run_dir: str,
-    keep_winners: bool = True,
-) -> dict[str, DataFrame]:
-    """Deduplicates, merges, quarantines and upserts from staging tables.  Writes the unified
-    rows, the quarantine (with the rule broken) and the new dimension version; with
-    ``keep_winners`` also each feed's winning rows, for the run report."""
-    winners = {}
-    for feed in FEEDS:
-        spec = FEED_SPECS[feed]
-        keyed = dedup.keyed_rows(tables[feed], spec, distinct=False)
-        winners[feed] = dedup.latest_per_key(
-            keyed, dedup.text_order(spec), ["source_file", "row_in_file", *rule_columns(feed)],
-            count=False,
+def winning_rows(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The latest row per serial of each feed's staging table, with what the merge reads of it."""
+    return {
+        f: dedup.latest_per_key(
+            dedup.keyed_rows(tables[f], FEED_SPECS[f], distinct=False), dedup.text_order(FEED_SPECS[f]),
+            ["source_file", "row_in_file", *rule_columns(f)], count=False,
         )
-    if keep_winners:
-        winners = {
-            f: versions.write_table(w, f"{run_dir}/winners/{f}") for f, w in winners.items()
-        }
+        for f in FEEDS
+    }
+
+
+def reconcile(
+    dim: DataFrame, winners: dict[str, DataFrame], run_time: dt.datetime, run_dir: str,
+    buckets: int | None = None,
+) -> tuple[DataFrame, dict]:
+    """Merges the winning rows, sets aside those that break a constraint, and upserts the rest.
+
+    Writes the unified rows, the quarantine (with the rule broken), the keys of new serials and the
+    new dimension, which it returns with the counts of the run.  ``buckets`` are the dimension's, if
+    it is a version that was written here before; it then stays where it is while the night's rows
+    are brought to it."""
     unified = versions.write_table(merge.unify_winners(winners), f"{run_dir}/unified")
-    quarantine = versions.write_table(
-        dimension.constraint_violations(unified), f"{run_dir}/quarantine"
-    )
+    versions.write_table(dimension.constraint_violations(unified), f"{run_dir}/quarantine")
     passing = dimension.split_quarantine(unified)
-    merged = versions.write_table(
-        dimension.merged_rows(dim, passing, run_time), f"{run_dir}/merged"
-    )
-    new_dim = versions.write_table(dimension.next_version(merged, dim), f"{run_dir}/dimension")
-    return {
-        "winners_cloud": winners[CLOUD],
-        "winners_onprem": winners[ONPREM],
-        "unified": unified,
-        "quarantine": quarantine,
-        "actions": merged.select(dimension.KEY, "action"),
-        "dimension": new_dim,
+    keys = versions.write_table(dimension.new_keys(dim, passing, buckets), f"{run_dir}/new_keys")
+    before, inserted = dim.count(), keys.count()
+    new = dimension.upsert(dim, passing, run_time, keys, buckets)
+    buckets = buckets or versions.buckets_for(before + inserted)
+    new = versions.write_bucketed(new, f"{run_dir}/dimension", dimension.KEY, buckets)
+    # A serial has a winner in a feed exactly if its unified row says that the feed holds it.
+    n = dimension.broken_rules(unified).agg(
+        F.count(F.lit(1)).alias("unified"), F.count_if(F.size("_rules") > 0).alias("quarantined"),
+        F.count_if(F.col("in_intune") == 1).alias("cloud_keys"),
+        F.count_if(F.col("in_sccm") == 1).alias("onprem_keys"),
+    ).first().asDict()
+    updated = n["unified"] - n["quarantined"] - inserted
+    return new, {
+        **n, "updated": updated, "inserted": inserted, "untouched": before - updated,
+        "dimension_rows": before + inserted, "dimension": f"{run_dir}/dimension", "buckets": buckets,
     }
 
 
-def nightly_refresh(
-    dim: DataFrame,
-    exports: Exports,
-    night: dt.date,
-    run_time: dt.datetime | None = None,
-    run_dir: str | None = None,
-) -> DataFrame:
-    """The whole nightly job; returns one row of run counts and logs it beside the outputs."""
-    spark = dim.sparkSession
-    run_time = run_time or default_run_time(night)
-    run_dir = run_dir or versions.new_run_dir(spark, "nightly_refresh")
-    _, tables = load_staging(exports, night, run_time, run_dir)
-    out = reconcile_from_staging(dim, tables, run_time, run_dir)
-    acts = {r["action"]: r["n"] for r in out["actions"].groupBy("action").agg(
-        F.count(F.lit(1)).alias("n")).collect()}
-    counts = {
-        "snapshot_date": night,
-        "cloud_staged": tables[CLOUD].count(),
-        "onprem_staged": tables[ONPREM].count(),
-        "cloud_keys": out["winners_cloud"].count(),
-        "onprem_keys": out["winners_onprem"].count(),
-        "unified": out["unified"].count(),
-        "quarantined": out["quarantine"].select("ssot_serial_number").distinct().count(),
-        "updated": acts.get("updated", 0),
-        "inserted": acts.get("inserted", 0),
-        "untouched": acts.get("untouched", 0),
-        "dimension_rows": out["dimension"].count(),
-    }
-    versions.write_json_log(spark, f"{run_dir}/run_log", {**counts, "run_time": run_time})
-    schema = (
-        "snapshot_date date, cloud_staged bigint, onprem_staged bigint, cloud_keys bigint, "
-        "onprem_keys bigint, unified bigint, quarantined bigint, updated bigint, "
-        "inserted bigint, untouched bigint, dimension_rows bigint"
+def published_runs(spark: SparkSession, root: str) -> list[dict]:
+    """The records of the run log below ``root`` in order; the last one names what is current."""
+    if not versions.path_exists(spark, f"{root}/runs"):
+        return []
+    return sorted(versions.read_json_log(spark, f"{root}/runs"), key=lambda r: (r["published_at"], r["night"]))
+
+
+def publish(spark: SparkSession, root: str, *runs: dict) -> None:
+    """Adds runs to the log below ``root``, under a path of its own.  What they name must be written."""
+    now = dt.datetime.now(dt.timezone.utc).isoformat()
+    versions.write_json_log(spark, f"{root}/runs/{uuid.uuid4().hex}", *[{**r, "published_at": now} for r in runs])
+
+
+def published_dimension(spark: SparkSession, root: str) -> DataFrame | None:
+    """The dimension that the last run below ``root`` published."""
+    runs = published_runs(spark, root)
+    return _read_version(spark, runs[-1]) if runs else None
+
+
+def _read_version(spark: SparkSession, run: dict) -> DataFrame:
+    if "buckets" not in run:
+        return spark.read.parquet(run["dimension"])
+    return versions.read_bucketed(spark, run["dimension"], dimension.KEY, run["buckets"])
+
+
+def run_night(
+    dim: DataFrame, exports: Exports, night: dt.date, run_time: dt.datetime, root: str, last: dict | None
+) -> dict:
+    """Runs one night from what the run ``last`` published, or from ``dim`` if there was none, and
+    publishes the result.  Returns the run's record.
+
+    A feed with rows for the night gets a new staging table.  One without keeps the table of the
+    last run, load time included, or gets that of its latest earlier night."""
+    spark, folder = dim.sparkSession, f"{root}/{night.isoformat()}-{uuid.uuid4().hex[:12]}"
+    staged, loaded_at = (dict(last[x]) if last and x in last else {} for x in ("staging", "loaded_at"))
+    tables = {}
+    for feed in FEEDS:
+        validate_export(exports.of(feed), feed)
+        own = exports.staging_night(feed, night)
+        if own == night or feed not in staged:
+            rows = staging.staged_values(staging.rows_of_night(exports.of(feed), own), FEED_SPECS[feed])
+            staged[feed] = f"{folder}/staging/{feed}"
+            if own:
+                loaded_at[feed] = (run_time if own == night else default_run_time(own)).isoformat()
+            tables[feed] = versions.write_table(rows, staged[feed])
+        else:
+            tables[feed] = spark.read.parquet(staged[feed])
+    if last:
+        dim = _read_version(spark, last)
+    else:
+        dimension.require_valid(dim)
+    _, counts = reconcile(
+        dim, winning_rows(tables), run_time, folder, last and last.get("buckets")
     )
-    return spark.createDataFrame([tuple(counts.values())], schema)
+    run = {"night": night.isoformat(), "staging": staged, "loaded_at": loaded_at, **counts}
+    publish(spark, root, run)
+    return run
 
 
-def replay_nights(
-    dim: DataFrame, exports: Exports, run_dir: str | None = None,
-    nights: list[dt.date] | None = None,
+def nightly_refresh(
+    dim: DataFrame, exports: Exports, night: dt.date, run_time: dt.datetime | None, root: str
 ) -> DataFrame:
-    """Runs the nightly reconcile for every night in date order, each against the previous
-    night's version; writes one version per night and a log of the nights applied.  Returns
-    the last version."""
-    spark = dim.sparkSession
-    run_dir = run_dir or versions.new_run_dir(spark, "replay")
-    current = dim
-    for night in nights if nights is not None else exports.night_list():
-        night_dir = f"{run_dir}/nights/{night.isoformat()}"
-        run_time = default_run_time(night)
-        tables = {}
-        for feed in FEEDS:
-            src = exports.of(feed)
-            eff = exports.staging_night(feed, night)
-            tables[feed] = staging.staged_values(staging.rows_of_night(src, eff), FEED_SPECS[feed])
-        current = reconcile_from_staging(
-            current, tables, run_time, night_dir, keep_winners=False
-        )["dimension"]
-        versions.write_json_log(spark, f"{night_dir}/applied", {"night": night, "run_time": run_time})
-    return current
-
-
-def _published(spark: SparkSession, log: str) -> list[dict]:
-    """The records of a run log in order; the last one names what is current."""
-    if not versions.path_exists(spark, log):
-        return []
-    return sorted(versions.read_json_log(spark, log), key=lambda r: (r["night"], r["dimension"]))
+    """The whole nightly job for one night: updates the dimension published below ``root``, or ``dim``
+    if there is none yet, and publishes the result there.  Returns one row of run counts."""
+    spark, runs = dim.sparkSession, published_runs(dim.sparkSession, root)
+    run = run_night(dim, exports, night, run_time or default_run_time(night), root, runs[-1] if runs else None)
+    names = ("cloud_keys", "onprem_keys", "unified", "quarantined", "updated", "inserted", "untouched",
+             "dimension_rows")
+    rows = [spark.read.parquet(run["staging"][f]).count() for f in (CLOUD, ONPREM)]
+    return spark.createDataFrame(
+        [(night, *rows, *(run[c] for c in names))],
+        "snapshot_date date, cloud_staged bigint, onprem_staged bigint, "
+        + ", ".join(f"{c} bigint" for c in names),
+    )
 
 
 def catch_up(dim: DataFrame, exports: Exports, root: str) -> DataFrame:
-    """Runs the nightly job for every night that the log below ``root`` lacks, in date order.
-
-    Each run reads the staging and the dimension that the run before it published.  A feed with
-    rows for the night gets a new staging table; one without keeps its table, load time included.
-    A run counts once its record is in the log, which is written last, to a path of its own; a
-    run that stopped earlier is repeated in new folders.  Returns one row per night."""
-    spark, log = dim.sparkSession, f"{root}/runs"
-    runs = _published(spark, log)
+    """Runs the nightly job for every night that the log below ``root`` lacks, in date order, each from
+    what the run before it published.  A run that stopped before its record was written is repeated
+    in new folders.  Returns one row per night."""
+    spark, runs = dim.sparkSession, published_runs(dim.sparkSession, root)
     done = {r["night"] for r in runs}
     for night in exports.night_list():
         if night.isoformat() in done:
             continue
         if runs and night.isoformat() < runs[-1]["night"]:
             raise ValueError(f"{night} came after {runs[-1]['night']} was published; replay the nights")
-        last = runs[-1] if runs else {"staging": {}, "loaded_at": {}, "dimension": None}
-        folder = f"{root}/{night.isoformat()}-{uuid.uuid4().hex[:12]}"
-        run_time = default_run_time(night)
-        staged, loaded_at = dict(last["staging"]), dict(last["loaded_at"])
-        tables = {}
-        for feed in FEEDS:
-            if night in exports.feed_nights()[feed]:
-                validate_export(exports.of(feed), feed)
-                rows = staging.rows_of_night(exports.of(feed), night)
-                staged[feed] = f"{folder}/staging/{feed}"
-                loaded_at[feed] = run_time.isoformat()
-                tables[feed] = versions.write_table(
-                    staging.staged_values(rows, FEED_SPECS[feed]), staged[feed]
-                )
-            elif feed in staged:
-                tables[feed] = spark.read.parquet(staged[feed])
-            else:
-                tables[feed] = staging.staged_values(exports.of(feed).limit(0), FEED_SPECS[feed])
-        current = spark.read.parquet(last["dimension"]) if last["dimension"] else dim
-        out = reconcile_from_staging(current, tables, run_time, folder, keep_winners=False)
-        counts = {r["action"]: r["count"] for r in out["actions"].groupBy("action").count().collect()}
-        runs.append({
-            "night": night.isoformat(), "staging": staged, "loaded_at": loaded_at,
-            "dimension": f"{folder}/dimension", "unified": out["unified"].count(),
-            "quarantined": out["quarantine"].select(dimension.KEY).distinct().count(),
-            **{a: counts.get(a, 0) for a in ("updated", "inserted", "untouched")},
-        })
-        versions.write_json_log(spark, f"{log}/{uuid.uuid4().hex}", runs[-1])
+        runs.append(run_night(dim, exports, night, default_run_time(night), root, runs[-1] if runs else None))
 
     def time(r: dict, feed: str) -> dt.datetime | None:
         return dt.datetime.fromisoformat(r["loaded_at"][feed]) if feed in r["loaded_at"] else None
 
+    counts = ("unified", "quarantined", "updated", "inserted", "untouched", "dimension_rows")
     return spark.createDataFrame(
-        [(dt.date.fromisoformat(r["night"]), time(r, CLOUD), time(r, ONPREM), r["unified"],
-          r["quarantined"], r["updated"], r["inserted"], r["untouched"],
-          r["updated"] + r["inserted"] + r["untouched"]) for r in runs],
+        [(dt.date.fromisoformat(r["night"]), time(r, CLOUD), time(r, ONPREM), *(r[c] for c in counts))
+         for r in runs],
         "snapshot_date date, cloud_loaded_at timestamp_ntz, onprem_loaded_at timestamp_ntz, "
-        "unified bigint, quarantined bigint, updated bigint, inserted bigint, untouched bigint, "
-        "dimension_rows bigint",
+        + ", ".join(f"{c} bigint" for c in counts),
     )
 
 
-def published_dimension(spark: SparkSession, root: str) -> DataFrame | None:
-    """The dimension that the last run of :func:`catch_up` below ``root`` published."""
-    runs = _published(spark, f"{root}/runs")
-    return spark.read.parquet(runs[-1]["dimension"]) if runs else None
+def replay_nights(dim: DataFrame, exports: Exports, root: str | None = None) -> DataFrame:
+    """The dimension after the nightly job has run for every night in date order."""
+    root = root or versions.new_run_dir(dim.sparkSession, "replay")
+    catch_up(dim, exports, root)
+    return published_dimension(dim.sparkSession, root)

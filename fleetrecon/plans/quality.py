@@ -72,8 +72,8 @@ def resource_id_category(c: Column | str) -> Column:
     c = F.col(c) if isinstance(c, str) else c
     return (
         F.when(is_missing(c), "missing")
-        .when(c.rlike(r"^[0-9]+$"), "integer")
-        .when(c.rlike(r"^[0-9]+\.0$"), "integer_dot_zero")
+        .when(c.rlike(r"^[0-9]+\z"), "integer")
+        .when(c.rlike(r"^[0-9]+\.0\z"), "integer_dot_zero")
         .otherwise("other")
     )
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetrecon.functions.recency import parse_recency
-from fleetrecon.operators import dedup, dimension, merge, staging
+from fleetrecon.operators import dedup, merge, staging
 from fleetrecon.spec import CLOUD, FEED_SPECS, ONPREM, UNIFIED_RULES
 
 
@@ -117,15 +117,6 @@ def unified_staging(exports: Exports, night: dt.date, rules=UNIFIED_RULES) -> Da
     return merge.unify_winners(w, rules)
 
 
-def reconcile(
-    dim: DataFrame, exports: Exports, night: dt.date, run_time: dt.datetime
-) -> DataFrame:
-    """The next dimension after the night's merge; quarantined rows are left out of the
-    upsert (an existing serial that fails a check keeps its old row)."""
-    unified = unified_staging(exports, night)
-    return dimension.upsert(dim, dimension.split_quarantine(unified), run_time)
-
-
 def default_run_time(night: dt.date) -> dt.datetime:
     """Run time of the nightly job for a night: 03:00 the next morning."""
     return dt.datetime.combine(night + dt.timedelta(days=1), dt.time(3, 0))

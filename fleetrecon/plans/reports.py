@@ -78,17 +78,21 @@ def state_audit(dim: DataFrame) -> DataFrame:
     )
 
 
+def has_user(placeholder: str) -> Column:
+    """Whether a device has a user other than the placeholder."""
+    user = F.col("primary_user_email")
+    return user.isNotNull() & ~equals_ignoring_case(user, placeholder)
+
+
 def gap_audit(dim: DataFrame, placeholder: str = PLACEHOLDER_USER) -> DataFrame:
     """One row: totals, blank serials and host names, NULL users, user completeness rate."""
-    user = F.col("primary_user_email")
-    complete = user.isNotNull() & ~equals_ignoring_case(user, placeholder)
     total = F.count(F.lit(1))
     return dim.agg(
         total.alias("total_reconciled_assets"),
         F.count_if(is_blank("ssot_serial_number")).alias("missing_serial_numbers"),
         F.count_if(is_blank("ssot_hostname")).alias("missing_hostnames"),
-        F.count_if(user.isNull()).alias("unassigned_devices_count"),
-        percent_2dp(F.count_if(complete), total).alias("user_association_completeness_rate"),
+        F.count_if(F.col("primary_user_email").isNull()).alias("unassigned_devices_count"),
+        percent_2dp(F.count_if(has_user(placeholder)), total).alias("user_association_completeness_rate"),
     )
 
 
@@ -121,6 +125,10 @@ def rate(part: Column, total: Column) -> Column:
     return F.coalesce(F.try_divide(part.cast("double"), total), F.lit(0.0))
 
 
+KPI_NAMES = ("total_endpoints", "modern_management_rate", "os_compliance_rate", "unassigned_devices_count",
+             "last_sync_display")
+
+
 def kpi_columns() -> list[Column]:
     """The dashboard measures as aggregate columns over reporting-view rows."""
     total = F.count(F.lit(1))
@@ -154,6 +162,43 @@ def kpis(view: DataFrame, by: Sequence[str] = (), where: Column | None = None) -
     return view.agg(*kpi_columns())
 
 
+def kpi_cube(view: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The KPI measures for each value of either column in ``by``, for each pair of them and for the
+    whole view, from one pass over it.  ``slice`` tells which columns a row belongs to, as NULL is a
+    value of its own; the row 'total' is there for an empty view too."""
+    first, second = by
+    slices = {first: [first], second: [second], "both": [first, second], "total": []}
+    if view.isEmpty():
+        nothing = {c: F.lit(None).cast("string") for c in by}
+        return kpis(view).withColumns({"slice": F.lit("total"), **nothing}).select("slice", *by, *KPI_NAMES)
+    # The bits of the grouping id are set for the columns that a row does not belong to.
+    left_out = F.grouping_id(*[F.col(c) for c in by])
+    name = F.when(left_out == 0, "both").when(left_out == 1, first).when(left_out == 2, second).otherwise("total")
+    sets = [[F.col(c) for c in columns] for columns in slices.values()]
+    cube = view.groupingSets(sets, *[F.col(c) for c in by])
+    return cube.agg(name.alias("slice"), *kpi_columns()).select("slice", *by, *KPI_NAMES)
+
+
+def fleet_audit(dim: DataFrame, as_of: dt.datetime, days: int = 7) -> DataFrame:
+    """(section, item, n_devices, percentage): the devices in each management state, those with each
+    gap in their data and those that have been silent, per source, for more than ``days`` days."""
+    user = F.col("primary_user_email")
+    gaps = {
+        "total_reconciled_assets": F.lit(True), "missing_serial_numbers": is_blank("ssot_serial_number"),
+        "missing_hostnames": is_blank("ssot_hostname"), "unassigned_devices_count": user.isNull(),
+        "users_associated": has_user(PLACEHOLDER_USER),
+    }
+    counted = dim.agg(*[F.count_if(condition).alias(c) for c, condition in gaps.items()])
+    found = state_counts(dim).select(F.lit("fleet_state").alias("section"), F.col("management_state").alias("item"), "n")
+    found = found.union(counted.select(F.lit("gaps"), F.inline(F.array(*[
+        F.struct(F.lit(c).alias("item"), F.col(c).alias("n")) for c in gaps
+    ]))))
+    silent = stale_audit(dim, as_of, days).groupBy("primary_source").count()
+    found = found.union(silent.select(F.lit("silent"), "primary_source", "count"))
+    total = dim.agg(F.count(F.lit(1))).scalar()
+    return found.select("section", "item", F.col("n").alias("n_devices"), percent_2dp(F.col("n"), total).alias("percentage"))
+
+
 def compliance_exceptions(dim: DataFrame, placeholder: str = PLACEHOLDER_USER) -> DataFrame:
     """Devices whose stored compliance is present and not 'compliant' (ignoring case and
     trailing spaces), with view columns for follow-up."""

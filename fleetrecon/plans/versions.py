@@ -4,15 +4,15 @@ The root is the folder the session names in ``spark.checkpoint.dir`` (shared sto
 cluster), so intermediate tables written to cut lineage survive the loss of an executor.  Every
 job run gets a fresh folder; nothing here deletes or overwrites an existing path.
 
-A dimension *version* is a Parquet folder.  Spark's commit protocol writes ``_SUCCESS`` only
-after every task has committed, so a version counts as published only when that marker exists,
-and a reader never sees a half-written version.
+A dimension *version* is a Parquet folder, bucketed by the serial.  It counts as published once a run
+log names it, which happens after all of it is written; so a reader never sees half a version.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import json
+import math
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,11 +52,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def is_published(spark: SparkSession, path: str) -> bool:
-    """True when the folder holds a committed Spark write (a ``_SUCCESS`` marker)."""
-    return path_exists(spark, f"{path}/_SUCCESS")
-
-
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Writes ``df`` as Parquet to a new folder and returns it read back, which cuts the
     lineage: later stages start from the written files, not from a recomputation."""
@@ -64,11 +59,46 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def write_json_log(spark: SparkSession, path: str, record: dict) -> None:
-    """Appends a one-line JSON record (run counts, applied nights) as a small text table."""
-    spark.createDataFrame([(json.dumps(record, default=str),)], "value string").coalesce(
-        1
-    ).write.mode("errorifexists").text(path)
+BUCKET_ROWS = 1_000_000
+
+
+def buckets_for(rows: int) -> int:
+    """How many buckets a table of this size gets."""
+    return max(1, math.ceil(rows / BUCKET_ROWS))
+
+
+def write_bucketed(df: DataFrame, path: str, key: str, buckets: int) -> DataFrame:
+    """:func:`write_table` with the rows in buckets by ``key``.  Joins and groupings on the key read
+    matching buckets, without a shuffle of the table.
+
+    Only tables of the catalog have buckets, so the folder is a table there for a moment."""
+    name = f"written_{uuid.uuid4().hex}"
+    df.write.bucketBy(buckets, key).sortBy(key).option("path", path).saveAsTable(name)
+    return _taken_from_catalog(df.sparkSession, name)
+
+
+def read_bucketed(spark: SparkSession, path: str, key: str, buckets: int) -> DataFrame:
+    """Reads a folder of :func:`write_bucketed` together with its buckets."""
+    name = f"read_{uuid.uuid4().hex}"
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spark.read.parquet(path).schema)
+    quoted = path.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(
+        f"CREATE TABLE {name} ({columns}) USING parquet CLUSTERED BY ({key}) SORTED BY ({key}) "
+        f"INTO {buckets} BUCKETS LOCATION '{quoted}'"
+    )
+    return _taken_from_catalog(spark, name)
+
+
+def _taken_from_catalog(spark: SparkSession, name: str) -> DataFrame:
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # forgets the name; the files are not the catalog's own
+    return table
+
+
+def write_json_log(spark: SparkSession, path: str, *records: dict) -> None:
+    """Writes JSON records (run counts, applied nights), one a line, as a small text table."""
+    lines = [(json.dumps(r, default=str),) for r in records]
+    spark.createDataFrame(lines, "value string").coalesce(1).write.mode("errorifexists").text(path)
 
 
 def read_json_log(spark: SparkSession, path: str) -> list[dict]:

@@ -148,10 +148,23 @@ def parse_exports(landing: DataFrame) -> DataFrame:
     )
 
 
-def sample_records(cells: DataFrame, n: int = 5) -> DataFrame:
-    """The cells of the first ``n`` data records of each file (a sample for a quick look;
-    record numbers already follow file order, so no sort or window is needed)."""
-    return cells.filter(F.col("record_no") <= F.lit(n))
+def sample_records(landing: DataFrame, n: int = 5) -> DataFrame:
+    """(path, record_no, column_names, values): the first ``n`` data records of every readable CSV file
+    that has a header, as lists in the order of its columns.  Short records are filled up with NULL
+    and extra fields dropped.  A file without records gives one of number 0 with only NULLs."""
+    files = file_headers(landing).filter(F.size("header") > 0)
+    # Record 0 is the header; it is kept where no other follows.
+    records = F.slice(F.regexp_extract_all("text", F.lit(RECORD_RE), 0), 1, n + 1)
+    first = F.when(F.size("_records") > 1, 1).otherwise(0)
+    fields = split_fields(_without_cr(F.col("_record")))
+    value = F.transform("header", lambda _, i: F.when(F.col("_i") > 0, cell_value(F.get(fields, i))))
+    return (
+        files.select("path", "header", records.alias("_records"))
+        .select("path", "header", first.alias("_first"), F.posexplode("_records").alias("_i", "_record"))
+        .filter(F.col("_i") >= F.col("_first"))
+        .select("path", F.col("_i").cast("long").alias("record_no"), F.col("header").alias("column_names"),
+                value.alias("values"))
+    )
 
 
 def unreadable_files(landing: DataFrame) -> DataFrame:

@@ -196,6 +196,10 @@ DIMENSION_SCHEMA = T.StructType(
 )
 DIMENSION_COLUMNS: tuple[str, ...] = tuple(f.name for f in DIMENSION_SCHEMA.fields)
 
+# Columns of the dimension that are never NULL, and those whose values are unique.
+REQUIRED_COLUMNS = ("ssot_device_key", "ssot_serial_number", "ssot_hostname", "in_sccm", "in_intune")
+UNIQUE_COLUMNS = ("ssot_device_key", "ssot_serial_number")
+
 # Declared widths of the dimension's text columns, in characters.
 DIMENSION_WIDTHS: tuple[tuple[str, int], ...] = (
     ("ssot_serial_number", 255),

@@ -174,10 +174,9 @@ def test_kpis_under_a_filter_and_a_slice(spark):
     assert by_state == {"Co-Managed (Both)": 1, "Intune-Only (Cloud)": 2, "SCCM-Only (Legacy)": 1}
 
 
-def test_sorted_match_output_and_record_sample(spark):
+def test_sorted_match_output(spark):
     from fleetrecon.functions.text import loose_key
     from fleetrecon.operators import staging
-    from fleetrecon.sources.landing import sample_records
     from fleetrecon.spec import FEED_SPECS
 
     ex = edge_exports(spark)
@@ -186,8 +185,3 @@ def test_sorted_match_output_and_record_sample(spark):
     keys = [r.ssot_serial_number for r in
             merge.outer_match(sides["cloud"], sides["onprem"], sort=True).collect()]
     assert keys == sorted(keys, key=lambda k: (k is not None, k or ""))
-    cells = spark.createDataFrame(
-        [("a.csv", n, "c", str(n)) for n in range(1, 9)] + [("b.csv", 1, "c", "x")],
-        "path string, record_no bigint, column_name string, value string")
-    got = {(r.path, r.record_no) for r in sample_records(cells, 5).collect()}
-    assert got == {("a.csv", n) for n in range(1, 6)} | {("b.csv", 1)}
