@@ -5,12 +5,13 @@ order (a hash of the row), the words before each document are counted, and the s
 exactly where its budget ends; a budget larger than the source takes whole epochs first.
 
 The order needs no global sort.  The hash is uniform, so its leading bits split every source,
-however large, into ranges of about equal size.  A small table holds the words of each range; a
+however large, into ranges of about equal size, more of them for larger sources.  A small table holds the words of each range; a
 running sum over it gives what lies before a range, and a running sum inside the range the rest.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,7 +20,8 @@ from pyspark.sql import functions as F
 from fleetrecon.operators.sequence import number_rows
 from fleetrecon.plans import versions
 
-RANGE_BITS = 12  # 4096 ranges of each source
+RANGE_WORDS = 4_000_000  # about as many in a range of the largest source
+RANGE_BITS = 12  # of the hash at least, which makes 4096 ranges
 
 
 def source_targets(
@@ -74,24 +76,26 @@ def mix_sources(
     """Decides how many words of each row the mix takes.
 
     Returns one row per input row: ``doc`` (a struct of all columns of ``rows``, whatever their
-    names), ``size``, ``source_size``, ``target`` and ``taken``, the words taken with repeats
-    counted.  The ``taken`` of a source add up to its target, rounded to a whole word; no row is
+    names), ``size``, ``source_size``, ``target``, ``place``, the words before the row in the random
+    order of its source, and ``taken``, the words taken with repeats counted.  The ``taken`` of a source add up to its target, rounded to a whole word; no row is
     taken more than ``max_epochs`` times.  Rows of size 0 and sources without words take 0; a
     NULL source is a source of its own.  Rows that are equal in every column may swap places.
     The same rows and ``seed`` give the same mix."""
     rows = rows.select(
         F.struct("*").alias("doc"), size.cast("long").alias("size"), source.alias("source"),
-        F.xxhash64(F.lit(seed), *[rows[c] for c in rows.columns]).alias("key"),
+        F.xxhash64(F.lit(seed), F.to_json(F.struct("*"))).alias("key"),  # columns of any kind
     )
     targets = versions.write_table(
         source_targets(rows.select("source", "size"), run_dir, weights, max_epochs)
         .withColumn("source_no", F.monotonically_increasing_id()),
         f"{run_dir}/targets",
     ).withColumnRenamed("source", "named")
+    largest = targets.agg(F.max("source_size")).first()[0] or 0
+    bits = max(RANGE_BITS, math.ceil(math.log2(largest / RANGE_WORDS + 1)))
     placed = (
         rows.join(targets, F.col("source").eqNullSafe(F.col("named")))
         .drop("named", "source")
-        .withColumn("range", F.shiftrightunsigned("key", 64 - RANGE_BITS))
+        .withColumn("range", F.shiftrightunsigned("key", 64 - bits))
     )
     before = Window.partitionBy("source_no").orderBy("range")
     ranges = (
@@ -107,7 +111,7 @@ def mix_sources(
     left = budget - whole * F.col("source_size") - start
     taken = whole * F.col("size") + F.greatest(F.lit(0), F.least(left, F.col("size")))
     return placed.join(ranges, ["source_no", "range"]).select(
-        "doc", "size", "source_size", "target", taken.cast("long").alias("taken")
+        "doc", "size", "source_size", "target", start.alias("place"), taken.cast("long").alias("taken")
     )
 
 
@@ -115,10 +119,13 @@ def repeat_documents(mixed: DataFrame) -> DataFrame:
     """The documents of a mix, each as often as it is taken, with their own columns.
 
     Documents stay whole: the one that its source's budget cuts is given if at least half of its
-    words were taken."""
+    words were taken.  Those without words are left out.  The rows come in a random order, the same
+    in every run, so that the copies of a document and the documents of a source don't stand together."""
     copies = F.round(F.col("taken") / F.col("size")).cast("int")
     return (
         mixed.filter((F.col("size") > 0) & (copies > 0))
-        .select("doc", F.explode(F.sequence(F.lit(1), copies)).alias("copy"))
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), copies)))
+        .select("doc", F.xxhash64("place", "source_size", "target", "copy").alias("order"))
+        .repartition("order").sortWithinPartitions("order")
         .select("doc.*")
     )

@@ -68,3 +68,25 @@ def test_empty_table(spark, run_dir):
     docs = documents(spark, [])
     mixed = mixing.mix_sources(docs, word_count("text"), F.col("source"), run_dir)
     assert mixed.count() == 0 and mixing.repeat_documents(mixed).count() == 0
+
+
+def test_columns_of_any_kind_and_name(spark, run_dir):
+    docs = documents(spark).withColumns({"a.b": F.lit(1), "tags": F.create_map(F.lit("k"), F.col("doc_id"))})
+    mixed = mixing.mix_sources(docs, word_count("text"), F.col("source"), run_dir)
+    out = mixing.repeat_documents(mixed)
+    assert out.columns == docs.columns and out.count() > 0
+
+
+def test_copies_do_not_stand_together(spark, run_dir):
+    """Three copies of each of 400 made-up documents: neighbours are copies about as often as chance has it."""
+    rows = [(i, f"words of {i}", None, "a", 0, None, 0) for i in range(400)]
+    rows += [(i, "much more text " * 40, None, "b", 0, None, 0) for i in range(400, 800)]
+    mixed = mixing.mix_sources(
+        documents(spark, rows), word_count("text"), F.col("source"), run_dir, weights=(1000, 1)
+    )
+    ids = [r.doc_id for r in mixing.repeat_documents(mixed).collect()]
+    assert all(ids.count(i) == 3 for i in range(400))
+    assert sum(a == b for a, b in zip(ids, ids[1:], strict=False)) < 10
+    kinds = [i < 400 for i in ids]
+    changes = sum(a != b for a, b in zip(kinds, kinds[1:], strict=False))
+    assert changes > 0.7 * 2 * kinds.count(True) * kinds.count(False) / len(ids)
