@@ -1,9 +1,13 @@
 """Removing the lines that a site repeats on many of its pages.
 
-Menus, footers and notices stand on a large share of a site's pages; content doesn't.  For each
-site and line, the share is the number of pages with that line divided by the site's pages, and
-a line above the given share goes from every page of the site.  All work is done by DataFrame
-functions; lines are counted by their 64-bit hash, so only numbers are shuffled.
+Menus, footers and notices stand on many of a site's pages; content doesn't.  The share of a line is
+counted over the other pages of the site: seen from a page that has it, how many others do.  The line
+goes from every page of the site if this share is above the given ratio with 97.5% confidence.  So one
+rule serves sites of every size: a footer on both pages of a small site goes, while a line that two of
+five pages share may be chance, and what stands on one page alone always stays.
+
+All work is done by DataFrame functions; lines are counted by their 64-bit hash, so only numbers are
+shuffled.
 """
 
 from __future__ import annotations
@@ -15,11 +19,20 @@ from fleetrecon.llm.words import WORD
 from fleetrecon.plans import versions
 
 
-def site_boilerplate(
-    pages: DataFrame, text: str, site: str, max_ratio: float, min_pages: int
-) -> DataFrame:
-    """(site, boilerplate): per site with any, the hashes of the lines that stand on more than
-    ``max_ratio`` of its pages and on ``min_pages`` at least.
+Z = 1.96  # standard deviations that the confidence bound lies below the share
+
+
+def lower_bound(found: Column, of: Column) -> Column:
+    """The lower end of the Wilson interval for a share; NULL if there is nothing to count."""
+    n = F.when(of > 0, of.cast("double"))
+    p = found / n
+    spread = F.sqrt(p * (1 - p) / n + Z * Z / (4 * n * n))
+    return (p + Z * Z / (2 * n) - Z * spread) / (1 + Z * Z / n)
+
+
+def site_boilerplate(pages: DataFrame, text: str, site: str, max_ratio: float) -> DataFrame:
+    """(site, boilerplate): per site with any, the hashes of the lines that surely stand on more than
+    ``max_ratio`` of its pages.
 
     Pages with equal text count as one page, or copies of a page would turn its content into
     boilerplate.  Lines without a word don't count.  A site's list is short whatever its size:
@@ -37,10 +50,10 @@ def site_boilerplate(
     sites = counts.filter(F.col("line").isNull()).select(
         F.col("site").alias("of"), F.col("n").alias("site_pages")
     )
-    common = counts.filter(F.col("line").isNotNull() & (F.col("n") >= min_pages))
+    common = counts.filter(F.col("line").isNotNull() & (F.col("n") > 1))
     return (
         common.join(sites, F.col("site").eqNullSafe(F.col("of")))
-        .filter(F.col("n") > F.col("site_pages") * F.lit(max_ratio))
+        .filter(lower_bound(F.col("n") - 1, F.col("site_pages") - 1) > max_ratio)
         .groupBy("site")
         .agg(F.collect_list("line").alias("boilerplate"))
     )
@@ -51,19 +64,18 @@ def drop_boilerplate_lines(
     run_dir: str,
     text: str = "text",
     site: str = "source",
-    max_ratio: float = 0.02,
-    min_pages: int = 3,
+    max_ratio: float = 0.05,
 ) -> DataFrame:
     """One row per page: ``page``, a struct of all its columns as they were, and ``kept_text``,
     its text without the lines that :func:`site_boilerplate` finds for its site.
 
-    The share decides for sites of every size.  ``min_pages`` only keeps lines that two pages of a
-    small site have in common by chance, where one page is a large share already.
+    Lines that belong to the content, such as a closing brace in code, stand on some pages in a hundred
+    of a mixed site; the default ratio lies above them.
 
     The other lines keep their order and line breaks.  A NULL text stays NULL; a page of
     boilerplate alone gets an empty text.  Pages without a site form one site."""
     found = versions.write_table(
-        site_boilerplate(pages, text, site, max_ratio, min_pages), f"{run_dir}/boilerplate"
+        site_boilerplate(pages, text, site, max_ratio), f"{run_dir}/boilerplate"
     )
     rows = pages.select(F.struct("*").alias("page"), F.col(site).alias("of"))
     joined = rows.join(found, F.col("of").eqNullSafe(F.col("site")), "left")

@@ -10,14 +10,24 @@ from tests.llm.rows import documents, odd_documents
 MENU = "Home | News | About"
 
 
-def plain(rows, ratio, least):
+def surely_above(found, of, ratio):
+    """Whether a share lies above the ratio with 97.5% confidence, found by search: the least true share
+    whose own spread still explains what was counted."""
+    low, high = 0.0, found / of
+    for _ in range(60):
+        p = (low + high) / 2
+        low, high = (low, p) if found / of - p <= 1.96 * (p * (1 - p) / of) ** 0.5 else (p, high)
+    return low > ratio
+
+
+def plain(rows, ratio):
     pages, with_line = defaultdict(set), defaultdict(set)
     for r in rows:
         pages[r[3]].add(r[1])
         for line in (r[1] or "").split("\n"):
             if line.strip(" \t\n\r\v\f"):
                 with_line[r[3], line].add(r[1])
-    bad = {k for k, v in with_line.items() if len(v) >= least and len(v) > ratio * len(pages[k[0]])}
+    bad = {k for k, v in with_line.items() if len(v) > 1 and surely_above(len(v) - 1, len(pages[k[0]]) - 1, ratio)}
     return [
         (r[0], r[1] if r[1] is None else "\n".join(x for x in r[1].split("\n") if (r[3], x) not in bad))
         for r in rows
@@ -36,9 +46,9 @@ def site_rows():
 
 def test_lines_above_the_ratio_go(spark, run_dir):
     rows = site_rows()
-    kept = drop_boilerplate_lines(documents(spark, rows), run_dir, max_ratio=0.4, min_pages=5)
+    kept = drop_boilerplate_lines(documents(spark, rows), run_dir, max_ratio=0.2)
     got = [(r.doc_id, r.kept_text) for r in kept.select("page.doc_id", "kept_text").collect()]
-    want = plain(rows, 0.4, 5)
+    want = plain(rows, 0.2)
     assert sorted(got, key=repr) == sorted(want, key=repr)
     text = dict(want)
     assert text[900] == "" and text[101] == f"{MENU}\nunique line 1\n\nsecond line 1"
@@ -55,6 +65,16 @@ def test_small_sites(spark, run_dir):
     assert got == {r[0]: f"page {r[0]}" for r in footer} | {r[0]: r[1] for r in clean}
 
 
+def test_braces_stay_and_the_footer_of_two_pages_goes(spark, run_dir):
+    # Pages made up for the test: one in twenty holds code; another site has only two pages.
+    code = [(i, f"page {i}\n}}" if i % 20 == 0 else f"page {i}", None, "code", 0, None, 0) for i in range(400)]
+    small = [(i, f"page {i}\nImprint", None, "small", 0, None, 0) for i in (900, 901)]
+    alone = [(902, "one page\nof its own", None, "alone", 0, None, 0)]
+    kept = drop_boilerplate_lines(documents(spark, code + small + alone), run_dir)
+    got = {r.doc_id: r.kept_text for r in kept.select("page.doc_id", "kept_text").collect()}
+    assert got == {r[0]: r[1] for r in code + alone} | {r[0]: f"page {r[0]}" for r in small}
+
+
 def test_empty_table(spark, run_dir):
     assert drop_boilerplate_lines(documents(spark, []), run_dir).count() == 0
 
