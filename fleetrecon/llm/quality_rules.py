@@ -155,7 +155,7 @@ def anomaly_column(forest: Forest) -> Column:
 def fit_forest(stats: DataFrame, sample: int = 20_000) -> Forest | None:
     """A forest from at most ``sample`` documents at random, always the same ones; None if there
     are no documents.  ``stats`` has a row per document with ``doc_id`` and the statistics."""
-    rows = first_by_hash(stats, F.xxhash64(F.lit("forest"), "doc_id"), sample, *COUNTS)
+    rows = first_by_hash(stats, F.xxhash64(F.lit("forest"), "doc_id", *COUNTS), sample, *COUNTS)
     x = measures(rows.select(*COUNTS, *SHAPE).toPandas())
     return grow(x) if len(x) else None
 

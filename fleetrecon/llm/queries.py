@@ -79,7 +79,7 @@ def quality_scores(spark, tables_dir) -> DataFrame:
     labels = read_table(spark, tables_dir, "labels")
     model = quality.train(docs, labels, lambda key: fold(key, 4) != 2)
     scored = docs.select(
-        "doc_id", (fold("doc_id", 4) == 2).alias("held_out"), model.score_column("text").alias("score")
+        "doc_id", F.coalesce(fold("doc_id", 4) == 2, F.lit(True)).alias("held_out"), model.score_column("text").alias("score")
     )
     return scored.withColumn("predicted", (F.col("score") >= GOOD_SCORE).cast("int"))
 

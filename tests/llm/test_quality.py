@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from fleetrecon.llm import quality, quality_rules, queries
@@ -100,3 +101,9 @@ def test_rules_without_labels_or_documents(spark):
     assert len(judged) == len(odd_documents())
     assert all(r.kept != r.base_failed for r in judged)  # nothing to calibrate with: all pass
     assert quality_rules.judge(stats([]), labels(spark)).count() == 0
+
+
+@pytest.mark.parametrize("doc_id", [1, 3])
+def test_samples_survive_repeated_ids(spark, doc_id):
+    rows = spark.range(60_000).select(F.lit(doc_id).alias("id"), F.col("id").alias("n"))
+    assert first_by_hash(rows, F.xxhash64("id"), 500, "n").count() == 500
