@@ -71,6 +71,12 @@ def host_key(c: Column | str) -> Column:
     return F.substring_index(F.lower(F.trim(_col(c))), ".", 1)
 
 
+def user_key(c: Column | str) -> Column:
+    """The first of several users without domain and mail host, trimmed and in lower case."""
+    first = F.substring_index(_col(c), ",", 1)
+    return lower_trim(F.substring_index(F.regexp_replace(first, r"^[^\\]*\\", ""), "@", 1))
+
+
 def equals_ignoring_case(c: Column | str, value: str) -> Column:
     """Case-insensitive comparison that ignores trailing spaces."""
     return F.lower(F.rtrim(_col(c))) == F.lit(value.lower().rstrip(" "))

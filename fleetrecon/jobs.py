@@ -576,6 +576,11 @@ def full_fleet_inventory(spark, tables_dir, night=None, run_dir=None) -> DataFra
     return machines
 
 
+def match_without_serials(spark, tables_dir) -> DataFrame:
+    """Cloud rows and the on-premises rows of the same machine, told by host name, user and build."""
+    return inventory.match_without_serials(read_exports(spark, tables_dir))
+
+
 def share_safe_exports(spark, tables_dir, secret: bytes | None = None) -> DataFrame:
     """Both exports with pseudonyms for serials, host names and users.  Without a ``secret``, a new one
     is drawn and forgotten, so that nobody can link two such copies."""

@@ -11,11 +11,11 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetrecon.functions.text import host_key, serial_key
+from fleetrecon.functions.text import host_key, null_tokens, serial_key, user_key
 from fleetrecon.operators import dedup, merge
 from fleetrecon.plans import quality
 from fleetrecon.plans.reconcile import Exports, rule_columns, staged, unified_staging
-from fleetrecon.spec import CLOUD, FEED_SPECS, FEEDS, UNIFIED_COLUMNS
+from fleetrecon.spec import CLOUD, FEED_SPECS, FEEDS, ONPREM, PLACEHOLDER_USER, UNIFIED_COLUMNS
 
 HOST_COLUMNS = {feed: "device_name" if feed == CLOUD else "name" for feed in FEEDS}
 
@@ -66,3 +66,57 @@ def full_inventory(exports: Exports, night: dt.date) -> tuple[DataFrame, DataFra
         )
         lost = part if lost is None else lost.union(part)
     return by_serial.union(by_host), lost.distinct()
+
+
+FORMER_SUFFIX = "-old"  # what the cloud system adds to a machine's former record when it enrolls again
+NIGHT = "snapshot_date"
+
+
+def _traits(exports: Exports, feed: str) -> DataFrame:
+    """What both systems know of a machine besides its serial, NULL where missing: its host name
+    without domain and suffix, its user, and the first three parts of its OS build."""
+    host, user, build = (
+        ("device_name", "primary_user_email", "os_version") if feed == CLOUD
+        else ("name", "primary_users", "operating_system_build")
+    )
+    name = F.regexp_replace(host_key(null_tokens(host)), rf"{FORMER_SUFFIX}\z", "")
+    who, nobody = user_key(null_tokens(user)), PLACEHOLDER_USER.split("@")[0]
+    return exports.of(feed).select(
+        NIGHT, "source_file", "row_in_file", F.when(name != "", name).alias("host"),
+        F.when(~who.isin("", nobody), who).alias("user"),
+        F.nullif(F.regexp_extract(build, r"^\d+\.\d+\.\d+", 0), F.lit("")).alias("build"),
+    )
+
+
+def match_without_serials(exports: Exports) -> DataFrame:
+    """For each cloud row, the on-premises row of the same night that describes the same machine.
+
+    Rows match on host name and user, else on host name and build, else on the host name alone if user
+    and build don't both differ, else on user and build if no other host has them.  Each of these is a
+    key for which the on-premises rows are reduced to one, so the join never builds pairs of rows that
+    share a common name."""
+
+    def keyed(rows: DataFrame) -> DataFrame:
+        keys = [("host", "user"), ("host", "build"), ("host", None), ("user", "build")]
+        entries = [
+            F.when(F.col(a).isNotNull() & (F.col(b).isNotNull() if b else F.lit(True)), F.struct(
+                F.lit(i).alias("way"), F.col(a).alias("a"), (F.col(b) if b else F.lit("")).alias("b")
+            )) for i, (a, b) in enumerate(keys)
+        ]
+        return rows.select("*", F.inline(F.array_compact(F.array(*entries))))
+
+    key, line = [NIGHT, "way", "a", "b"], ["source_file", "row_in_file"]
+    cloud = keyed(_traits(exports, CLOUD)).withColumnsRenamed({c: f"cloud_{c}" for c in line})
+    onprem = keyed(_traits(exports, ONPREM)).groupBy(*key).agg(
+        F.min(F.struct(*line, "user", "build")).alias("found"),
+        (F.coalesce(F.min("host"), F.lit("")) == F.coalesce(F.max("host"), F.lit(""))).alias("one_host"),
+    )
+    other_user, other_build = (F.col(c) != F.col(f"found.{c}") for c in ("user", "build"))
+    likely = F.when(F.col("way") == 2, ~F.coalesce(other_user & other_build, F.lit(False))).when(
+        F.col("way") == 3, F.col("one_host")).otherwise(True)
+    best = cloud.join(onprem, key).filter(likely).groupBy(NIGHT, *[f"cloud_{c}" for c in line]).agg(
+        F.min_by("found", "way").alias("found")
+    )
+    return best.select(
+        NIGHT, *[f"cloud_{c}" for c in line], *[F.col(f"found.{c}").alias(f"onprem_{c}") for c in line]
+    )

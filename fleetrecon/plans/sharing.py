@@ -12,10 +12,10 @@ import hashlib
 import hmac
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetrecon.functions.text import host_key, lower_trim, null_tokens, serial_key
+from fleetrecon.functions.text import host_key, null_tokens, serial_key, user_key
 from fleetrecon.plans.reconcile import Exports
 from fleetrecon.spec import CLOUD, FEEDS, ONPREM
 
@@ -26,12 +26,6 @@ _COLUMNS = {
 }
 
 
-def user_key(c: Column) -> Column:
-    """The first of several users without domain and mail host, trimmed and in lower case."""
-    first = F.substring_index(c, ",", 1)
-    return lower_trim(F.substring_index(F.regexp_replace(first, r"^[^\\]*\\", ""), "@", 1))
-
-
 def pseudonyms(secret: bytes):
     """A function of (kind, original) columns; NULL for a NULL or empty original."""
 

@@ -7,8 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from fleetrecon import jobs
-from fleetrecon.functions.text import host_key, null_tokens, serial_key
-from fleetrecon.plans import sharing
+from fleetrecon.functions.text import host_key, null_tokens, serial_key, user_key
 from fleetrecon.sources.landing import sample_records
 from tests.test_published_runs import landing
 
@@ -23,7 +22,7 @@ def test_pseudonyms_stand_for_one_original_each(spark, data_dir):
     for feed, host, user in (("cloud", "device_name", "primary_user_email"), ("onprem", "name", "primary_users")):
         originals = ex.of(feed).dropDuplicates(["source_file", "row_in_file"]).select(
             F.lit(feed).alias("feed"), "source_file", "row_in_file", serial_key("serial_number").alias("serial"),
-            host_key(null_tokens(host)).alias("host"), sharing.user_key(null_tokens(user)).alias("user"),
+            host_key(null_tokens(host)).alias("host"), user_key(null_tokens(user)).alias("user"),
         )
         both = shared.join(originals, ["feed", "source_file", "row_in_file"])
         for kind in ("serial", "host", "user"):
@@ -39,7 +38,7 @@ def test_pseudonyms_stand_for_one_original_each(spark, data_dir):
 def test_users_are_told_from_their_domains(spark):
     rows = [("CAMPUS\\Ann.Lee@x.org, CAMPUS\\bob", "ann.lee"), ("a\\b\\c", "b\\c"), (" Zoe ", "zoe"), ("@x", "")]
     df = spark.createDataFrame(rows, "user string, wanted string")
-    assert df.filter(sharing.user_key(F.col("user")) != F.col("wanted")).count() == 0
+    assert df.filter(user_key("user") != F.col("wanted")).count() == 0
 
 
 def test_first_records_under_their_own_header(spark):
