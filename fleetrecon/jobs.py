@@ -335,8 +335,7 @@ def dimension_as_of(spark, tables_dir, night=dt.date(2026, 11, 7)) -> DataFrame:
     ex = Exports(ex.cloud.filter(until), ex.onprem.filter(until))
     if not ex.night_list():
         return dim.select(*DIMENSION_COLUMNS)
-    hist = _history(ex, dim, versions.new_run_dir(spark, "dimension_as_of"))
-    return hist.filter(F.col("snapshot_date") == F.lit(ex.latest_night())).drop("snapshot_date")
+    return history.dimension_after(ex, dim)
 
 
 def dimension_history(spark, tables_dir) -> DataFrame:
@@ -348,8 +347,8 @@ def dimension_history(spark, tables_dir) -> DataFrame:
 
 def device_activity_report(spark, tables_dir) -> DataFrame:
     """Export rows and devices per night, feed and device attributes, through the surrogate key."""
-    view = reports.reporting_view(replay_snapshots(spark, tables_dir))
-    return quality.device_activity(read_exports(spark, tables_dir), view)
+    ex = read_exports(spark, tables_dir)
+    return quality.device_activity(ex, reports.reporting_view(history.dimension_after(ex, _dim(spark, tables_dir))))
 
 
 def recover_blank_serials(spark, tables_dir) -> DataFrame:

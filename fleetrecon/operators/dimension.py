@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetrecon.operators.sequence import number_rows
@@ -95,11 +95,11 @@ def _to_buckets(df: DataFrame, key: str, buckets: int | None) -> DataFrame:
 
 
 def upsert(
-    dim: DataFrame, source: DataFrame, run_time: dt.datetime, keys: DataFrame | None = None,
+    dim: DataFrame, source: DataFrame, run_time: dt.datetime | Column, keys: DataFrame | None = None,
     buckets: int | None = None,
 ) -> DataFrame:
     """The next version of the dimension.  Matched serials take all eleven attributes from the
-    source, NULLs included, and the run time; new serials are inserted with fresh keys; serials only
+    source, NULLs included, and the run time (one for all, or a column of the source); new serials are inserted with fresh keys; serials only
     in the dimension stay exactly as they were.
 
     ``keys`` are those of :func:`new_keys`, if they have been written already.  ``buckets`` is the
@@ -107,17 +107,15 @@ def upsert(
     keys = new_keys(dim, source, buckets) if keys is None else keys
     s = source.join(keys, KEY, "left").select(
         F.col(KEY).alias("_serial"), F.col("ssot_device_key").alias("_key"),
-        F.struct(*DIMENSION_ATTRIBUTES).alias("_new"),
+        F.struct(*DIMENSION_ATTRIBUTES, F.lit(run_time).cast("timestamp_ntz").alias("modified_date")).alias("_new"),
     )
     s = _to_buckets(s, "_serial", buckets)
     j = dim.select(*DIMENSION_COLUMNS).join(s, F.col(KEY) == F.col("_serial"), "full_outer")
     from_source = F.col("_serial").isNotNull()
     new = {c: F.when(from_source, F.col("_new").getField(c)).otherwise(F.col(c))
-           for c in DIMENSION_ATTRIBUTES}
+           for c in (*DIMENSION_ATTRIBUTES, "modified_date")}
     new[KEY] = F.coalesce(KEY, "_serial")
     new["ssot_device_key"] = F.coalesce("ssot_device_key", "_key")
-    new["modified_date"] = F.when(
-        from_source, F.lit(run_time).cast("timestamp_ntz")).otherwise(F.col("modified_date"))
     return j.select(*[new.get(c, F.col(c)).alias(c) for c in DIMENSION_COLUMNS])
 
 

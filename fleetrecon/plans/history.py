@@ -212,6 +212,22 @@ def dimension_history(exports: Exports, dim: DataFrame, unified: DataFrame | Non
     return out.select(NIGHT, *cols)
 
 
+def dimension_after(exports: Exports, dim: DataFrame) -> DataFrame:
+    """The dimension after the last night: the last version of :func:`dimension_history`, without those
+    between.  Only the latest row of each serial that breaks no constraint counts."""
+    key = dimension.KEY
+    latest = passing_all(unified_all(exports)).groupBy(key).agg(
+        F.max_by(F.struct(*DIMENSION_ATTRIBUTES), NIGHT).alias("_row"),
+        F.min(NIGHT).alias("_first"), F.max(NIGHT).alias("_last"),
+    )
+    new = number_rows(
+        latest.select(key, "_first").join(dim.select(key), key, "left_anti"), [F.col("_first"), F.col(key)], out="_i"
+    )
+    keys = new.select(key, (F.col("_i") + dimension.max_key(dim).scalar()).cast("long").alias("ssot_device_key"))
+    source = latest.select(key, "_row.*", run_time_of(F.col("_last")).alias("_run_time"))
+    return dimension.upsert(dim, source, F.col("_run_time"), keys)
+
+
 def kpi_trend(exports: Exports, dim: DataFrame) -> DataFrame:
     """Dashboard measures of the dimension after every night.
 

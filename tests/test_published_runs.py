@@ -45,7 +45,9 @@ def test_ledger_and_point_in_time_agree_with_the_replay(spark, data_dir):
     valid = F.coalesce(F.col("valid_from") <= F.lit(NIGHT_7), F.lit(True)) & F.coalesce(
         F.col("valid_to") > F.lit(NIGHT_7), F.lit(True))
     assert same(ledger.filter(valid).select(columns), then.select(columns))
-    last = jobs.replay_snapshots(spark, tables).select(columns)
+    replayed = jobs.replay_snapshots(spark, tables)
+    assert same(jobs.dimension_as_of(spark, tables, dt.date(2026, 11, 14)), replayed)
+    last = replayed.select(columns)
     assert same(ledger.filter("is_current").select(columns), last)
     stored = jobs.read_table(spark, tables, "endpoint_dim")
     assert same(jobs.dimension_as_of(spark, tables, dt.date(2026, 10, 1)), stored.select(then.columns))
