@@ -15,8 +15,8 @@ from fleetrecon.plans import history, reports
 @pytest.mark.parametrize("folder", ["odd", "sf0.001"])
 def test_set_based_replay_equals_nightly_loop(spark, data_dir, tmp_path, folder):
     tables = os.path.join(data_dir, folder)
-    a = jobs.replay_snapshots(spark, tables, run_dir=str(tmp_path / "set"))
-    b = jobs.replay_nightly_loop(spark, tables, run_dir=str(tmp_path / "loop"))
+    a = jobs.replay_snapshots(spark, tables, root=str(tmp_path / "set"))
+    b = jobs.replay_nightly_loop(spark, tables, root=str(tmp_path / "loop"))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     dim = jobs.read_table(spark, tables, "endpoint_dim")
     # Keys assigned before never change, and serials only grow.
@@ -39,7 +39,7 @@ def test_all_nights_unified_equals_each_night(spark, data_dir):
 @pytest.mark.parametrize("folder", ["odd", "sf0.001"])
 def test_kpi_trend_equals_the_measures_of_every_version(spark, data_dir, run_dir, folder):
     tables = os.path.join(data_dir, folder)
-    jobs.replay_snapshots(spark, tables, run_dir=run_dir)
+    jobs.replay_snapshots(spark, tables, root=run_dir)
     versions = spark.read.parquet(f"{run_dir}/dimension")
     view = reports.reporting_view(versions, keep_stored=("snapshot_date",))
     want = reports.kpis(view, by=["stored_snapshot_date"]).drop("last_sync_display")
@@ -49,7 +49,7 @@ def test_kpi_trend_equals_the_measures_of_every_version(spark, data_dir, run_dir
 
 def test_nightly_refresh_counts(spark, data_dir, tmp_path):
     tables = os.path.join(data_dir, "sf0.001")
-    r = jobs.nightly_refresh(spark, tables, run_dir=str(tmp_path / "n")).first()
+    r = jobs.nightly_refresh(spark, tables, root=str(tmp_path / "n")).first()
     unified = jobs.unified_staging(spark, tables)
     assert r.unified == unified.count()
     assert r.cloud_keys + r.onprem_keys >= r.unified
