@@ -59,6 +59,7 @@ def best_in_block(k: int):
         found = []
         candidates = candidates.sort_values("vec_id", kind="stable")
         ids, by_term = candidates["vec_id"].to_numpy(), list(postings(candidates["vector"]))
+        different, first = np.unique(ids, return_index=True)
         for at in range(0, len(queries) if len(ids) else 0, QUERIES_AT_ONCE):
             part = queries.iloc[at : at + QUERIES_AT_ONCE]
             query_ids = part["vec_id"].to_numpy()
@@ -71,17 +72,19 @@ def best_in_block(k: int):
                         scores += w[:, None] * posted
                     else:
                         scores[np.ix_(rows, columns)] += w[:, None] * posted
-            others = query_ids[:, None] != ids
+            if len(different) < len(ids):  # an id with several vectors counts with its best
+                scores = np.maximum.reduceat(scores, first, axis=1)
+            others = query_ids[:, None] != different
             lowest = np.iinfo(np.int64).min
             ranked = np.where(others, scores, lowest)
-            limit = np.partition(ranked, max(0, len(ids) - k), axis=1)[:, [max(0, len(ids) - k)]]
+            limit = np.partition(ranked, max(0, len(different) - k), axis=1)[:, [max(0, len(different) - k)]]
             # All above the k-th score, and of those equal to it the first ones by vec_id.
             tied = (ranked == limit) & others
             above = (ranked > limit) & others
             room = k - above.sum(axis=1, keepdims=True)
             row, column = np.nonzero(above | (tied & (np.cumsum(tied, axis=1) <= room)))
             found.append(pd.DataFrame({
-                "query_id": query_ids[row], "vec_id": ids[column], "score": scores[row, column],
+                "query_id": query_ids[row], "vec_id": different[column], "score": scores[row, column],
             }))
         return pd.concat(found) if found else pd.DataFrame(
             {"query_id": [], "vec_id": [], "score": []}, dtype="int64"
@@ -96,7 +99,8 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 5) -> DataFrame:
     a query never finds the candidates that carry its own id.
 
     Both tables have ``vec_id`` (long) and ``vector`` (array of long); rows with a NULL in either
-    take no part.  Scores must fit 64 bits.  Missing components count as zero.
+    take no part.  Scores must fit 64 bits.  Missing components count as zero.  An id that occurs
+    several times, in either table, stands for all of its vectors: the best pair gives the score.
 
     Each block of queries meets each block of candidates in a task of its own, with at most
     CANDIDATES_IN_BLOCK and QUERIES_IN_BLOCK rows expected; ids are hashed to blocks, so equal
@@ -121,6 +125,7 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 5) -> DataFrame:
         .cogroup(met_c.repartition(tasks, "q", "c").groupBy("q", "c"))
         .applyInPandas(best_in_block(k), "query_id long, vec_id long, score long")
     )
+    found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "score"

@@ -37,6 +37,26 @@ def test_few_and_no_candidates(spark):
     assert vector_search.top_k(table.filter("vec_id = 0"), table.filter("vec_id = 0")).count() == 0
 
 
+def test_repeated_ids_stand_for_all_their_vectors(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "CANDIDATES_IN_BLOCK", 20)
+    rng = random.Random(4)
+    rows = [(rng.randrange(30), [rng.randrange(-3, 4) for _ in range(5)]) for _ in range(90)]
+    rows += rows[:20]
+    table = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    best = {}
+    for q, v in rows:
+        for i, w in rows:
+            if q % 5 == 0 and i != q:
+                score = sum(a * b for a, b in zip(v, w, strict=True))
+                best[q, i] = max(best.get((q, i), score), score)
+    wanted = []
+    for q in {q for q, _ in best}:
+        ranked = sorted((-s, i) for (of, i), s in best.items() if of == q)[:5]
+        wanted += [(q, rank, i, -s) for rank, (s, i) in enumerate(ranked, 1)]
+    got = vector_search.top_k(table.filter("vec_id % 5 = 0"), table, 5)
+    assert sorted(map(tuple, got.collect())) == sorted(wanted)
+
+
 def test_unusable_vectors_take_no_part(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(1, [0.5, -0.001]), (2, [nan]), (3, [inf]), (4, [None, 1.0]), (5, None), (6, [-inf]), (7, [])]
