@@ -13,7 +13,7 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetrecon.functions.text import loose_key, null_tokens, serial_key
+from fleetrecon.functions.text import loose_key, serial_key
 from fleetrecon.operators import dedup, dimension, merge, staging
 from fleetrecon.plans import history, inventory, nightly, quality, reports, sharing, versions
 from fleetrecon.plans.reconcile import Exports, default_run_time, unified_staging as _unified
@@ -21,13 +21,11 @@ from fleetrecon.plans.reconcile import keyed, rule_columns, winners
 from fleetrecon.sources import landing as landing_files
 from fleetrecon.spec import (
     CLOUD,
-    CLOUD_FEED,
     CLOUD_TEXT_COLUMNS,
     DIMENSION_COLUMNS,
     FEED_SPECS,
     FEEDS,
     ONPREM,
-    ONPREM_FEED,
     ONPREM_TEXT_COLUMNS,
     export_schema,
 )

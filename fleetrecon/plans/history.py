@@ -12,8 +12,6 @@ order of their first night, then serial) and the history reports.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,7 +27,6 @@ from fleetrecon.spec import (
     DIMENSION_COLUMNS,
     FEED_SPECS,
     FEEDS,
-    ONPREM,
     VIEW_STATES,
 )
 
