@@ -15,9 +15,9 @@ from tests.llm.rows import documents, odd_documents
 
 
 def small_model(monkeypatch):
-    """Most words outside the lexicon, so that both ways of counting are used."""
-    for name, value in {"LEXICON": 20, "OTHER": 21, "CLASSES": 4, "END_CLASS": 4, "OTHER_CLASS": 5,
-                        "NEIGHBOURS": 6}.items():
+    """Most words outside the lexicon and several chunks, so that both ways of counting are used."""
+    for name, value in {"LEXICON": 20, "OTHER": 21, "CLASSES": 4, "END_CLASS": 4, "NO_CLASS": 5,
+                        "NEIGHBOURS": 6, "TOKENS_IN_CHUNK": 500}.items():
         monkeypatch.setattr(class_lm, name, value)
 
 
@@ -51,19 +51,59 @@ def test_most_frequent_words(spark):
     assert class_lm.most_frequent(counts.limit(0), 3).count() == 0
 
 
-def test_probabilities_add_up_to_one(spark, run_dir, monkeypatch):
-    """Texts of one word each, one for every type and one unseen: after the start of a text their
-    probabilities, without that of the end after them, make a distribution with the empty text."""
+def test_scores_equal_a_plain_class_model(spark, run_dir, monkeypatch):
+    """The same model in plain Python, from the classes found: scores agree, and after any class
+    the probabilities of all words, the end and one unseen word add up to 1."""
     small_model(monkeypatch)
-    train = [(1000 + i, r[1], None, None, 0, None, 0) for i, r in enumerate(odd_documents()[:12])]
-    types = sorted({w.decode() for r in train for w in words_of(r[1], lower=True)})
-    words = [*types, "neverseen"]
-    pairs = [(i, w, None, None, 0, None, 0) for i, w in enumerate(words)]
-    twice = [(i + 500_000, f"{w} {w}", None, None, 0, None, 0) for i, w in enumerate(words)]
-    docs = documents(spark, [*train, *pairs, *twice, (-1, "", None, None, 0, None, 0)])
-    held_out = ~F.col("doc_id").between(1000, 2000) if len(words) < 1000 else F.lit(False)
-    score = {r.doc_id: 10**r.score for r in class_lm.score_texts(docs, held_out, run_dir).collect()}
-    assert 0 < sum(score[i] for i in range(len(words))) + score[-1] < 1
+    rows = [*odd_documents(), (None, "an id that is NULL", None, None, 0, None, 0),
+            (2**60 + 1, "the the neverseen neverseen the", None, None, 0, None, 0)]
+    held_out = (F.col("doc_id") % 5 == 0) | (F.col("doc_id") > 2**60)
+    got = class_lm.score_texts(documents(spark, rows), held_out, run_dir).collect()
+    table = {bytes(r.word): (r["class"], r.n) for r in spark.read.parquet(f"{run_dir}/classes").collect()}
+    texts = [(r[0], [*words_of(r[1], lower=True), None]) for r in rows]
+    train = [ts for i, ts in texts if i is not None and i % 5 and i <= 2**60]
+    assert {w: n for w, (_, n) in table.items()} == Counter(w for ts in train for w in ts[:-1])
+
+    types = Counter(k for k, _ in table.values())
+    unseen = min(types, key=lambda k: (-types[k], k))
+    table[None], types["end"] = ("end", len(train)), 1
+    types[unseen] += 1
+    pairs, words = Counter(), Counter()
+    for ts in train:
+        before = "end"
+        for t in ts:
+            kind = table[t][0]
+            pairs[before, kind] += 1
+            pairs["unseen", kind] += 1
+            words[kind] += 1
+            before = kind
+
+    def probability(before, word):
+        kind, n = table.get(word, (unseen, 0))
+        after = sum(pairs[before, k] + 0.1 for k in types)
+        return (pairs[before, kind] + 0.1) / after * (n + 0.1) / (words[kind] + 0.1 * types[kind])
+
+    for before in [*types, "unseen"]:
+        assert sum(probability(before, w) for w in [*table, b"neverseen"]) == pytest.approx(1)
+    want = []
+    for i, ts in texts:
+        kinds = ["end", *(table.get(t, ("unseen", 0))[0] for t in ts)]
+        want.append((str(i), len(ts), sum(math.log10(probability(b, t)) for b, t in zip(kinds, ts, strict=False))))
+    found = sorted((str(r.doc_id), r.n_tokens, r.score) for r in got)
+    assert [(i, n, pytest.approx(s)) for i, n, s in sorted(want)] == found
+
+
+def test_exchange_never_ends_less_likely_than_it_began(spark, monkeypatch):
+    small_model(monkeypatch)
+    docs = documents(spark).select(F.col("doc_id").cast("string"), F.lit(False).alias("held_out"), "text")
+    words = class_lm.most_frequent(class_lm.count_words(docs), class_lm.LEXICON).collect()
+    encoded = class_lm.encode(docs, [bytes(r.word) for r in words])
+    fits = []
+    for passes in (0, 1, 3):
+        monkeypatch.setattr(class_lm, "PASSES", passes)
+        classes, _ = class_lm.exchange(encoded)
+        fits.append(class_lm.class_fit(class_lm.neighbour_counts(encoded, classes), classes))
+    assert fits == sorted(fits) and fits[0] < fits[-1]
 
 
 def test_held_out_texts_are_likelier_than_by_word_counts(spark, data_dir):
