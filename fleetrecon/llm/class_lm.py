@@ -43,6 +43,7 @@ END_CLASS, NO_CLASS = CLASSES, CLASSES + 1  # NO_CLASS: other words at first, un
 NEIGHBOURS = CLASSES + 2
 COUNTED_AT_ONCE = 1_000_000
 TOKENS_IN_CHUNK = 1 << 20
+TOKENS_IN_TASK = 1 << 25  # of an exchange pass; each task sends its own counts of all neighbours
 ROWS_AT_ONCE = 200
 
 
@@ -233,8 +234,9 @@ def classify_others(learned: DataFrame, classes: np.ndarray, profiles: np.ndarra
         return pd.Series(np.concatenate(best))
 
     found = learned.select("ids", "others", "words").mapInPandas(places, "word binary, around int, n long")
-    found = found.groupBy("word", "around").agg(F.sum("n").alias("n"))
-    # A word has at most one row for each pair of neighbour classes.
+    # One shuffle serves both sums.  Chunks have added up their own places, and a word outside the
+    # lexicon is never a hot key.  In the end it has one row at most for each pair of classes.
+    found = found.repartition("word").groupBy("word", "around").agg(F.sum("n").alias("n"))
     by_word = found.groupBy("word").agg(
         F.collect_list("around").alias("around"), F.collect_list("n").alias("times"), F.sum("n").alias("n")
     )
@@ -344,7 +346,7 @@ def score_texts(
     ends = learned.agg(F.sum(F.size("doc_ids"))).first()[0] or 0
     total, types = (n_words or 0) + ends, types + (ends > 0)
 
-    classes, profiles = exchange(learned)
+    classes, profiles = exchange(learned.coalesce(total // TOKENS_IN_TASK + 1))
     lexicon = pd.DataFrame({"class": classes, "n": 0})
     lexicon.loc[END, "n"] = ends
     lexicon.loc[1 : len(top), "n"] = [n for _, n in top]
