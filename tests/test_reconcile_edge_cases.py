@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from fleetrecon.operators import dimension, merge
 from fleetrecon.plans import reports
-from fleetrecon.plans.reconcile import unified_staging, winners
-from tests.fixtures import NIGHT, PLACEHOLDER, edge_exports, empty_dimension
+from fleetrecon.plans.reconcile import Exports, unified_staging, winners
+from fleetrecon.spec import CLOUD_TEXT_COLUMNS, ONPREM_TEXT_COLUMNS
+from tests.fixtures import NIGHT, edge_exports, empty_dimension, export_df
 
 
 def _by_serial(df):
@@ -185,3 +186,25 @@ def test_sorted_match_output(spark):
     keys = [r.ssot_serial_number for r in
             merge.outer_match(sides["cloud"], sides["onprem"], sort=True).collect()]
     assert keys == sorted(keys, key=lambda k: (k is not None, k or ""))
+
+
+def _shared_serial(spark, n_cloud: int, n_onprem: int) -> Exports:
+    """Exports made up for the test: all rows have the same serial, and the first cloud row has no host."""
+    def rows(host, hosts):
+        return [{"row": i, "serial_number": "NONE SET", host: h} for i, h in enumerate(hosts)]
+
+    cloud = rows("device_name", [None, *(f"cloud{i}" for i in range(1, n_cloud))])
+    onprem = rows("name", [f"onprem{i}" for i in range(n_onprem)])
+    return Exports(export_df(spark, cloud, CLOUD_TEXT_COLUMNS), export_df(spark, onprem, ONPREM_TEXT_COLUMNS))
+
+
+def test_pairs_of_a_shared_serial_are_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(merge, "BAND_ROWS", 16)
+    monkeypatch.setattr(merge, "ROWS_IN_TASK", 1_000)
+    ex = _shared_serial(spark, 150, 100)
+    match = merge.outer_match(ex.cloud, ex.onprem, key="serial_number")
+    in_task = [r["count"] for r in match.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(in_task) == 150 * 100 and max(in_task) < sum(in_task) / 2
+    per_host = {r.ssot_hostname: r["count"] for r in match.groupBy("ssot_hostname").count().collect()}
+    # A cloud row meets every on-premises row once, and the one without a host takes the other's.
+    assert sorted(per_host.values()) == [1] * 100 + [100] * 149
