@@ -6,10 +6,11 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from fleetrecon import jobs
 from fleetrecon.operators import dimension, merge
 from fleetrecon.plans import reports
 from fleetrecon.plans.reconcile import Exports, unified_staging, winners
-from fleetrecon.spec import CLOUD_TEXT_COLUMNS, ONPREM_TEXT_COLUMNS
+from fleetrecon.spec import CLOUD_TEXT_COLUMNS, FEEDS, ONPREM_TEXT_COLUMNS
 from tests.fixtures import NIGHT, edge_exports, empty_dimension, export_df
 
 
@@ -208,3 +209,13 @@ def test_pairs_of_a_shared_serial_are_spread_over_tasks(spark, monkeypatch):
     per_host = {r.ssot_hostname: r["count"] for r in match.groupBy("ssot_hostname").count().collect()}
     # A cloud row meets every on-premises row once, and the one without a host takes the other's.
     assert sorted(per_host.values()) == [1] * 100 + [100] * 149
+
+
+def test_match_table_takes_little_space(spark, tmp_path):
+    ex, tables = _shared_serial(spark, 300, 200), str(tmp_path / "tables")
+    for feed in FEEDS:
+        ex.of(feed).write.parquet(f"{tables}/{feed}_export.parquet")
+    for job, folder in ((jobs.export_offline_csv, tmp_path / "csv"),):
+        assert job(spark, tables, run_dir=str(folder)).count() == 300 * 200
+        written = sum(f.stat().st_size for f in (folder / "unified_endpoints").iterdir())
+        assert written < 300 * 200 * 10  # a line has about 60 characters
