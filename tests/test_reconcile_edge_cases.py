@@ -215,7 +215,7 @@ def test_match_table_takes_little_space(spark, tmp_path):
     ex, tables = _shared_serial(spark, 300, 200), str(tmp_path / "tables")
     for feed in FEEDS:
         ex.of(feed).write.parquet(f"{tables}/{feed}_export.parquet")
-    for job, folder in ((jobs.export_offline_csv, tmp_path / "csv"),):
+    for job, folder in ((jobs.export_offline_csv, tmp_path / "csv"), (jobs.offline_match, tmp_path / "match")):
         assert job(spark, tables, run_dir=str(folder)).count() == 300 * 200
         written = sum(f.stat().st_size for f in (folder / "unified_endpoints").iterdir())
         assert written < 300 * 200 * 10  # a line has about 60 characters
