@@ -99,3 +99,7 @@ def test_audit_after_a_refresh(spark, tables, tmp_path):
 def test_cube_of_an_empty_view(spark):
     cube = reports.kpi_cube(reports.reporting_view(empty_dimension(spark)), ("os_family", "hardware_manufacturer"))
     assert [tuple(r)[:4] for r in cube.collect()] == [("total", None, None, 0)]
+
+
+def test_a_large_dimension_is_updated_by_many_tasks():
+    assert versions.buckets_for(600_000) >= 12
