@@ -85,7 +85,9 @@ def reconcile(
     keys = versions.write_table(dimension.new_keys(dim, passing, buckets), f"{run_dir}/new_keys")
     before, inserted = dim.count(), keys.count()
     new = dimension.upsert(dim, passing, run_time, keys, buckets)
-    buckets = buckets or versions.buckets_for(before + inserted)
+    if not buckets:  # else the upsert has left the rows in their buckets
+        buckets = versions.buckets_for(before + inserted)
+        new = new.repartition(buckets, dimension.KEY)
     new = versions.write_bucketed(new, f"{run_dir}/dimension", dimension.KEY, buckets)
     # A serial has a winner in a feed exactly if its unified row says that the feed holds it.
     n = dimension.broken_rules(unified).agg(

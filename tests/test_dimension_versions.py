@@ -103,3 +103,16 @@ def test_cube_of_an_empty_view(spark):
 
 def test_a_large_dimension_is_updated_by_many_tasks():
     assert versions.buckets_for(600_000) >= 12
+
+
+def test_the_first_version_has_one_file_a_bucket(spark, tables, tmp_path, monkeypatch):
+    monkeypatch.setattr(versions, "BUCKET_ROWS", 20)
+    root, coalesce = str(tmp_path / "runs"), "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalesce, "false")
+    try:
+        jobs.nightly_refresh(spark, tables, root=root)
+    finally:
+        spark.conf.unset(coalesce)
+    run = nightly.published_runs(spark, root)[0]
+    files = spark.read.parquet(run["dimension"]).inputFiles()
+    assert run["buckets"] > 2 and len(files) <= run["buckets"]
